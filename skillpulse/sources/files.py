@@ -1,0 +1,80 @@
+"""Small-file operations on whatever storage the session is configured for: HDFS, object stores, disk."""
+
+from uuid import uuid4
+
+from pyspark.sql import SparkSession
+
+
+class Location:
+    """A file or folder, reached through the session's Hadoop configuration."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self._spark = spark
+        self._text = str(path).rstrip("/")
+
+    def __str__(self) -> str:
+        return self._text
+
+    def __truediv__(self, name: str) -> "Location":
+        return Location(self._spark, f"{self._text}/{name}")
+
+    def exists(self) -> bool:
+        file_system, path = self._resolve()
+        return file_system.exists(path)
+
+    def is_file(self) -> bool:
+        file_system, path = self._resolve()
+        return file_system.getFileStatus(path).isFile()
+
+    def file_size(self) -> int:
+        file_system, path = self._resolve()
+        return file_system.getFileStatus(path).getLen()
+
+    def names(self, pattern: str) -> list[str]:
+        """The sorted names in this folder that match a glob pattern."""
+        return [match.getPath().getName() for match in self._matches(pattern)]
+
+    def last_name(self, pattern: str) -> str | None:
+        """The greatest name in this folder that matches a glob pattern."""
+        matches = self._matches(pattern)
+        return matches[len(matches) - 1].getPath().getName() if matches else None
+
+    def read_text(self) -> str:
+        file_system, path = self._resolve()
+        stream = file_system.open(path)
+        try:
+            return bytes(stream.readAllBytes()).decode()
+        finally:
+            stream.close()
+
+    def create_text(self, text: str) -> None:
+        """Create this file so that it appears with all of its text or not at all. It must not exist yet."""
+        file_system, path = self._resolve()
+        draft = path.suffix(f".{uuid4().hex}.draft")
+        stream = file_system.create(draft)
+        try:
+            stream.write(text.encode())
+        finally:
+            stream.close()
+        if file_system.exists(path) or not file_system.rename(draft, path):
+            raise FileExistsError(self._text)
+
+    def _matches(self, pattern: str):
+        file_system, path = (self / pattern)._resolve()
+        return file_system.globStatus(path) or []
+
+    def _resolve(self):
+        context = self._spark.sparkContext
+        path = getattr(context._jvm, "org.apache.hadoop.fs.Path")(self._text)
+        return path.getFileSystem(context._jsc.hadoopConfiguration()), path
+
+
+class OwnFolder(Location):
+    """A folder under a new random name. It is the only kind of location that can be removed."""
+
+    def __init__(self, parent: Location, prefix: str):
+        super().__init__(parent._spark, f"{parent}/{prefix}-{uuid4().hex}")
+
+    def remove(self) -> None:
+        file_system, path = self._resolve()
+        file_system.delete(path, True)

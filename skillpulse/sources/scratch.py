@@ -1,0 +1,50 @@
+"""Intermediate tables in the cluster's shared folder.
+
+Writing a result down cuts its lineage in a way that survives the loss of any executor. It also tells Spark
+the result's true size, so that later joins broadcast it only when it is small and can split it when skewed.
+"""
+
+import tempfile
+from uuid import uuid4
+
+from pyspark.sql import DataFrame, SparkSession
+
+from skillpulse.session import is_local
+from skillpulse.sources.files import Location, OwnFolder
+
+
+def shared_folder(spark: SparkSession) -> Location:
+    """The folder named by `spark.checkpoint.dir`. Only a local session falls back to a temporary one."""
+    context = spark.sparkContext
+    folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if not folder:
+        if not is_local(spark):
+            raise ValueError("Set spark.checkpoint.dir to a folder that every executor can reach.")
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="skillpulse-"))
+        folder = context.getCheckpointDir()
+    return Location(spark, folder)
+
+
+class Scratch:
+    """A private folder for intermediate tables. Used as a context manager, it is removed on leaving."""
+
+    def __init__(self, spark: SparkSession):
+        self._spark = spark
+        self._folder = OwnFolder(shared_folder(spark), "scratch")
+
+    def __enter__(self) -> "Scratch":
+        return self
+
+    def __exit__(self, *_) -> None:
+        self._folder.remove()
+
+    def keep(self, frame: DataFrame) -> DataFrame:
+        """Compute `frame` once and return a scan of the written rows."""
+        path = str(self._folder / uuid4().hex)
+        frame.write.parquet(path)
+        return self._spark.read.schema(frame.schema).parquet(path)
+
+
+def materialize(frame: DataFrame) -> DataFrame:
+    """Compute `frame` once, for results that are read after the call returns. The files stay."""
+    return Scratch(frame.sparkSession).keep(frame)
