@@ -44,10 +44,15 @@ def month_label(day: Column | str) -> Column:
     return F.date_format(day, "yyyy-MM")
 
 
+def single_bit(place: Column) -> Column:
+    """A mask with only that one of its 64 bits set. Or-ing such masks gathers a set of days in one number."""
+    return F.call_function("shiftleft", F.lit(1).cast("long"), place)
+
+
 def dotted_date(text: Column) -> Column:
     """The date written exactly as dd.MM.yyyy, or null for any other text and for days that do not exist."""
-    pattern = r"^(\d\d)\.(\d\d)\.(?!0000)(\d{4})\z"
-    return F.when(text.rlike(pattern), F.regexp_replace(text, pattern, "$3-$2-$1").try_cast("date"))
+    iso = F.concat_ws("-", F.substring(text, 7, 4), F.substring(text, 4, 2), F.substring(text, 1, 2))
+    return F.when(text.rlike(r"^\d\d\.\d\d\.(?!0000)\d{4}\z"), iso.try_cast("date"))
 
 
 @dataclass(frozen=True)
@@ -71,10 +76,6 @@ class Period:
         end = epoch_seconds(self.last_day) + SECONDS_PER_DAY
         return (F.col(seconds) >= epoch_seconds(self.first_day)) & (F.col(seconds) < end)
 
-    def days(self) -> list[date]:
-        """The days of the period, in order."""
-        return [self.first_day + timedelta(days=n) for n in range((self.last_day - self.first_day).days + 1)]
-
     def calendar(self, spark: SparkSession) -> DataFrame:
         """One row per `day`, with its `start_epoch` and the `end_epoch` that belongs to the next day."""
         starts = spark.range(epoch_seconds(self.first_day), epoch_seconds(self.last_day) + 1, SECONDS_PER_DAY, 1)

@@ -16,14 +16,18 @@ def term_hasher(size: int) -> HashingTF:
     return HashingTF(inputCol="terms", outputCol="features", numFeatures=size, binary=True)
 
 
+def skill_sightings(postings: DataFrame) -> DataFrame:
+    """The greatest `salary` and the time `first_seen` per job and skill. Rows without a skill count under null."""
+    return postings.groupBy("job_id", empty_to_null(skill_name("technology")).alias("skill")).agg(
+        F.max(known_salary()).alias("salary"), F.min("request_date").alias("first_seen")
+    )
+
+
 def job_features(postings: DataFrame) -> DataFrame:
     """One row per job: its skills as `terms`, `skill_count`, greatest `salary` and the time it was `first_seen`."""
     skill = F.col("skill")
-    by_skill = postings.groupBy("job_id", empty_to_null(skill_name("technology")).alias("skill")).agg(
-        F.max(known_salary()).alias("salary"), F.min("request_date").alias("first_seen")
-    )
     code = F.when(skill.isNotNull(), F.pmod(F.xxhash64(skill), F.lit(_SKILL_CODES)))
-    return by_skill.groupBy("job_id").agg(
+    return skill_sightings(postings).groupBy("job_id").agg(
         F.sort_array(F.collect_set(code)).alias("terms"),
         F.count(skill).cast("int").alias("skill_count"),
         F.max("salary").alias("salary"),

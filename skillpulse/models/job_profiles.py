@@ -9,7 +9,6 @@ from skillpulse.models.features import job_features, term_hasher
 from skillpulse.models.store import load_model, save_model
 from skillpulse.operators.postings import job_skills
 from skillpulse.operators.ranking import top_per_group
-from skillpulse.session import run_together
 from skillpulse.sources.inputs import Folders, Inputs
 from skillpulse.sources.warehouse import Snapshot, Transaction, Warehouse
 
@@ -17,23 +16,14 @@ NAME = "job_profiles"
 ASSIGNMENTS = "job_profile_assignments"
 PROFILES = "job_profiles"
 
-_RESTARTS = 3
 _SKILLS_SHOWN = 10
 
 
 def fit_profiles(transaction: Transaction, jobs: DataFrame, profiles: int) -> None:
-    """Fit k-means on `job_features` from several starts side by side, and save the tightest result.
-
-    Equal skill sets are merged into one weighted point first.
-    """
+    """Fit and save k-means on `job_features`. Equal skill sets are merged into one weighted point first."""
     points = transaction.stage(jobs.groupBy("terms").agg(F.count("*").alias("weight")))
-
-    def fitter(seed: int):
-        k_means = KMeans(k=profiles, seed=seed, weightCol="weight", predictionCol="cluster_id", tol=0.01)
-        return lambda: Pipeline(stages=[term_hasher(1 << 14), k_means]).fit(points)
-
-    models = run_together(transaction.spark, *map(fitter, range(_RESTARTS)))
-    save_model(transaction, NAME, min(models, key=lambda model: model.stages[-1].summary.trainingCost))
+    k_means = KMeans(k=profiles, seed=0, weightCol="weight", predictionCol="cluster_id", tol=0.02)
+    save_model(transaction, NAME, Pipeline(stages=[term_hasher(1 << 14), k_means]).fit(points))
 
 
 def assign_profiles(tables: Snapshot, jobs: DataFrame) -> DataFrame:

@@ -36,13 +36,16 @@ def with_keyword_label(questions: DataFrame, registry: Registry) -> DataFrame:
 
 
 def fit_title_model(transaction: Transaction, questions: DataFrame) -> str | None:
-    """Fit and save naive Bayes from `title` to `label`. Returns the most frequent label, or None without rows."""
+    """Fit and save a model from `title` to `label`. Returns the most frequent label, or None without rows.
+
+    Complement naive Bayes takes a single pass and, unlike the plain kind, does not favour the large classes.
+    """
     labels = [row.label for row in questions.groupBy("label").count().orderBy(F.desc("count"), "label").collect()]
     if not labels:
         return None
     index = F.array_position(F.lit(labels), F.col("label")) - 1
     training = questions.select(title_words("title").alias("terms"), index.alias("label"))
-    model = Pipeline(stages=[term_hasher(1 << 15), NaiveBayes(smoothing=0.1)]).fit(training)
+    model = Pipeline(stages=[term_hasher(1 << 15), NaiveBayes(modelType="complement")]).fit(training)
     save_model(transaction, TITLE_MODEL, model, labels=labels)
     return labels[0]
 
@@ -69,7 +72,7 @@ def title_keyword_classifier(
             scored = questions.withColumn("predicted_label", F.lit(None).cast("string"))
         else:
             scored = predict_labels(transaction, questions.where(~trains))
-        predictions = transaction.replace(TITLE_PREDICTIONS, scored.select("question_id", label, "predicted_label")).read()
+        predictions = transaction.replace(TITLE_PREDICTIONS, scored.drop("title", "creation_date")).read()
         accuracies = [F.avg((label == guess).cast("int")) for guess in (F.col("predicted_label"), F.lit(commonest))]
         report_quality(transaction, TITLE_MODEL, "accuracy", *predictions.agg(*accuracies).first())
     return predictions
@@ -93,16 +96,17 @@ def question_terms() -> Column:
     )
 
 
-def fit_answer_model(transaction: Transaction, questions: DataFrame) -> bool:
-    """Fit and save a logistic regression on `answered`. Returns whether there was anything to learn from."""
-    count = questions.count()
-    if count:
-        training = questions.select(question_terms().alias("terms"), F.col("answered").cast("double").alias("label"))
-        # Declaring both outcomes keeps the model binary even if the training rows show only one.
-        training = training.withMetadata("label", {"ml_attr": {"type": "nominal", "num_vals": 2}})
-        regression = LogisticRegression(regParam=_PRIOR_PRECISION / count, standardization=False, tol=1e-3)
-        save_model(transaction, ANSWER_MODEL, Pipeline(stages=[term_hasher(1 << 15), regression]).fit(training))
-    return count > 0
+def fit_answer_model(transaction: Transaction, questions: DataFrame) -> None:
+    """Fit and save a logistic regression on `answered`.
+
+    One termless row of each outcome is added, as in Laplace's rule. The model thus never claims certainty,
+    even if the questions show only one outcome or there are none.
+    """
+    seen = questions.select(question_terms().alias("terms"), F.col("answered").cast("long").alias("label"))
+    prior = transaction.spark.range(0, 2, numPartitions=1).select(F.array().alias("terms"), F.col("id").alias("label"))
+    penalty = _PRIOR_PRECISION / (questions.count() + 2)
+    regression = LogisticRegression(regParam=penalty, standardization=False, tol=1e-3)
+    save_model(transaction, ANSWER_MODEL, Pipeline(stages=[term_hasher(1 << 15), regression]).fit(seen.union(prior)))
 
 
 def predict_answer_chance(tables: Snapshot, questions: DataFrame) -> DataFrame:
@@ -131,12 +135,11 @@ def answer_chance_model(
     is_new = F.col("creation_date") >= epoch_seconds(holdout_day)
     with Warehouse(spark, warehouse_dir).transaction() as transaction:
         questions = transaction.stage(with_first_wait(asked, inputs["answers"]).withColumn("answered", answered))
-        if fit_answer_model(transaction, questions.where(~is_new)):
-            scored = predict_answer_chance(transaction, questions.where(is_new))
-        else:
-            scored = questions.where(is_new).withColumn("probability", F.lit(0.5))
+        fit_answer_model(transaction, questions.where(~is_new))
+        scored = predict_answer_chance(transaction, questions.where(is_new))
         written = transaction.replace(ANSWER_PREDICTIONS, scored.select("question_id", "answered", "probability"))
         outcomes = written.read().withColumn("label", F.col("answered").cast("double"))
-        area = BinaryClassificationEvaluator(rawPredictionCol="probability").evaluate(outcomes) if written.rows else None
+        evaluator = BinaryClassificationEvaluator(rawPredictionCol="probability")
+        area = evaluator.evaluate(outcomes) if written.rows else None
         report_quality(transaction, ANSWER_MODEL, "area under the ROC curve", area, 0.5)
     return written.read()

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from skillpulse.defaults import HOLDOUT_DAY
 from skillpulse.functions.dates import timestamp_literal
-from skillpulse.functions.text import empty_to_null, skill_name
+from skillpulse.models.features import skill_sightings
 from skillpulse.models.store import report_quality
 from skillpulse.operators.graphs import both_directions
 from skillpulse.operators.pairs import pair_counts
@@ -76,6 +76,18 @@ def recommend(tables: Snapshot, known: DataFrame, count: int = 5, use_rules: boo
     return best.groupBy("job_id").agg(in_order.alias("recommended"))
 
 
+def try_recovery(tables: Snapshot, held_out: DataFrame, count: int, use_rules: bool = True) -> DataFrame:
+    """Recommend from all of a job's skills but its `hidden_skill`, and tell whether that one `is_hit`."""
+    skill, hidden_skill = F.col("skill"), F.col("hidden_skill")
+    advice = recommend(tables, held_out.where(skill != hidden_skill), count, use_rules)
+    return (
+        held_out.where(skill == hidden_skill)
+        .join(advice, "job_id", "left")
+        .select("job_id", hidden_skill, F.coalesce("recommended", F.array()).alias("recommended"))
+        .withColumn("is_hit", F.array_contains("recommended", hidden_skill))
+    )
+
+
 def skill_recommendations(
     spark: SparkSession,
     data_dir: Folders,
@@ -85,30 +97,24 @@ def skill_recommendations(
     count: int = 5,
 ) -> DataFrame:
     """Learn from the ads first seen before a day, then try to recover one hidden skill of each later ad."""
-    postings = Inputs(spark, data_dir)["job_postings"]
-    skill, hidden_skill = F.col("skill"), F.col("hidden_skill")
     with Warehouse(spark, warehouse_dir).transaction() as transaction:
-        by_skill = postings.groupBy("job_id", empty_to_null(skill_name("technology")).alias("skill"))
-        sightings = transaction.stage(by_skill.agg(F.min("request_date").alias("first_seen")))
+        sightings = transaction.stage(skill_sightings(Inputs(spark, data_dir)["job_postings"]).drop("salary"))
         jobs = sightings.groupBy("job_id").agg(
             (F.min("first_seen") < timestamp_literal(holdout_day)).alias("trains"),
-            F.when(F.count(skill) > 1, F.min(skill)).alias("hidden_skill"),
+            F.when(F.count("skill") > 1, F.min("skill")).alias("hidden_skill"),
         )
-        skills = transaction.stage(sightings.dropna(subset="skill").drop("first_seen").join(jobs, "job_id"))
+        skills = transaction.stage(sightings.select("job_id", "skill").dropna().join(jobs, "job_id"))
         fit_recommender(transaction, skills.where("trains"))
 
-        def trial(use_rules: bool) -> DataFrame:
-            held_out = skills.where(~F.col("trains"))
-            hidden = held_out.where(skill == hidden_skill).select("job_id", hidden_skill)
-            advice = recommend(transaction, held_out.where(skill != hidden_skill), count, use_rules)
-            advised = hidden.join(advice, "job_id", "left").withColumn("recommended", F.coalesce("recommended", F.array()))
-            return advised.withColumn("is_hit", F.array_contains("recommended", hidden_skill))
-
-        def hit_rate(trials: DataFrame) -> float | None:
-            return trials.agg(F.avg(F.col("is_hit").cast("int"))).first()[0]
-
+        held_out = skills.where(~F.col("trains"))
         results, baseline = run_together(
-            spark, lambda: transaction.replace(NAME, trial(use_rules=True)).read(), lambda: hit_rate(trial(use_rules=False))
+            spark,
+            lambda: transaction.replace(NAME, try_recovery(transaction, held_out, count)).read(),
+            lambda: _hit_rate(try_recovery(transaction, held_out, count, use_rules=False)),
         )
-        report_quality(transaction, NAME, "hit rate", hit_rate(results), baseline)
+        report_quality(transaction, NAME, "hit rate", _hit_rate(results), baseline)
     return results
+
+
+def _hit_rate(trials: DataFrame) -> float | None:
+    return trials.agg(F.avg(F.col("is_hit").cast("int"))).first()[0]

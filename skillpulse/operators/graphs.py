@@ -8,13 +8,15 @@ a proof of convergence, not on a count of passes.
 from collections.abc import Iterator
 from itertools import count, islice
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from skillpulse.operators.records import stack
+from skillpulse.operators.skew import HotKeys
+from skillpulse.session import run_together
 from skillpulse.sources.scratch import Scratch, materialize
 
-_SWEEPS_PER_PASS = 4
+_SWEEPS_PER_PASS = 8
 
 
 def both_directions(edges: DataFrame) -> DataFrame:
@@ -34,30 +36,39 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     with Scratch(edges.sparkSession) as scratch:
         edges = scratch.keep(edges.select("item_a", "item_b"))
-        while not _is_star_forest(edges):
-            edges = scratch.keep(_small_star(_large_star(edges)))
+        while True:
+            nodes = _neighbourhoods(edges)
+            is_settled, hubs = run_together(
+                edges.sparkSession,
+                nodes.where("unsettled").isEmpty,
+                lambda: HotKeys.from_counts(nodes, "node", "neighbours").values,
+            )
+            if is_settled:
+                break
+            edges = scratch.keep(_small_star(_large_star(edges, hubs), hubs))
         component = F.min(F.least("node", "neighbour")).alias("component")
         return materialize(both_directions(edges).groupBy("node").agg(component))
 
 
-def _large_star(edges: DataFrame) -> DataFrame:
+def _neighbourhoods(edges: DataFrame) -> DataFrame:
+    """The search ends when the edges form stars, in which a node with a smaller neighbour has no other."""
+    neighbours, has_smaller = F.count("*"), F.bool_or(F.col("neighbour") < F.col("node"))
+    by_node = both_directions(edges).groupBy("node")
+    return by_node.agg(neighbours.alias("neighbours"), (has_smaller & (neighbours > 1)).alias("unsettled"))
+
+
+def _large_star(edges: DataFrame, hubs: tuple) -> DataFrame:
     """Point each node's greater neighbours at the smallest node of its neighbourhood."""
     lowest = edges.groupBy(F.col("item_b").alias("item_a")).agg(F.min("item_a").alias("lowest"))
-    return edges.join(lowest, "item_a", "left").select(F.coalesce("lowest", "item_a").alias("item_a"), "item_b")
+    joined = HotKeys("item_a", hubs).join(edges, lowest, "left")
+    return joined.select(F.coalesce("lowest", "item_a").alias("item_a"), "item_b")
 
 
-def _small_star(edges: DataFrame) -> DataFrame:
+def _small_star(edges: DataFrame, hubs: tuple) -> DataFrame:
     """Point each node and its smaller neighbours at the smallest of them."""
-    lowest = edges.groupBy("item_b").agg(F.min("item_a").alias("lowest"))
+    joined = HotKeys("item_b", hubs).join(edges, edges.groupBy("item_b").agg(F.min("item_a").alias("lowest")))
     moved = F.when(F.col("item_a") == F.col("lowest"), F.col("item_b")).otherwise(F.col("item_a"))
-    return edges.join(lowest, "item_b").select(F.col("lowest").alias("item_a"), moved.alias("item_b")).distinct()
-
-
-def _is_star_forest(edges: DataFrame) -> bool:
-    """Whether every node that has a smaller neighbour has no other neighbour."""
-    has_smaller = F.bool_or(F.col("neighbour") < F.col("node"))
-    nodes = both_directions(edges).groupBy("node").agg((has_smaller & (F.count("*") > 1)).alias("unsettled"))
-    return nodes.where("unsettled").isEmpty()
+    return joined.select(F.col("lowest").alias("item_a"), moved.alias("item_b")).distinct()
 
 
 def nearest_sources(members: DataFrame, sources: DataFrame) -> DataFrame:
@@ -100,15 +111,16 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 0.01)
             return materialize(nodes.withColumn("rank", F.lit(0.0)))
 
         # A weightless loop hands each node its own values, so that a sweep reads the state only once.
-        loops = nodes.select("node", F.col("node").alias("neighbour"), F.lit(0).alias("weight"))
-        links = scratch.keep(stack(links, loops))
+        links = stack(links, nodes.select("node", F.col("node").alias("neighbour"), F.lit(0).alias("weight")))
+        hubs = HotKeys.from_counts(nodes, "node", "neighbours")
         start = F.lit(1 / total_strength)
         state = nodes.select("node", start.alias("value"), start.alias("previous"))
         stretches = _chebyshev_stretches(damping)
         converged = False
         while not converged:
             for stretch in islice(stretches, _SWEEPS_PER_PASS):
-                state = _sweep(links, state, (1 - damping) / size, damping, stretch)
+                messages = hubs.join(links, state.select("node", "value", "previous").hint("shuffle_hash"))
+                state = _sweep(messages, (1 - damping) / size, damping, stretch)
             check = Observation()
             state = scratch.keep(state.observe(check, _is_within(tolerance, damping).alias("converged")))
             converged = check.get["converged"]
@@ -125,10 +137,9 @@ def _chebyshev_stretches(radius: float) -> Iterator[float]:
         yield stretch
 
 
-def _sweep(links: DataFrame, state: DataFrame, teleport: float, damping: float, stretch: float) -> DataFrame:
+def _sweep(messages: DataFrame, teleport: float, damping: float, stretch: float) -> DataFrame:
     is_loop = F.col("node") == F.col("neighbour")
-    sent = state.select(F.col("node").alias("neighbour"), "value", "previous")
-    received = links.join(sent, "neighbour").groupBy("node").agg(
+    received = messages.groupBy(F.col("neighbour").alias("node")).agg(
         (teleport / F.sum("weight")).alias("base"),
         (F.sum(F.col("weight") * F.col("value")) / F.sum("weight")).alias("mean"),
         F.max(F.when(is_loop, F.col("value"))).alias("previous"),
@@ -139,7 +150,7 @@ def _sweep(links: DataFrame, state: DataFrame, teleport: float, damping: float,
     return received.select("node", "base", "previous", swept.alias("swept"), value.alias("value"))
 
 
-def _is_within(tolerance: float, damping: float):
+def _is_within(tolerance: float, damping: float) -> Column:
     """Whether every swept value is provably that close to the solution.
 
     If no value moved by more than `a * (base + (1 - damping) * smallest value)` in the last sweep, then none is

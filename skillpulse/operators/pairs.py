@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from skillpulse.operators.graphs import both_directions
 from skillpulse.operators.records import stack
 from skillpulse.sources.scratch import materialize
 
@@ -39,44 +40,42 @@ def _wide_counts(members: DataFrame, narrow: DataFrame, min_count: int, tile: in
     """What the wide baskets add to each pair that can reach `min_count`.
 
     A pair with an item that fewer than `min_count` wide baskets hold needs a narrow basket too. Such pairs are
-    already known, and are only looked up in those few wide baskets. The other items are paired in tiles of
-    bounded size, which are spread over the cluster.
+    already known and are only looked up. Just the items that recur in wide baskets have to be paired.
     """
     homes = members.groupBy("item").agg((F.count("*") >= min_count).alias("recurs"))
     members = materialize(members.join(homes, "item"))
+    return _tally(stack(_looked_up_pairs(members, narrow), _tiled_pairs(members.where("recurs"), tile)))
 
-    ends = F.array(
-        F.struct(F.col("item_a").alias("item"), F.col("item_b").alias("partner")),
-        F.struct(F.col("item_b").alias("item"), F.col("item_a").alias("partner")),
-    )
-    looked_up = (
-        narrow.select("item_a", "item_b", F.inline(ends))
-        .join(members.where(~F.col("recurs")), "item")
-        .join(members.select("basket", F.col("item").alias("partner")), ["basket", "partner"], "left_semi")
-        .select("basket", "item_a", "item_b")
-        .distinct()
-    )
 
-    strips = (
-        members.where("recurs")
-        .withColumn("strips", F.ceil(F.col("width") / tile))
-        .groupBy("basket", "strips", F.pmod(F.xxhash64("item"), F.col("strips")).alias("strip"))
-        .agg(F.collect_list("item").alias("items"))
-    )
-    strip, last_strip = F.col("strip"), F.col("strips") - 1
-    rows = strips.select("basket", strip.alias("row"), F.explode(F.sequence(strip, last_strip)).alias("col"), "items")
-    cols = strips.select(
-        "basket", F.explode(F.sequence(F.lit(0), strip)).alias("row"), strip.alias("col"), F.col("items").alias("partners")
+def _looked_up_pairs(members: DataFrame, known: DataFrame) -> DataFrame:
+    """One row per basket and known pair in it that has a rare item, found from that item's few baskets."""
+    rare = members.where(~F.col("recurs")).select("basket", F.col("item").alias("node"))
+    partners = members.select("basket", F.col("item").alias("neighbour"))
+    found = both_directions(known).join(rare, "node").join(partners, ["basket", "neighbour"], "left_semi")
+    return found.select("basket", *_in_order("node", "neighbour")).distinct().drop("basket")
+
+
+def _tiled_pairs(members: DataFrame, tile: int) -> DataFrame:
+    """One row per basket and pair. A basket is cut into strips, and each two strips meet in a task of their own."""
+    strip, strip_count = F.col("strip"), F.ceil(F.col("width") / tile)
+    strips = members.groupBy("basket", "width", F.pmod(F.xxhash64("item"), strip_count).alias("strip")).agg(
+        F.collect_list("item").alias("items")
     )
-    tiled = (
-        rows.hint("merge")
-        .join(cols, ["basket", "row", "col"])
+    later, earlier = F.explode(F.sequence(strip, strip_count - 1)), F.explode(F.sequence(F.lit(0), strip))
+    lows = strips.select("basket", strip.alias("low"), later.alias("high"), "items")
+    highs = strips.select("basket", earlier.alias("low"), strip.alias("high"), F.col("items").alias("partners"))
+    return (
+        lows.hint("merge")
+        .join(highs, ["basket", "low", "high"])
         .withColumn("item", F.explode("items"))
         .withColumn("partner", F.explode("partners"))
-        .where((F.col("row") < F.col("col")) | (F.col("item") < F.col("partner")))
-        .select(F.least("item", "partner").alias("item_a"), F.greatest("item", "partner").alias("item_b"))
+        .where((F.col("low") < F.col("high")) | (F.col("item") < F.col("partner")))
+        .select(*_in_order("item", "partner"))
     )
-    return _tally(stack(looked_up.drop("basket"), tiled))
+
+
+def _in_order(one: str, other: str) -> tuple[Column, Column]:
+    return F.least(one, other).alias("item_a"), F.greatest(one, other).alias("item_b")
 
 
 def _tally(pairs: DataFrame) -> DataFrame:

@@ -9,12 +9,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skillpulse.operators.ranking import numbered
+from skillpulse.operators.records import column
 from skillpulse.operators.skew import HotKeys
 
 # Names that win over the registry's order, tried in turn, because one contains the other.
 PRIORITY_TAGS = ("javascript", "java")
 # The main tag of a tag that contains no keyword.
 UNTRACKED_LABEL = "not_in_top_10"
+# The most registry rows that are written into a plan as constants.
+INLINE_LIMIT = 200
 
 _PROBE_LENGTH = 4
 
@@ -22,15 +25,15 @@ _PROBE_LENGTH = 4
 class Registry:
     """The registry table, ordered by time of entry, then by count descending, then by name.
 
-    A registry of up to `inline_limit` rows becomes constants in the plan, which costs no join and lets filters
+    A registry of up to `INLINE_LIMIT` rows becomes constants in the plan, which costs no join and lets filters
     reach the scan. A larger one stays a table and is matched by equality joins, with the same results.
     """
 
-    def __init__(self, table: DataFrame, inline_limit: int = 200):
+    def __init__(self, table: DataFrame):
         self.table = table
         self._order = [F.asc("import_ts"), F.desc("posting_count"), F.asc("technology")]
-        head = table.orderBy(*self._order).select("technology").head(inline_limit + 1)
-        self._is_inlined = len(head) <= inline_limit
+        head = table.orderBy(*self._order).select("technology").head(INLINE_LIMIT + 1)
+        self._is_inlined = len(head) <= INLINE_LIMIT
         self._entries = [row.technology for row in head]
         self._technologies = [name for name in self._entries if name]
         self._keywords = list(dict.fromkeys(name.lower() for name in self._technologies))
@@ -62,13 +65,13 @@ class Registry:
         """Whether a text equals a keyword."""
         return name.isin(self._keywords if self._is_inlined else self._names(F.lower("technology")))
 
-    def with_keywords_in(self, frame: DataFrame, text: str) -> DataFrame:
-        """Add `keywords`: those that the text contains literally, in registry order. Null text has none."""
+    def with_keywords_in(self, frame: DataFrame, text: str, name: str = "keywords") -> DataFrame:
+        """Add the array of keywords that the text contains literally, in registry order. Null text has none."""
         if self._is_inlined:
             contained = F.filter(_text_array(self._keywords), lambda keyword: F.col(text).contains(keyword))
-            return frame.withColumn("keywords", contained)
+            return frame.withColumn(name, contained)
         matched = HotKeys.find(frame, text).join(frame, self._keywords_by_text(frame, text), "left")
-        return matched.withColumn("keywords", F.coalesce("keywords", _text_array([])))
+        return matched.select(*map(column, frame.columns), F.coalesce("_found", _text_array([])).alias(name))
 
     def with_main_tag(self, frame: DataFrame, raw_tag: str) -> DataFrame:
         """Add `keywords` and the one `main_tag` that a raw tag counts for, such as 'sql' for 'mysql'."""
@@ -95,7 +98,7 @@ class Registry:
             texts.join(keywords, "_probe")
             .where(F.col(text).contains(F.col("_entry.keyword")))
             .groupBy(text)
-            .agg(F.sort_array(F.collect_list("_entry"))["keyword"].alias("keywords"))
+            .agg(F.sort_array(F.collect_list("_entry"))["keyword"].alias("_found"))
         )
 
 

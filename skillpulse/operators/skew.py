@@ -13,6 +13,8 @@ from skillpulse.session import shuffle_partitions
 
 # A key outside the 500 most frequent holds less than 0.2% of the rows and is joined in the plain way.
 _MOST_HOT_KEYS = 500
+# Fewer rows than this are no burden for one task.
+HOT_ROWS = 20_000
 
 
 @dataclass(frozen=True)
@@ -23,10 +25,15 @@ class HotKeys:
     values: tuple = ()
 
     @classmethod
-    def find(cls, rows: DataFrame, key: str, min_rows: int = 20_000) -> "HotKeys":
+    def find(cls, rows: DataFrame, key: str) -> "HotKeys":
         """Count the key column of `rows`. A raw log will do in place of a costlier table derived from it."""
-        counts = rows.where(F.col(key).isNotNull()).groupBy(key).count().where(F.col("count") >= min_rows)
-        return cls(key, tuple(row[key] for row in counts.orderBy(F.desc("count")).head(_MOST_HOT_KEYS)))
+        return cls.from_counts(rows.groupBy(key).count(), key, "count")
+
+    @classmethod
+    def from_counts(cls, counts: DataFrame, key: str, count: str) -> "HotKeys":
+        """Pick the hot keys from a table that already has each key's number of rows."""
+        frequent = counts.where(F.col(key).isNotNull() & (F.col(count) >= HOT_ROWS))
+        return cls(key, tuple(row[0] for row in frequent.orderBy(F.desc(count)).select(key).head(_MOST_HOT_KEYS)))
 
     def join(self, many: DataFrame, one: DataFrame, how: str = "inner") -> DataFrame:
         """The same rows as `many.join(one, key, how)`.

@@ -2,6 +2,6 @@ SELECT job_id,
        lower(trim(technology, ' ')) AS skill,
        request_date,
        request_date::DATE AS day,
-       nullif(salary_avg, 'NaN'::DOUBLE) AS salary
+       if(isnan(salary_avg), NULL, salary_avg) AS salary
 FROM job_postings
 WHERE trim(technology, ' ') <> ''

@@ -1,6 +1,6 @@
 SELECT DISTINCT request_date::DATE AS day,
        lower(technology) AS tag,
        job_id,
-       nullif(salary_avg, 'NaN'::DOUBLE) AS salary
+       if(isnan(salary_avg), NULL, salary_avg) AS salary
 FROM job_postings
 WHERE technology IN (SELECT technology FROM $tracked_technologies)

@@ -1,11 +1,13 @@
 """Upkeep of the job lake, and the histories that are derived from its full daily snapshots."""
 
 from datetime import date
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from skillpulse.functions.dates import day_of, dotted_date
+from skillpulse.functions.dates import day_of, dotted_date, single_bit
 from skillpulse.functions.salary import known_salary, midpoint
 from skillpulse.operators.postings import with_day
 from skillpulse.plans.incremental import partition_values, take_over
@@ -65,9 +67,9 @@ def with_broken_rules(postings: DataFrame) -> DataFrame:
         "reversed_salary": lower > upper,
         "wrong_midpoint": F.abs(salary - midpoint(lower, upper)) > MIDPOINT_TOLERANCE,
     }
-    broken = F.concat_ws(",", *(F.when(is_broken, name) for name, is_broken in rules.items()))
+    broken = F.array_compact(F.array(*(F.when(is_broken, name) for name, is_broken in rules.items())))
     dated = postings.withColumn("published", dotted_date(F.col("pub_date")))
-    return dated.where(broken != "").select(*JOB_POSTINGS.names, F.split(broken, ",").alias("broken_rules"))
+    return dated.where(reduce(or_, rules.values())).select(*JOB_POSTINGS.names, broken.alias("broken_rules"))
 
 
 def posting_validation(spark: SparkSession, data_dir: Folders, *, warehouse_dir: str | None = None) -> DataFrame:
@@ -82,53 +84,62 @@ def posting_validation(spark: SparkSession, data_dir: Folders, *, warehouse_dir:
 
 
 def snapshot_changes(postings: DataFrame) -> DataFrame:
-    """What happened to each job from one snapshot day to the next. Days without a snapshot are skipped.
-
-    A job's state is split into facts: that it is online, each technology and each salary. Each fact is followed
-    through the calendar on its own, so no job's whole state is ever gathered, and only the days on which a fact
-    starts or ends go on to the next shuffle.
-    """
+    """What happened to each job from one snapshot day to the next. Days without a snapshot are skipped."""
     postings = with_day(postings)
-    snapshot_days = F.lit(sorted(partition_values(postings, "day"))).cast("array<date>")
-    kind, starts, step = F.col("kind"), F.col("starts"), F.col("step")
-
-    facts = postings.select(
-        "job_id", "day", "technology", "salary_avg", F.explode(F.lit(["online", "technology", "salary"])).alias("kind")
-    )
-    technology, salary = F.when(kind == "technology", F.col("technology")), F.when(kind == "salary", known_salary())
-    # Steps number the snapshot days from 1. A fact has at most one per calendar day.
-    steps = F.transform(F.collect_set("day"), lambda day: F.array_position(snapshot_days, day).cast("int"))
-    held = (
-        facts.where((kind == "online") | technology.isNotNull() | salary.isNotNull())
-        .groupBy("job_id", "kind", technology, salary)
-        .agg(steps.alias("steps"))
-    )
+    days = F.lit(sorted(partition_values(postings, "day"))).cast("array<date>")
+    turns = _fact_turns(postings.withColumn("step", F.array_position(days, F.col("day")).cast("int") - 1))
 
-    following = F.transform("steps", lambda earlier: earlier + 1)
-    turns = held.withColumn(
-        "step", F.explode(F.concat(F.array_except("steps", following), F.array_except(following, "steps")))
-    ).select(
-        "job_id",
-        "kind",
-        "step",
-        F.array_contains("steps", step).alias("starts"),
-        (step == F.array_min("steps")).alias("is_first"),
-    )
-    presence = F.when(F.col("is_first"), "opened").when(starts, "reopened").otherwise("closed")
-    changes = turns.where(step.between(2, F.size(snapshot_days))).groupBy("step", "job_id").agg(
-        F.max(F.when(kind == "online", presence)).alias("presence"),
+    kind, starts, step, is_online = F.col("kind"), F.col("starts"), F.col("step"), F.col("is_online")
+    changes = turns.where(step.between(1, F.size(days) - 1)).groupBy("job_id", "step").agg(
+        F.bool_or(F.when(kind == "online", starts)).alias("is_online"),
         F.count_if((kind == "technology") & starts).cast("int").alias("technologies_added"),
         F.count_if((kind == "technology") & ~starts).cast("int").alias("technologies_removed"),
         F.bool_or(kind == "salary").alias("salary_differs"),
     )
+    has_closed = F.bool_or(~is_online).over(Window.partitionBy("job_id").orderBy(step))
+    change_type = (
+        F.when(is_online.isNull(), "edited").when(~is_online, "closed").when(has_closed, "reopened").otherwise("opened")
+    )
     return changes.select(
-        F.try_element_at(snapshot_days, step).alias("day"),
+        F.get(days, step).alias("day"),
         "job_id",
-        F.coalesce("presence", F.lit("edited")).alias("change_type"),
+        change_type.alias("change_type"),
         "technologies_added",
         "technologies_removed",
-        (F.col("presence").isNull() & F.col("salary_differs")).alias("salary_changed"),
+        (is_online.isNull() & F.col("salary_differs")).alias("salary_changed"),
+    )
+
+
+def _fact_turns(postings: DataFrame) -> DataFrame:
+    """One row per fact about a job and `step` (the number of a snapshot day) at which it `starts` or ends.
+
+    The facts are that the job is online, each of its technologies and each of its salaries. Every fact is
+    followed on its own, so no job's whole state is ever gathered. Its steps are the bits of 64-bit masks, and it
+    turns wherever a mask differs from itself shifted by one step.
+    """
+    kind, block, mask = F.col("kind"), F.col("block"), F.col("mask")
+    seen = postings.groupBy(
+        "job_id", "technology", known_salary().alias("salary"), F.shiftright("step", 6).alias("block")
+    ).agg(F.bit_or(single_bit(F.col("step") % 64)).alias("mask"))
+
+    value = (
+        F.when(kind == "technology", F.col("technology"))
+        .when(kind == "salary", F.col("salary").cast("string"))
+        .otherwise("")
+    )
+    facts = seen.withColumn("kind", F.explode(F.lit(["online", "technology", "salary"]))).withColumn("value", value)
+    # The shift pushes a mask's last step over into the next block.
+    shifted = F.stack(F.lit(2), block, mask, F.shiftleft(mask, 1), block + 1, mask * 0, F.shiftrightunsigned(mask, 63))
+    held = (
+        facts.dropna(subset="value")
+        .select("job_id", "kind", "value", shifted.alias("block", "now", "before"))
+        .where((F.col("now") != 0) | (F.col("before") != 0))
+        .groupBy("job_id", "kind", "value", "block")
+        .agg(F.bit_or("now").alias("now"), F.bit_or("before").alias("before"))
     )
+    now, before = F.getbit("now", "bit"), F.getbit("before", "bit")
+    bits = held.withColumn("bit", F.explode(F.sequence(F.lit(0), F.lit(63)))).where(now != before)
+    return bits.select("job_id", "kind", (block * 64 + F.col("bit")).alias("step"), (now == 1).alias("starts"))
 
 
 def job_snapshot_changes(spark: SparkSession, data_dir: Folders, *, warehouse_dir: str | None = None) -> DataFrame:

@@ -1,5 +1,5 @@
 WITH sightings AS (
-         SELECT job_id, request_date, max(nullif(salary_avg, 'NaN'::DOUBLE)) AS salary_avg
+         SELECT job_id, request_date, max(if(isnan(salary_avg), NULL, salary_avg)) AS salary_avg
          FROM job_postings
          GROUP BY ALL
      ),

@@ -2,7 +2,7 @@ WITH states AS (
          SELECT request_date::DATE AS day,
                 job_id,
                 list_sort(list_distinct(list(technology))) AS technologies,
-                list_sort(list_distinct(list(nullif(salary_avg, 'NaN'::DOUBLE)))) AS salaries
+                list_sort(list_distinct(list(if(isnan(salary_avg), NULL, salary_avg)))) AS salaries
          FROM job_postings
          GROUP BY ALL
      ),

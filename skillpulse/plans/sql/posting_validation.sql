@@ -2,7 +2,7 @@ WITH parsed AS (
          SELECT *,
                 salary_lower_bound AS low,
                 salary_upper_bound AS high,
-                nullif(salary_avg, 'NaN'::DOUBLE) AS salary,
+                if(isnan(salary_avg), NULL, salary_avg) AS salary,
                 CASE WHEN regexp_full_match(pub_date, '\d\d\.\d\d\.\d{4}') AND pub_date NOT LIKE '%0000'
                      THEN try_strptime(pub_date, '%d.%m.%Y')::DATE END AS published
          FROM job_postings

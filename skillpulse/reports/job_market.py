@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from skillpulse.functions.dates import month_label, month_start, week_start
+from skillpulse.functions.dates import month_label, month_start, single_bit, week_start
 from skillpulse.functions.salary import known_salary
 from skillpulse.operators.postings import with_day, with_skill
 from skillpulse.operators.quantiles import interpolated_quantile, sorted_places
@@ -59,12 +59,11 @@ def demand_rollup(spark: SparkSession, data_dir: Folders) -> DataFrame:
     skill and month, where a cube of distinct counts would send a dozen rows for each of its days.
     """
     postings = with_skill(with_day(Inputs(spark, data_dir)["job_postings"]))
-    day_bit = F.call_function("shiftleft", F.lit(1), F.dayofmonth("day") - 1)
     job_months = (
         postings.withColumn("skill", with_subtotal(F.col("skill")))
         .groupBy("job_id", "skill", month_start("day").alias("month"))
         .agg(
-            F.bit_count(F.bit_or(day_bit)).alias("days"),
+            F.bit_count(F.bit_or(single_bit(F.dayofmonth("day")))).alias("days"),
             F.min(known_salary()).alias("salary_min"),
             F.max(known_salary()).alias("salary_max"),
         )

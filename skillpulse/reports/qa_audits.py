@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from skillpulse.defaults import RUN_TIME
 from skillpulse.functions.dates import timestamp_literal
 from skillpulse.operators.posts import tag_question_counts
-from skillpulse.plans.qa_curation import load_figures
+from skillpulse.plans.qa_curation import curation_figures, summarise_threads
 from skillpulse.plans.qa_ingest import (
     POST_LOGS,
     item_defect,
@@ -29,7 +29,8 @@ def qa_load_audit(
 ) -> DataFrame:
     """Account for every row of both logs as a duplicate, pruned or kept, and add the figures to the audit table."""
     inputs = Inputs(spark, data_dir)
-    figures = load_figures(inputs["questions"], inputs["answers"], inputs.registry)
+    threads = summarise_threads(inputs["questions"], inputs["answers"], inputs.registry)
+    figures = curation_figures(threads).drop("posts_backfilled")
     with Warehouse(spark, warehouse_dir).transaction() as transaction:
         written = transaction.append(LOAD_AUDIT, figures.withColumn("run_time", timestamp_literal(run_time)))
     return written.read().drop("run_time")

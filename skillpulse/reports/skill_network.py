@@ -69,7 +69,7 @@ def frequent_skill_sets(
     kept_skill = F.when(F.col("job_count").isNotNull(), F.col("skill"))
     baskets = skills.join(frequent, "skill", "left").groupBy("job_id").agg(F.collect_list(kept_skill).alias("items"))
 
-    # FPGrowth rounds support times jobs up, so half a job less keeps floating-point error off the threshold.
+    # FPGrowth takes the ceiling of support times jobs. Half a job less keeps floating-point error out of that.
     support = (threshold - 0.5) / max(jobs, threshold)
     found = FPGrowth(minSupport=support, numPartitions=shuffle_partitions(spark)).fit(baskets).freqItemsets
     return found.select(

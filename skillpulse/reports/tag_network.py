@@ -14,21 +14,24 @@ def tag_centrality(
     spark: SparkSession, data_dir: Folders, *, damping: float = 0.85, tolerance: float = 0.01
 ) -> DataFrame:
     """Rank the tags that have a neighbour by PageRank, weighting each link by its number of questions."""
-    links = pair_counts(_stored_tags(Inputs(spark, data_dir))).withColumnRenamed("together", "weight")
+    tagged = with_each_tag(latest_questions(Inputs(spark, data_dir)["questions"], "tags"))
+    members = materialize(tagged.select(F.col("question_id").alias("basket"), F.col("tag").alias("item")))
+    links = pair_counts(members).withColumnRenamed("together", "weight")
     return page_rank(links, damping, tolerance).withColumnsRenamed({"node": "tag", "rank": "centrality"})
 
 
 def tag_nearest_keyword(spark: SparkSession, data_dir: Folders) -> DataFrame:
-    """Assign every tag to the keyword that is the fewest `hops` away, or to none if no chain leads to one."""
+    """Assign every tag to the keyword that is the fewest `hops` away, or to none if no chain leads to one.
+
+    Questions with the same tags open the same paths, so the search runs over one basket per tag text.
+    """
     inputs = Inputs(spark, data_dir)
-    members = _stored_tags(inputs)
-    tags = members.groupBy("item").agg(F.count("*").alias("question_count"))
+    baskets = latest_questions(inputs["questions"], "tags").groupBy("tags").agg(
+        F.min("question_id").alias("basket"), F.count("*").alias("questions")
+    )
+    members = materialize(with_each_tag(baskets).select("basket", F.col("tag").alias("item"), "questions"))
+    tags = members.groupBy("item").agg(F.sum("questions").alias("question_count"))
     reached = nearest_sources(members, tags.where(inputs.registry.is_keyword(F.col("item"))))
     return tags.join(reached, "item", "left").select(
         F.col("item").alias("tag"), F.col("source").alias("keyword"), "hops", "question_count"
     )
-
-
-def _stored_tags(inputs: Inputs) -> DataFrame:
-    tagged = with_each_tag(latest_questions(inputs["questions"], "tags"))
-    return materialize(tagged.select(F.col("question_id").alias("basket"), F.col("tag").alias("item")))

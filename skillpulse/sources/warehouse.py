@@ -30,6 +30,8 @@ from skillpulse.sources.scratch import Scratch, shared_folder
 log = logging.getLogger(__name__)
 
 _PUBLISHING = threading.Lock()
+# How Spark writes a null partition value in a folder name.
+_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
 class WriteConflict(RuntimeError):
@@ -45,7 +47,7 @@ class _Table:
     folders: list[str]
 
     def folders_of(self, partitions: Iterable) -> list[str]:
-        wanted = {str(value) for value in partitions}
+        wanted = {_NULL_PARTITION if value is None else str(value) for value in partitions}
         return [folder for folder in self.folders if _partition_of(folder) in wanted]
 
     def scan(self, spark: SparkSession, base: Location) -> DataFrame:

@@ -27,7 +27,9 @@ def add_offers(transaction: Transaction, postings: DataFrame, registry: Registry
     """Add the offers not seen before to the daily totals, and index all days anew in case a peak moved."""
     offers = remember_new_rows(transaction, OFFERS, tracked_offers(postings, registry))
     added = offers.groupBy("day", "tag").agg(
-        F.count("*").alias("job_count"), F.count("salary_avg").alias("salaries"), F.sum("salary_avg").alias("salary_sum")
+        F.count("*").alias("job_count"),
+        F.count("salary_avg").alias("salaries"),
+        F.sum("salary_avg").alias("salary_sum"),
     )
     totals = stack(transaction.read_or_empty(DAILY_DEMAND, added.schema), added).groupBy("day", "tag").agg(
         *(F.sum(name).alias(name) for name in ("job_count", "salaries", "salary_sum"))

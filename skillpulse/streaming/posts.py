@@ -4,7 +4,7 @@ A post can be edited years after it was written, so no watermark could ever rele
 The latest versions therefore live in warehouse tables, of which a batch rewrites the id blocks it touches.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skillpulse.functions.dates import epoch_day
@@ -12,9 +12,11 @@ from skillpulse.functions.json_values import json_field
 from skillpulse.functions.text import tag_text
 from skillpulse.operators.posts import LINEAGE, VERSION, latest_answers, with_each_tag
 from skillpulse.operators.records import stack
+from skillpulse.operators.skew import HotKeys
 from skillpulse.operators.versions import latest_versions
 from skillpulse.plans.incremental import ID_BLOCK, add_to_counts, id_block, partition_values, upsert_latest
 from skillpulse.plans.qa_ingest import load_responses
+from skillpulse.session import run_together
 from skillpulse.sources.inputs import Folders, Inputs
 from skillpulse.sources.warehouse import Transaction, Warehouse
 from skillpulse.streaming.runner import BATCHES, follow, run_stream
@@ -33,7 +35,7 @@ def upsert_posts(transaction: Transaction, responses: DataFrame) -> None:
     """Append the new responses to the logs, and merge their items into the table of latest versions."""
     item = F.col("item")
 
-    def number(name: str):
+    def number(name: str) -> Column:
         return json_field(item, [name], "long")
 
     own_id = F.when(F.col("object_type") == "answers", number("answer_id")).otherwise(number("question_id"))
@@ -71,26 +73,38 @@ def count_questions(transaction: Transaction, questions: DataFrame) -> None:
 def match_answers(transaction: Transaction, posts: DataFrame) -> None:
     """Match the arriving answers, and match anew the stored ones whose question has just arrived or changed."""
     is_answer = F.col("answer_id").isNotNull()
-    changed = upsert_latest(transaction, KNOWN_QUESTIONS, posts.where(~is_answer).select(*_QUESTION), "question_id")
+    questions = posts.where(~is_answer).select(*_QUESTION)
     answers = posts.where(is_answer).select(*_ANSWER)
-    if transaction.has(MATCHED_ANSWERS):
-        affected = transaction.read(MATCHED_ANSWERS).join(changed, "question_id", "left_semi")
-        answers = stack(affected.select(*_ANSWER), answers)
-    due = transaction.stage(latest_answers(answers).withColumn(ID_BLOCK, id_block("answer_id")))
 
+    def answers_due() -> DataFrame:
+        due = answers
+        if transaction.has(MATCHED_ANSWERS):
+            stored = transaction.read(MATCHED_ANSWERS).select(*_ANSWER)
+            arrived = questions.select("question_id").distinct()
+            due = stack(answers, HotKeys.find(stored, "question_id").join(stored, arrived, "left_semi"))
+        return transaction.stage(latest_answers(due).withColumn(ID_BLOCK, id_block("answer_id")))
+
+    due, _ = run_together(
+        transaction.spark, answers_due, lambda: upsert_latest(transaction, KNOWN_QUESTIONS, questions, "question_id")
+    )
     answer_blocks, question_blocks = due.agg(F.collect_set(ID_BLOCK), F.collect_set(id_block("question_id"))).first()
+    matched = with_question(due, transaction.read(KNOWN_QUESTIONS, question_blocks))
+    stored = transaction.read_or_empty(MATCHED_ANSWERS, matched.schema, answer_blocks)
+    versions = stack(stored, matched.withColumn("is_rematched", F.lit(True)))
+    latest = latest_versions(versions, ["answer_id"], [*VERSION, "is_rematched"]).drop("is_rematched")
+    transaction.replace_partitions(MATCHED_ANSWERS, latest, ID_BLOCK, answer_blocks)
+
+
+def with_question(answers: DataFrame, questions: DataFrame) -> DataFrame:
+    """Add each answer's question's `tags` and the `delay_seconds` since it was asked, unless it `is_orphan`."""
     asked_at = F.col("asked_at")
-    questions = transaction.read(KNOWN_QUESTIONS, question_blocks).withColumnRenamed("creation_date", "asked_at")
-    matched = due.join(questions.select("question_id", "tags", asked_at), "question_id", "left").select(
-        *due.columns,
+    asked = questions.select("question_id", "tags", F.col("creation_date").alias("asked_at"))
+    return HotKeys.find(answers, "question_id").join(answers, asked, "left").select(
+        *answers.columns,
         "tags",
         F.try_subtract("creation_date", asked_at).alias("delay_seconds"),
         asked_at.isNull().alias("is_orphan"),
     )
-    stored = transaction.read_or_empty(MATCHED_ANSWERS, matched.schema, answer_blocks)
-    versions = stack(stored, matched.withColumn("is_rematched", F.lit(True)))
-    latest = latest_versions(versions, ["answer_id"], [*VERSION, "is_rematched"]).drop("is_rematched")
-    transaction.replace_partitions(MATCHED_ANSWERS, latest, ID_BLOCK, answer_blocks)
 
 
 def stream_post_upsert(

@@ -2,11 +2,12 @@
 
 import math
 from collections.abc import Callable
+from uuid import uuid4
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from skillpulse.operators.records import empty_frame
+from skillpulse.sources.files import Location
 from skillpulse.sources.inputs import Inputs
 from skillpulse.sources.landing import LANDED_READERS, Reader
 from skillpulse.sources.schemas import INPUT_SCHEMAS
@@ -20,7 +21,7 @@ def follow(inputs: Inputs, warehouse: Warehouse, name: str, batches: int = BATCH
     """An input table as a stream with its declared schema.
 
     A folder of Parquet or landed files is followed as it grows. A table that is a single file cannot grow or be
-    read in parts, so it is cut into files by time of arrival, once, and those are followed.
+    read in parts, so it is cut into several files, once, and those are followed.
     """
     spark = inputs.spark
 
@@ -77,9 +78,12 @@ def run_stream(
             apply_batch(transaction, empty_frame(warehouse.spark, stream.schema))
 
 
-def _cut_into_files(inputs: Inputs, warehouse: Warehouse, name: str, files: int):
-    table, landed = inputs[name], f"landed_{name}"
-    arrival = "fetched_at" if "fetched_at" in table.columns else "request_date"
+def _cut_into_files(inputs: Inputs, warehouse: Warehouse, name: str, files: int) -> Location:
+    note = f"landed/{name}"
     with warehouse.transaction() as transaction:
-        transaction.create_if_absent(landed, table.repartitionByRange(files, arrival, F.col("_metadata.row_index")))
-        return transaction.folders(landed)[0]
+        if note not in transaction.notes:
+            table, folder = inputs[name], f"_landed/{name}-{uuid4().hex}"
+            rows_per_file = table.count() // files + 1
+            table.write.option("maxRecordsPerFile", rows_per_file).parquet(str(warehouse.root / folder))
+            transaction.record(note, folder=folder)
+    return warehouse.root / transaction.notes[note]["folder"]
