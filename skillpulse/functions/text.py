@@ -1,5 +1,7 @@
 """Question tags and technology names."""
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -7,6 +9,11 @@ from pyspark.sql import functions as F
 _NAME_SEPARATORS = " \N{NO-BREAK SPACE}.-/"
 
 
+def text_array(values: Iterable[str]) -> Column:
+    """A constant array of texts, which has that type even when it is empty."""
+    return F.lit(list(values)).cast("array<string>")
+
+
 def tag_mentions(tags: Column | str) -> Column:
     """Every piece of a tag text such as '{java,maven}', repeated and empty pieces included."""
     return F.split(F.replace(F.replace(tags, F.lit("{")), F.lit("}")), ",")

@@ -8,6 +8,7 @@ would be found in every text.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from skillpulse.functions.text import text_array
 from skillpulse.operators.ranking import numbered
 from skillpulse.operators.records import column
 from skillpulse.operators.skew import HotKeys
@@ -41,7 +42,7 @@ class Registry:
     def entries(self) -> DataFrame:
         """Every row of the table, with its `position` from 1."""
         if self._is_inlined:
-            position = F.array_position(_text_array(self._entries), F.col("technology"))
+            position = F.array_position(text_array(self._entries), F.col("technology"))
             return self.table.withColumn("position", position.cast("int"))
         return numbered(self.table, self._order).withColumn("position", F.col("position").cast("int"))
 
@@ -68,10 +69,10 @@ class Registry:
     def with_keywords_in(self, frame: DataFrame, text: str, name: str = "keywords") -> DataFrame:
         """Add the array of keywords that the text contains literally, in registry order. Null text has none."""
         if self._is_inlined:
-            contained = F.filter(_text_array(self._keywords), lambda keyword: F.col(text).contains(keyword))
+            contained = F.filter(text_array(self._keywords), lambda keyword: F.col(text).contains(keyword))
             return frame.withColumn(name, contained)
         matched = HotKeys.find(frame, text).join(frame, self._keywords_by_text(frame, text), "left")
-        return matched.select(*map(column, frame.columns), F.coalesce("_found", _text_array([])).alias(name))
+        return matched.select(*map(column, frame.columns), F.coalesce("_found", text_array([])).alias(name))
 
     def with_main_tag(self, frame: DataFrame, raw_tag: str) -> DataFrame:
         """Add `keywords` and the one `main_tag` that a raw tag counts for, such as 'sql' for 'mysql'."""
@@ -100,7 +101,3 @@ class Registry:
             .groupBy(text)
             .agg(F.sort_array(F.collect_list("_entry"))["keyword"].alias("_found"))
         )
-
-
-def _text_array(values: list[str]) -> Column:
-    return F.lit(values).cast("array<string>")

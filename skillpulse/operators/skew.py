@@ -32,7 +32,7 @@ class HotKeys:
     @classmethod
     def from_counts(cls, counts: DataFrame, key: str, count: str) -> "HotKeys":
         """Pick the hot keys from a table that already has each key's number of rows."""
-        frequent = counts.where(F.col(key).isNotNull() & (F.col(count) >= HOT_ROWS))
+        frequent = counts.where(F.col(count) >= HOT_ROWS)
         return cls(key, tuple(row[0] for row in frequent.orderBy(F.desc(count)).select(key).head(_MOST_HOT_KEYS)))
 
     def join(self, many: DataFrame, one: DataFrame, how: str = "inner") -> DataFrame:
@@ -45,7 +45,7 @@ class HotKeys:
             raise ValueError(f"A {how} join would return the copied rows more than once.")
         if not self.values:
             return many.join(one, self.key, how)
-        is_hot = F.col(self.key).isin(*self.values)
+        is_hot = F.col(self.key).isin(*self.values) | F.col(self.key).isNull()
         salts = F.when(is_hot, 4 * shuffle_partitions(many.sparkSession)).otherwise(1)
         salted = many.withColumn("_salt", F.pmod(F.hash("*"), salts))
         copied = one.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))

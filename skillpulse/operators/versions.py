@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from skillpulse.operators.records import column
+from skillpulse.operators.records import column, stack
 
 
 def latest_versions(log: DataFrame, keys: Sequence[str], order: Sequence[str], **totals: Column) -> DataFrame:
@@ -22,37 +22,25 @@ def latest_versions(log: DataFrame, keys: Sequence[str], order: Sequence[str], *
     return grouped.select(*keys, "_latest.*", *totals)
 
 
-def compare_versions(target: DataFrame, source: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
-    """Line up two tables that have the same columns and one row per key.
+def compare_versions(stored: DataFrame, arrived: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
+    """Line up each arrived row with the stored one. Both tables have the same columns and one row per key.
 
-    Returns the key, each side's row as the structs `stored` and `arrived`, and the `action` that a merge
-    takes: 'inserted', 'updated' (the source is strictly later), 'stale' or 'untouched' (not in the source).
+    Returns the key, the two rows as the structs `arrived` and `stored`, and the `action` that a merge takes:
+    'inserted', 'updated' if the arrived version is strictly later, or else 'stale'.
     """
 
     def packed(frame: DataFrame, side: str) -> DataFrame:
-        return frame.select(key, F.struct(*map(column, target.columns)).alias(side))
+        return frame.select(key, F.struct(*map(column, arrived.columns)).alias(side))
 
     def version(side: str) -> Column:
         return F.struct(*(F.col(side)[name].alias(name) for name in order))
 
     action = (
         F.when(F.col("stored").isNull(), "inserted")
-        .when(F.col("arrived").isNull(), "untouched")
         .when(version("arrived") > version("stored"), "updated")
         .otherwise("stale")
     )
-    return packed(target, "stored").join(packed(source, "arrived"), key, "full").withColumn("action", action)
-
-
-def takes_effect() -> Column:
-    """Whether the arrived version of a compared row wins."""
-    return F.col("action").isin("inserted", "updated")
-
-
-def merged_versions(compared: DataFrame, *also: str) -> DataFrame:
-    """The winning row of each compared key, with the columns of the comparison named in `also`."""
-    winner = F.when(takes_effect(), F.col("arrived")).otherwise(F.col("stored"))
-    return compared.select(winner.alias("_winner"), *also).select("_winner.*", *also)
+    return packed(arrived, "arrived").join(packed(stored, "stored"), key, "left").withColumn("action", action)
 
 
 def signed_changes(compared: DataFrame) -> DataFrame:
@@ -61,5 +49,10 @@ def signed_changes(compared: DataFrame) -> DataFrame:
         F.struct(F.col("arrived").alias("version"), F.lit(1).alias("sign")),
         F.struct(F.col("stored").alias("version"), F.lit(-1).alias("sign")),
     )
-    changes = compared.where(takes_effect()).select(F.inline(both))
+    changes = compared.where(F.col("action") != "stale").select(F.inline(both))
     return changes.where(F.col("version").isNotNull()).select("version.*", "sign")
+
+
+def with_changes(stored: DataFrame, changes: DataFrame, key: str) -> DataFrame:
+    """A table after its `signed_changes`. While the changes are small, the table itself is not shuffled."""
+    return stack(stored.join(changes, key, "left_anti"), changes.where(F.col("sign") > 0).drop("sign"))

@@ -9,7 +9,7 @@ from skillpulse.functions.dates import month_start
 from skillpulse.operators.postings import with_day
 from skillpulse.operators.posts import VERSION, latest_posts
 from skillpulse.operators.records import stack
-from skillpulse.operators.versions import compare_versions, merged_versions, signed_changes
+from skillpulse.operators.versions import compare_versions, signed_changes, with_changes
 from skillpulse.sources.inputs import Inputs
 from skillpulse.sources.warehouse import Transaction
 
@@ -71,15 +71,17 @@ def remember_new_rows(transaction: Transaction, name: str, rows: DataFrame) -> D
 
 
 def upsert_latest(transaction: Transaction, name: str, arrivals: DataFrame, key: str) -> DataFrame:
-    """Merge post versions into a table of latest versions, rewriting only the id blocks that they fall in.
+    """Merge post versions into a table of latest versions, rewriting only the id blocks that change.
 
     Returns the versions that took effect with `sign` 1, and those that they displaced with `sign` -1.
     """
-    arrived = transaction.stage(latest_posts(arrivals, key).withColumn(ID_BLOCK, id_block(key)))
-    blocks = partition_values(arrived, ID_BLOCK)
-    compared = compare_versions(transaction.read_or_empty(name, arrived.schema, blocks), arrived, key, VERSION)
-    transaction.replace_partitions(name, merged_versions(compared), ID_BLOCK, blocks)
-    return signed_changes(compared)
+    arrivals = arrivals.withColumn(ID_BLOCK, id_block(key))
+    stored = transaction.read_or_empty(name, arrivals.schema, partition_values(arrivals, ID_BLOCK))
+    changes = transaction.stage(signed_changes(compare_versions(stored, latest_posts(arrivals, key), key, VERSION)))
+    blocks = partition_values(changes, ID_BLOCK)
+    merged = with_changes(stored.where(F.col(ID_BLOCK).isin(blocks)), changes, key)
+    transaction.replace_partitions(name, merged, ID_BLOCK, blocks)
+    return changes.drop(ID_BLOCK)
 
 
 def add_to_counts(

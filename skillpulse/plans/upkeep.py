@@ -1,0 +1,28 @@
+"""Looking after a warehouse."""
+
+import json
+
+from pyspark.sql import DataFrame, SparkSession
+
+from skillpulse.sources.warehouse import Warehouse
+
+
+def warehouse_notes(spark: SparkSession, *, warehouse_dir: str) -> DataFrame:
+    """List what the jobs have recorded: completed stages, row counts, stream progress and model quality."""
+    notes = Warehouse(spark, warehouse_dir).snapshot().notes
+    rows = [(note, json.dumps(facts)) for note, facts in sorted(notes.items())]
+    return spark.createDataFrame(rows, "note string, facts string")
+
+
+def compact_table(spark: SparkSession, *, warehouse_dir: str, table: str) -> DataFrame:
+    """Merge the small files that frequent appends have left in a table."""
+    with Warehouse(spark, warehouse_dir).transaction() as transaction:
+        transaction.compact(table)
+        return transaction.read(table)
+
+
+def unused_folders(spark: SparkSession, *, warehouse_dir: str) -> DataFrame:
+    """List the folders that no current table uses. They can be deleted while no job or reader is running."""
+    tables = Warehouse(spark, warehouse_dir).snapshot()
+    rows = [(name, str(folder)) for name in tables.table_names() for folder in tables.unused_folders(name)]
+    return spark.createDataFrame(rows, "table string, folder string")

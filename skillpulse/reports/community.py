@@ -35,7 +35,8 @@ def qa_daily_overview(spark: SparkSession, data_dir: Folders, *, start_day: date
         return recent.groupBy(epoch_day("creation_date").alias("day")).agg(F.count("*").alias(name))
 
     asked = daily(latest_questions(inputs["questions"], "creation_date"), "question_count")
-    return asked.join(daily(latest_answers(inputs["answers"], "creation_date"), "answer_count"), "day")
+    answered = daily(latest_answers(inputs["answers"], "creation_date"), "answer_count")
+    return asked.join(answered, "day").orderBy("day")
 
 
 def qa_keyword_share(spark: SparkSession, data_dir: Folders) -> DataFrame:

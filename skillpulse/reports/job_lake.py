@@ -45,7 +45,7 @@ def technology_ranking(spark: SparkSession, data_dir: Folders) -> DataFrame:
     )
     ranking = numbered(counts, [F.desc("row_count"), "technology"])
     share = F.col("row_count") / ranking.agg(F.sum("row_count")).scalar()
-    return ranking.select("technology", "row_count", "job_count", share.alias("share"), "position")
+    return ranking.select("technology", "row_count", "job_count", share.alias("share"), "position").orderBy("position")
 
 
 def blank_technology_postings(spark: SparkSession, data_dir: Folders) -> DataFrame:

@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 from skillpulse.defaults import RUN_DAY, START_DAY
 from skillpulse.functions.dates import Period, week_start
 from skillpulse.operators.records import stack
-from skillpulse.operators.series import days_around
-from skillpulse.plans.mart import combine_series
+from skillpulse.operators.series import days_around, forward_fill
+from skillpulse.plans.mart import align_series, combine_series
 from skillpulse.plans.staging import daily_series
 from skillpulse.session import run_together
 from skillpulse.sources.inputs import Folders, Inputs
@@ -40,6 +40,20 @@ def popularity_leaderboard(
     return ranked.withColumn("position_gain", F.max("position").over(days_around(-7, -7)) - F.col("position"))
 
 
+def mart_fill_audit(
+    spark: SparkSession, data_dir: Folders, *, start_day: date = START_DAY, run_day: date = RUN_DAY
+) -> DataFrame:
+    """Show for each mart row how many days old its job and Q&A figures are, since filling hides that.
+
+    An age of 0 is a figure of that very day. Null means that there has been none so far.
+    """
+    aligned = align_series(*daily_series(Inputs(spark, data_dir), Period.until(start_day, run_day)))
+    feeds = ("job", "qa")
+    observed = {f"{feed}_day": F.when(F.col(f"{feed}_count").isNotNull(), F.col("day")) for feed in feeds}
+    ages = [F.datediff("day", f"{feed}_day").alias(f"{feed}_age_days") for feed in feeds]
+    return forward_fill(aligned.withColumns(observed), list(observed)).select("day", "tag", *ages)
+
+
 def weekly_totals(interest: DataFrame, demand: DataFrame, activity: DataFrame) -> DataFrame:
     """The three unfilled series per `week_start` and `tag`.
 

@@ -2,12 +2,13 @@
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from skillpulse.defaults import RUN_TIME
-from skillpulse.functions.dates import timestamp_literal
+from skillpulse.functions.dates import day_of, epoch_day, timestamp_literal
 from skillpulse.operators.posts import tag_question_counts
+from skillpulse.operators.records import stack
 from skillpulse.plans.qa_curation import curation_figures, summarise_threads
 from skillpulse.plans.qa_ingest import (
     POST_LOGS,
@@ -67,6 +68,23 @@ def qa_schema_drift(spark: SparkSession, data_dir: Folders) -> DataFrame:
     return fields.withColumn("is_new", ~as_column.isin(stored))
 
 
+def post_arrival_delays(spark: SparkSession, data_dir: Folders) -> DataFrame:
+    """Count the posts by the days between their creation and their first fetch.
+
+    `share_arrived` is the part of all posts that is in by then. It tells how long a day's counts keep rising.
+    """
+    inputs = Inputs(spark, data_dir)
+
+    def delays(log: str, key: str) -> DataFrame:
+        days_late = F.min(F.datediff(day_of("fetched_at"), epoch_day("creation_date"))).alias("days_late")
+        return inputs[log].groupBy(key).agg(days_late).select(F.lit(log).alias("object_type"), "days_late")
+
+    posts = stack(delays("questions", "question_id"), delays("answers", "answer_id"))
+    counts = posts.groupBy("object_type", "days_late").agg(F.count("*").alias("post_count"))
+    by_log, arrived = Window.partitionBy("object_type"), F.sum("post_count")
+    return counts.withColumn("share_arrived", arrived.over(by_log.orderBy("days_late")) / arrived.over(by_log))
+
+
 def tag_match_audit(spark: SparkSession, data_dir: Folders) -> DataFrame:
     """Show every keyword that each tag contains and which one gets the tag, to expose accidental matches."""
     inputs = Inputs(spark, data_dir)

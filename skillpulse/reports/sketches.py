@@ -1,5 +1,7 @@
 """Estimates from mergeable summaries whose size does not grow with the data."""
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,6 +28,7 @@ _QUANTILE_ACCURACY = 1000
 _TAG_COUNTERS = 10_000
 # Halfway between the 0.1% of all tag uses that must be reported and the 0.05% that must not.
 _FREQUENT_SHARE = 0.00075
+_MERGERS = 64
 
 
 def approx_distinct_jobs(spark: SparkSession, data_dir: Folders, *, warehouse_dir: str | None = None) -> DataFrame:
@@ -59,12 +62,16 @@ def approx_salary_quantiles(spark: SparkSession, data_dir: Folders) -> DataFrame
 def approx_frequent_tags(spark: SparkSession, data_dir: Folders) -> DataFrame:
     """Find every tag with 0.1% of all tag uses in bounded memory, to spot popular ones that are not tracked."""
     inputs = Inputs(spark, data_dir)
-    reportable = F.lit(int(2 / _FREQUENT_SHARE))
-    summary = with_each_tag(latest_questions(inputs["questions"], "tags")).agg(
-        F.count("*").alias("uses"),
-        F.call_function("approx_top_k", F.col("tag"), reportable, F.lit(_TAG_COUNTERS)).alias("top"),
+    tagged = with_each_tag(latest_questions(inputs["questions"], "tags"))
+    # The tasks' summaries are merged in two levels, so that no single task receives them all.
+    merged = tagged.withColumn("merger", F.spark_partition_id() % _MERGERS).groupBy("merger").agg(
+        F.count("*").alias("uses"), F.expr(f"approx_top_k_accumulate(tag, {_TAG_COUNTERS})").alias("counters")
+    )
+    summary = merged.agg(
+        F.sum("uses").alias("uses"), F.expr(f"approx_top_k_combine(counters, {_TAG_COUNTERS})").alias("counters")
     )
-    frequent = summary.select("uses", F.inline("top").alias("tag", "count_estimate"))
+    top = F.expr(f"approx_top_k_estimate(counters, {math.ceil(2 / _FREQUENT_SHARE)})")
+    frequent = summary.select("uses", F.inline(top).alias("tag", "count_estimate"))
     return frequent.where(F.col("count_estimate") >= F.col("uses") * _FREQUENT_SHARE).select(
         "tag", "count_estimate", inputs.registry.is_keyword(F.col("tag")).alias("is_tracked")
     )

@@ -13,6 +13,7 @@ SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.sql.codegen.cache.maxEntries": "1000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
@@ -20,7 +21,22 @@ SETTINGS = {
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a tuned session. Without `master`, the one given to spark-submit applies."""
     builder = SparkSession.builder.appName("skillpulse").config(map={**SETTINGS, **(settings or {})})
-    return (builder.master(master) if master else builder).getOrCreate()
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    if is_local(spark):
+        _tune_for_one_machine(spark)
+    return spark
+
+
+def _tune_for_one_machine(spark: SparkSession) -> None:
+    """Keep all cores busy on small shuffles and list folders without a job, unless told otherwise."""
+    defaults = {
+        "spark.sql.shuffle.partitions": spark.sparkContext.defaultParallelism,
+        "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k",
+        "spark.sql.sources.parallelPartitionDiscovery.threshold": 10_000,
+    }
+    for key, value in defaults.items():
+        if spark.conf.get(key, None) is None:
+            spark.conf.set(key, value)
 
 
 def is_local(spark: SparkSession) -> bool:

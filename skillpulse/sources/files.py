@@ -26,9 +26,11 @@ class Location:
         file_system, path = self._resolve()
         return file_system.getFileStatus(path).isFile()
 
-    def file_size(self) -> int:
+    def usage(self) -> tuple[int, int]:
+        """The numbers of files and bytes in this file, or anywhere under this folder."""
         file_system, path = self._resolve()
-        return file_system.getFileStatus(path).getLen()
+        summary = file_system.getContentSummary(path)
+        return summary.getFileCount(), summary.getLength()
 
     def names(self, pattern: str) -> list[str]:
         """The sorted names in this folder that match a glob pattern."""

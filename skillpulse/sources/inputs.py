@@ -39,12 +39,12 @@ class Inputs:
         return self._require(name, self.find(name, all_columns=True))
 
     def payloads(self, name: str) -> DataFrame:
-        """Scan a table whose rows are costly to parse, dealing them out if its one file is too small to split."""
-        table = self[name]
-        cores = self.spark.sparkContext.defaultParallelism
-        stored = self.locate(f"{name}.parquet")
-        if stored and stored.is_file() and stored.file_size() < cores * _SMALLEST_SPLIT_BYTES:
-            return table.repartition(cores)
+        """Scan a table whose rows are costly to parse. If its files are too few and small to split, deal them out."""
+        table, cores = self[name], self.spark.sparkContext.defaultParallelism
+        if stored := self.locate(f"{name}.parquet"):
+            files, size = stored.usage()
+            if max(files, size / _SMALLEST_SPLIT_BYTES) < cores:
+                return table.repartition(cores)
         return table
 
     @cached_property

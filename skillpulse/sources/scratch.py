@@ -9,16 +9,15 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
-from skillpulse.session import is_local
 from skillpulse.sources.files import Location, OwnFolder
 
 
 def shared_folder(spark: SparkSession) -> Location:
-    """The folder named by `spark.checkpoint.dir`. Only a local session falls back to a temporary one."""
+    """The folder named by `spark.checkpoint.dir`. Only a session on one machine falls back to a temporary one."""
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not folder:
-        if not is_local(spark):
+        if not context.master.startswith("local"):
             raise ValueError("Set spark.checkpoint.dir to a folder that every executor can reach.")
         context.setCheckpointDir(tempfile.mkdtemp(prefix="skillpulse-"))
         folder = context.getCheckpointDir()

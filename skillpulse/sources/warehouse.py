@@ -14,6 +14,7 @@ A warehouse takes one writing application at a time, and any number of readers.
 import json
 import logging
 import threading
+from collections import Counter
 from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, replace
@@ -96,9 +97,14 @@ class Snapshot:
     def schema(self, name: str) -> StructType:
         return StructType.fromJson(self._table(name).schema)
 
-    def folders(self, name: str) -> list[Location]:
-        """The folders that hold a table's rows, for other readers of Parquet."""
-        return [self.root / name / folder for folder in self._table(name).folders]
+    def unused_folders(self, name: str) -> list[Location]:
+        """The folders of a table that hold replaced rows or the output of a job that has not published."""
+        table, base = self._table(name), self.root / name
+        unused = []
+        for write in base.names("write=*"):
+            parts = [f"{write}/{partition}" for partition in (base / write).names("*=*")] or [write]
+            unused += [base / part for part in parts if part not in table.folders]
+        return unused
 
     def partitions(self, name: str) -> set[str]:
         """The values of a table's partition column that have rows, as text."""
@@ -171,6 +177,15 @@ class Transaction(Snapshot):
         kept = [folder for folder in table.folders if folder not in dropped]
         return self._write(name, conform(frame, widened(self.schema(name), frame.schema)), partition_by, kept)
 
+    def compact(self, name: str) -> None:
+        """Rewrite the partitions that many appends have scattered over several folders. No row changes."""
+        table = self._table(name)
+        if table.partition_by is None:
+            self.replace(name, self.read(name).hint("rebalance"))
+        else:
+            scattered = [value for value, count in Counter(map(_partition_of, table.folders)).items() if count > 1]
+            self.replace_partitions(name, self.read(name, scattered), table.partition_by, scattered)
+
     def _write(self, name: str, frame: DataFrame, partition_by: str | None, kept: list[str]) -> Written:
         folder = f"write=w{uuid4().hex}"
         target = self.root / name / folder

@@ -10,10 +10,10 @@ from pyspark.sql import functions as F
 from skillpulse.functions.dates import epoch_day
 from skillpulse.functions.json_values import json_field
 from skillpulse.functions.text import tag_text
-from skillpulse.operators.posts import LINEAGE, VERSION, latest_answers, with_each_tag
+from skillpulse.operators.posts import LINEAGE, VERSION, with_each_tag
 from skillpulse.operators.records import stack
 from skillpulse.operators.skew import HotKeys
-from skillpulse.operators.versions import latest_versions
+from skillpulse.operators.versions import latest_versions, with_changes
 from skillpulse.plans.incremental import ID_BLOCK, add_to_counts, id_block, partition_values, upsert_latest
 from skillpulse.plans.qa_ingest import load_responses
 from skillpulse.session import run_together
@@ -25,6 +25,7 @@ POSTS = "live_posts"
 COUNTED_QUESTIONS = "live_counted_questions"
 TAG_ACTIVITY = "live_tag_activity"
 KNOWN_QUESTIONS = "live_known_questions"
+KNOWN_ANSWERS = "live_known_answers"
 MATCHED_ANSWERS = "live_matched_answers"
 
 _QUESTION = ("question_id", "tags", "creation_date", *VERSION)
@@ -71,40 +72,32 @@ def count_questions(transaction: Transaction, questions: DataFrame) -> None:
 
 
 def match_answers(transaction: Transaction, posts: DataFrame) -> None:
-    """Match the arriving answers, and match anew the stored ones whose question has just arrived or changed."""
+    """Store the arriving versions, then match anew the blocks of question ids in which anything changed.
+
+    Matched answers are partitioned by their question's id, so that a question finds its answers, waiting or
+    already matched, without a search of the whole table.
+    """
     is_answer = F.col("answer_id").isNotNull()
-    questions = posts.where(~is_answer).select(*_QUESTION)
-    answers = posts.where(is_answer).select(*_ANSWER)
-
-    def answers_due() -> DataFrame:
-        due = answers
-        if transaction.has(MATCHED_ANSWERS):
-            stored = transaction.read(MATCHED_ANSWERS).select(*_ANSWER)
-            arrived = questions.select("question_id").distinct()
-            due = stack(answers, HotKeys.find(stored, "question_id").join(stored, arrived, "left_semi"))
-        return transaction.stage(latest_answers(due).withColumn(ID_BLOCK, id_block("answer_id")))
-
-    due, _ = run_together(
-        transaction.spark, answers_due, lambda: upsert_latest(transaction, KNOWN_QUESTIONS, questions, "question_id")
+    asked, answered = run_together(
+        transaction.spark,
+        lambda: upsert_latest(transaction, KNOWN_QUESTIONS, posts.where(~is_answer).select(*_QUESTION), "question_id"),
+        lambda: upsert_latest(transaction, KNOWN_ANSWERS, posts.where(is_answer).select(*_ANSWER), "answer_id"),
     )
-    answer_blocks, question_blocks = due.agg(F.collect_set(ID_BLOCK), F.collect_set(id_block("question_id"))).first()
-    matched = with_question(due, transaction.read(KNOWN_QUESTIONS, question_blocks))
-    stored = transaction.read_or_empty(MATCHED_ANSWERS, matched.schema, answer_blocks)
-    versions = stack(stored, matched.withColumn("is_rematched", F.lit(True)))
-    latest = latest_versions(versions, ["answer_id"], [*VERSION, "is_rematched"]).drop("is_rematched")
-    transaction.replace_partitions(MATCHED_ANSWERS, latest, ID_BLOCK, answer_blocks)
-
-
-def with_question(answers: DataFrame, questions: DataFrame) -> DataFrame:
-    """Add each answer's question's `tags` and the `delay_seconds` since it was asked, unless it `is_orphan`."""
-    asked_at = F.col("asked_at")
-    asked = questions.select("question_id", "tags", F.col("creation_date").alias("asked_at"))
-    return HotKeys.find(answers, "question_id").join(answers, asked, "left").select(
-        *answers.columns,
+    block = id_block("question_id")
+    blocks = partition_values(stack(asked, answered).withColumn(ID_BLOCK, block), ID_BLOCK)
+    stored = transaction.read_or_empty(MATCHED_ANSWERS, answered.schema, blocks).select(*_ANSWER)
+    questions = transaction.read(KNOWN_QUESTIONS, blocks).withColumnRenamed("creation_date", "asked_at")
+
+    hot, asked_at = HotKeys.find(stack(stored, answered), "question_id"), F.col("asked_at")
+    answers = with_changes(stored, answered, "answer_id")
+    matched = hot.join(answers, questions.select("question_id", "tags", asked_at), "left").select(
+        *_ANSWER,
         "tags",
         F.try_subtract("creation_date", asked_at).alias("delay_seconds"),
         asked_at.isNull().alias("is_orphan"),
+        block.alias(ID_BLOCK),
     )
+    transaction.replace_partitions(MATCHED_ANSWERS, matched, ID_BLOCK, blocks)
 
 
 def stream_post_upsert(

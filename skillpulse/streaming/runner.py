@@ -36,7 +36,7 @@ def follow(inputs: Inputs, warehouse: Warehouse, name: str, batches: int = BATCH
         read = LANDED_READERS[name]
     else:
         raise FileNotFoundError(f"No files of {name} to follow in {', '.join(map(str, inputs.folders))}.")
-    waiting = len(read(spark.read, str(folder)).inputFiles())
+    waiting, _ = folder.usage()
     per_batch = math.ceil(waiting / batches) if waiting else spark.sparkContext.defaultParallelism
     return read(spark.readStream.option("maxFilesPerTrigger", per_batch).option("maxFileAge", "36500d"), str(folder))
 

@@ -12,15 +12,8 @@ from skillpulse.plans.job_feed import POSTINGS
 from skillpulse.plans.mart import MART, popularity_mart, popularity_mart_global_fill
 from skillpulse.plans.qa_curation import CURATED_QUESTIONS
 from skillpulse.plans.registry import REGISTRY
-from skillpulse.plans.staging import (
-    INTEREST,
-    JOB_DEMAND,
-    QA_ACTIVITY,
-    QA_TAGS,
-    TAG_MENTIONS,
-    qa_tag_staging,
-    tag_staging_late_refresh,
-)
+from skillpulse.plans.staging import INTEREST, JOB_DEMAND, QA_ACTIVITY, QA_TAGS, qa_tag_staging
+from skillpulse.plans.tag_refresh import TAG_MENTIONS, tag_staging_late_refresh
 from skillpulse.sources.schemas import JOB_POSTINGS, QUESTIONS, TECH_REGISTRY
 from tests.feed_model import FeedModel
 from tests.samples import at, description, document, interest, item, job, posting, question, registry_of, response
@@ -100,6 +93,14 @@ def test_a_late_refresh_rewrites_only_the_days_that_change(spark, tmp_path, ware
     assert "day=2022-04-27" in untouched
 
 
+def test_the_refreshed_counts_follow_a_moving_period(spark, tmp_path, warehouse, warehouse_dir):
+    land(tmp_path, "questions", [question(day, f"{{t{day}}}", f"04-{day}") for day in (25, 26, 27)])
+    for start in (25, 26):
+        period = {"start_day": date(2022, 4, start), "run_day": date(2022, 4, start + 2)}
+        tag_staging_late_refresh(spark, tmp_path, warehouse_dir=warehouse_dir, **period)
+        assert_rows(warehouse.read(TAG_MENTIONS).drop("day"), [(f"t{start}", 1), (f"t{start + 1}", 1)])
+
+
 def lake_after_loading(lake: str, folder):
     """A copy of a lake as it is once the landed feeds are in, worked out without Spark."""
     shutil.copytree(lake, folder)

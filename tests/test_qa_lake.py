@@ -2,19 +2,16 @@ from datetime import date
 
 import pytest
 
+from skillpulse.plans.qa_archive import parent_backfill, select_questions
 from skillpulse.plans.qa_curation import (
     CURATED_ANSWERS,
     CURATED_QUESTIONS,
     CURATION_FIGURES,
-    CURRENT_QUESTIONS,
     keyword_prune,
-    parent_backfill,
     qa_lake_refresh,
-    question_dedup,
-    question_upsert,
-    select_questions,
 )
 from skillpulse.plans.qa_ingest import QUARANTINE, question_ingest
+from skillpulse.plans.qa_versions import CURRENT_QUESTIONS, question_dedup, question_upsert
 from skillpulse.reports.qa_audits import LOAD_AUDIT, qa_load_audit, qa_response_audit
 from tests.samples import answer, at, epoch, item, question, registry_of, response
 from tests.support import assert_rows, land, sql_rows, write_lake

@@ -3,8 +3,10 @@ from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
+from skillpulse.plans.upkeep import compact_table, unused_folders, warehouse_notes
 from skillpulse.sources.inputs import Inputs
 from skillpulse.sources.scratch import Scratch, shared_folder
 from skillpulse.sources.warehouse import WriteConflict
@@ -40,6 +42,18 @@ def test_a_failing_spark_job_leaves_the_earlier_table(spark, warehouse):
     assert_rows(warehouse.read("numbers"), [(0,)])
 
 
+def test_a_task_that_is_lost_midway_and_retried_counts_once(spark, warehouse):
+    def lose_first_attempt(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise RuntimeError("lost")
+
+    numbers = spark.range(30_000, numPartitions=2).mapInArrow(lose_first_attempt, "id long")
+    with warehouse.transaction() as transaction:
+        assert transaction.append("numbers", numbers).rows == 30_000
+    assert warehouse.read("numbers").count() == 30_000
+
+
 def test_appends_add_columns_but_never_drop_or_retype_one(spark, warehouse):
     with warehouse.transaction() as transaction:
         transaction.append("posts", frame(spark, [(1, 7)], "id long, `owner.id` long"))
@@ -69,6 +83,24 @@ def test_rows_without_a_partition_value_can_be_replaced_too(spark, warehouse):
     assert_rows(warehouse.read("days"), [(MONDAY, 1), (None, 3)])
 
 
+def test_compaction_keeps_the_rows_and_frees_the_old_folders(spark, warehouse, warehouse_dir):
+    for rows in ([(MONDAY, 1), (TUESDAY, 2)], [(TUESDAY, 3)]):
+        with warehouse.transaction() as transaction:
+            transaction.append("days", frame(spark, rows, "day date, n int"), "day")
+    assert unused_folders(spark, warehouse_dir=warehouse_dir).isEmpty()
+    compacted = compact_table(spark, warehouse_dir=warehouse_dir, table="days")
+    assert_rows(compacted, [(MONDAY, 1), (TUESDAY, 2), (TUESDAY, 3)])
+    assert len(compacted.inputFiles()) == 2
+    unused = unused_folders(spark, warehouse_dir=warehouse_dir).collect()
+    assert [Path(row.folder).name for row in unused] == [f"day={TUESDAY}"] * 2
+
+
+def test_notes_can_be_listed(spark, warehouse, warehouse_dir):
+    with warehouse.transaction() as transaction:
+        transaction.record("step", rows=3)
+    assert_rows(warehouse_notes(spark, warehouse_dir=warehouse_dir), [("step", '{"rows": 3}')])
+
+
 def test_overlapping_transactions_conflict_only_over_the_same_table(spark, warehouse):
     with warehouse.transaction() as transaction:
         transaction.replace("mine", spark.range(1))
