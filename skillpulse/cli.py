@@ -9,7 +9,7 @@ from types import UnionType
 from typing import get_args, get_origin
 
 from skillpulse.jobs import find_jobs
-from skillpulse.session import build_session
+from skillpulse.runtime.session import build_session
 
 _PARSERS = {str: str, int: int, float: float, date: date.fromisoformat, datetime: datetime.fromisoformat}
 _HELP = {

@@ -23,11 +23,11 @@ def skill_sightings(postings: DataFrame) -> DataFrame:
     )
 
 
-def job_features(postings: DataFrame) -> DataFrame:
-    """One row per job: its skills as `terms`, `skill_count`, greatest `salary` and the time it was `first_seen`."""
+def job_features(sightings: DataFrame) -> DataFrame:
+    """One row per job of `skill_sightings`: its skills as `terms`, `skill_count`, `salary` and `first_seen`."""
     skill = F.col("skill")
     code = F.when(skill.isNotNull(), F.pmod(F.xxhash64(skill), F.lit(_SKILL_CODES)))
-    return skill_sightings(postings).groupBy("job_id").agg(
+    return sightings.groupBy("job_id").agg(
         F.sort_array(F.collect_set(code)).alias("terms"),
         F.count(skill).cast("int").alias("skill_count"),
         F.max("salary").alias("salary"),

@@ -5,9 +5,8 @@ from pyspark.ml.clustering import KMeans
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skillpulse.models.features import job_features, term_hasher
+from skillpulse.models.features import job_features, skill_sightings, term_hasher
 from skillpulse.models.store import load_model, save_model
-from skillpulse.operators.postings import job_skills
 from skillpulse.operators.ranking import top_per_group
 from skillpulse.sources.inputs import Folders, Inputs
 from skillpulse.sources.warehouse import Snapshot, Transaction, Warehouse
@@ -19,11 +18,17 @@ PROFILES = "job_profiles"
 _SKILLS_SHOWN = 10
 
 
-def fit_profiles(transaction: Transaction, jobs: DataFrame, profiles: int) -> None:
-    """Fit and save k-means on `job_features`. Equal skill sets are merged into one weighted point first."""
+def fit_profiles(transaction: Transaction, jobs: DataFrame, profiles: int) -> bool:
+    """Fit and save k-means on `job_features`. Returns whether there were different jobs to tell apart.
+
+    Equal skill sets are merged into one weighted point first.
+    """
     points = transaction.stage(jobs.groupBy("terms").agg(F.count("*").alias("weight")))
+    if points.count() < 2:
+        return False
     k_means = KMeans(k=profiles, seed=0, weightCol="weight", predictionCol="cluster_id", tol=0.02)
     save_model(transaction, NAME, Pipeline(stages=[term_hasher(1 << 14), k_means]).fit(points))
+    return True
 
 
 def assign_profiles(tables: Snapshot, jobs: DataFrame) -> DataFrame:
@@ -44,14 +49,13 @@ def job_profile_clusters(
     spark: SparkSession, data_dir: Folders, *, warehouse_dir: str | None = None, profiles: int = 8
 ) -> DataFrame:
     """Assign every ad with a skill to a learned profile, and store what characterises each profile."""
-    postings = Inputs(spark, data_dir)["job_postings"]
     with Warehouse(spark, warehouse_dir).transaction() as transaction:
-        jobs = transaction.stage(job_features(postings).where(F.col("skill_count") > 0))
-        if jobs.isEmpty():
-            assigned = jobs.withColumn("cluster_id", F.lit(0))
-        else:
-            fit_profiles(transaction, jobs, profiles)
+        skills = transaction.stage(skill_sightings(Inputs(spark, data_dir)["job_postings"]).dropna(subset="skill"))
+        jobs = transaction.stage(job_features(skills))
+        if fit_profiles(transaction, jobs, profiles):
             assigned = assign_profiles(transaction, jobs)
+        else:
+            assigned = jobs.withColumn("cluster_id", F.lit(0))
         assignments = transaction.replace(ASSIGNMENTS, assigned.select("job_id", "skill_count", "cluster_id")).read()
-        transaction.replace(PROFILES, describe_profiles(assignments, job_skills(postings)))
+        transaction.replace(PROFILES, describe_profiles(assignments, skills))
     return assignments

@@ -78,8 +78,8 @@ def title_keyword_classifier(
     return predictions
 
 
-def question_terms() -> Column:
-    """What is known of a question when it is asked: its tags, its title, its time and its owner's standing."""
+def question_features(questions: DataFrame) -> DataFrame:
+    """What is known when a question is asked, as `terms`: its tags, its title, its time and its owner's standing."""
 
     def prefixed(prefix: str, values: Column) -> Column:
         return F.coalesce(F.transform(values, lambda value: F.concat_ws(":", F.lit(prefix), value)), F.array())
@@ -87,22 +87,23 @@ def question_terms() -> Column:
     quarter_of_day = F.floor(F.pmod("creation_date", F.lit(SECONDS_PER_DAY)) * 4 / SECONDS_PER_DAY)
     # One term per doubling of reputation reached, so that neighbouring levels share most of their terms.
     doublings = F.sequence(F.lit(0), F.floor(F.log2("owner_reputation")).cast("int"))
-    return F.concat(
+    terms = F.concat(
         title_words("title"),
         prefixed("tag", distinct_tags("tags")),
         prefixed("reputation", doublings),
         prefixed("weekday", F.array(F.weekday(epoch_day("creation_date")))),
         prefixed("time", F.array(quarter_of_day)),
     )
+    return questions.withColumn("terms", terms).drop("tags", "title")
 
 
 def fit_answer_model(transaction: Transaction, questions: DataFrame) -> None:
-    """Fit and save a logistic regression on `answered`.
+    """Fit and save a logistic regression from `question_features` to `answered`.
 
     One termless row of each outcome is added, as in Laplace's rule. The model thus never claims certainty,
     even if the questions show only one outcome or there are none.
     """
-    seen = questions.select(question_terms().alias("terms"), F.col("answered").cast("long").alias("label"))
+    seen = questions.select("terms", F.col("answered").cast("long").alias("label"))
     prior = transaction.spark.range(0, 2, numPartitions=1).select(F.array().alias("terms"), F.col("id").alias("label"))
     penalty = _PRIOR_PRECISION / (questions.count() + 2)
     regression = LogisticRegression(regParam=penalty, standardization=False, tol=1e-3)
@@ -110,8 +111,8 @@ def fit_answer_model(transaction: Transaction, questions: DataFrame) -> None:
 
 
 def predict_answer_chance(tables: Snapshot, questions: DataFrame) -> DataFrame:
-    """Add the saved model's `probability` of an answer within a day."""
-    scored = load_model(tables, ANSWER_MODEL).transform(questions.withColumn("terms", question_terms()))
+    """Add the saved model's `probability` of an answer within a day to `question_features`."""
+    scored = load_model(tables, ANSWER_MODEL).transform(questions)
     return scored.select(*questions.columns, vector_to_array(F.col("probability"))[1].alias("probability"))
 
 
@@ -134,12 +135,16 @@ def answer_chance_model(
     answered = (F.col("wait") <= SECONDS_PER_DAY).eqNullSafe(True)
     is_new = F.col("creation_date") >= epoch_seconds(holdout_day)
     with Warehouse(spark, warehouse_dir).transaction() as transaction:
-        questions = transaction.stage(with_first_wait(asked, inputs["answers"]).withColumn("answered", answered))
+        outcomes = with_first_wait(asked, inputs["answers"]).withColumn("answered", answered)
+        questions = transaction.stage(question_features(outcomes))
         fit_answer_model(transaction, questions.where(~is_new))
         scored = predict_answer_chance(transaction, questions.where(is_new))
         written = transaction.replace(ANSWER_PREDICTIONS, scored.select("question_id", "answered", "probability"))
-        outcomes = written.read().withColumn("label", F.col("answered").cast("double"))
-        evaluator = BinaryClassificationEvaluator(rawPredictionCol="probability")
-        area = evaluator.evaluate(outcomes) if written.rows else None
+        area = _area_under_roc(written.read()) if written.rows else None
         report_quality(transaction, ANSWER_MODEL, "area under the ROC curve", area, 0.5)
     return written.read()
+
+
+def _area_under_roc(predictions: DataFrame) -> float:
+    evaluator = BinaryClassificationEvaluator(rawPredictionCol="probability")
+    return evaluator.evaluate(predictions.withColumn("label", F.col("answered").cast("double")))

@@ -18,7 +18,7 @@ from skillpulse.operators.pairs import pair_counts
 from skillpulse.operators.postings import skill_counts
 from skillpulse.operators.ranking import numbered, top_per_group
 from skillpulse.operators.records import stack
-from skillpulse.session import run_together
+from skillpulse.runtime.session import run_together
 from skillpulse.sources.inputs import Folders, Inputs
 from skillpulse.sources.warehouse import Snapshot, Transaction, Warehouse
 

@@ -9,16 +9,17 @@ from pyspark.sql import functions as F
 
 from skillpulse.defaults import HOLDOUT_DAY
 from skillpulse.functions.dates import timestamp_literal
-from skillpulse.models.features import job_features, term_hasher
+from skillpulse.models.features import job_features, skill_sightings, term_hasher
 from skillpulse.models.store import load_model, report_quality, save_model
+from skillpulse.operators.quantiles import discrete_quantile, sorted_places
 from skillpulse.sources.inputs import Folders, Inputs
 from skillpulse.sources.warehouse import Snapshot, Transaction, Warehouse
 
 NAME = "salary"
 PREDICTIONS = "salary_predictions"
 
-# Monthly and mistyped salaries are pulled in to these quantiles of the training salaries.
-_PLAUSIBLE_QUANTILES = (0.03, 0.97)
+# Monthly and mistyped salaries are pulled in to these percentiles of the training salaries.
+_PLAUSIBLE_PERCENTILES = (3, 97)
 # A skill's effect is shrunk as if this many more ads had shown it to have none.
 _PRIOR_ADS = 8
 
@@ -27,10 +28,10 @@ def fit_salary_model(transaction: Transaction, jobs: DataFrame) -> float | None:
     """Fit and save a ridge regression on `job_features`. Returns their median salary, or None if none has one."""
     salary = F.col("salary")
     known = jobs.where(F.abs(salary) < float("inf"))
-    count, quantiles = known.agg(F.count("*"), F.percentile_approx(salary, [*_PLAUSIBLE_QUANTILES, 0.5])).first()
+    quantiles = [discrete_quantile("salary", percent) for percent in (*_PLAUSIBLE_PERCENTILES, 50)]
+    count, low, high, median = sorted_places(known, [], "salary").agg(F.max("total"), *quantiles).first()
     if not count:
         return None
-    low, high, median = quantiles
     # Spark divides the penalty by the spread of the labels, which is about a quarter of their range.
     penalty = _PRIOR_ADS / count * (high - low) / 4
     regression = LinearRegression(regParam=penalty, standardization=False, solver="l-bfgs", tol=1e-3)
@@ -50,7 +51,7 @@ def salary_model(
     """Learn salaries from the ads first seen before a day, and predict them for all later ads."""
     is_new = F.col("first_seen") >= timestamp_literal(holdout_day)
     with Warehouse(spark, warehouse_dir).transaction() as transaction:
-        jobs = transaction.stage(job_features(Inputs(spark, data_dir)["job_postings"]))
+        jobs = transaction.stage(job_features(skill_sightings(Inputs(spark, data_dir)["job_postings"])))
         median = fit_salary_model(transaction, jobs.where(~is_new))
         if median is None:
             scored = jobs.where(is_new).withColumn("predicted_salary", F.lit(None).cast("double"))

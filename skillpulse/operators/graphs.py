@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 
 from skillpulse.operators.records import stack
 from skillpulse.operators.skew import HotKeys
-from skillpulse.session import run_together
-from skillpulse.sources.scratch import Scratch, materialize
+from skillpulse.runtime.scratch import Scratch, materialize
+from skillpulse.runtime.session import run_together
 
 _SWEEPS_PER_PASS = 8
 

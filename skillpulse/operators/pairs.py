@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from skillpulse.operators.graphs import both_directions
 from skillpulse.operators.records import stack
-from skillpulse.sources.scratch import materialize
+from skillpulse.runtime.scratch import materialize
 
 _EDIT_SEGMENTS = 12
 

@@ -29,10 +29,10 @@ def skill_counts(skills: DataFrame) -> DataFrame:
     return skills.groupBy("skill").agg(F.count("*").alias("job_count"))
 
 
-def technology_counts(postings: DataFrame) -> DataFrame:
-    """The `posting_count` of each exact spelling over all snapshots. The empty name counts, null does not."""
+def technology_counts(postings: DataFrame, *groups: str) -> DataFrame:
+    """The `posting_count` of each exact spelling, overall or within groups. The empty name counts, null does not."""
     named = postings.where(F.col("technology").isNotNull())
-    return named.groupBy("technology").agg(F.count("*").alias("posting_count"))
+    return named.groupBy(*groups, "technology").agg(F.count("*").alias("posting_count"))
 
 
 def tracked_offers(postings: DataFrame, registry: Registry) -> DataFrame:

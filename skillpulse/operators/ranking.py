@@ -6,7 +6,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from skillpulse.sources.scratch import materialize
+from skillpulse.runtime.scratch import materialize
 
 
 def top_per_group(frame: DataFrame, groups: Sequence[str], order: Sequence[Column | str], k: int) -> DataFrame:

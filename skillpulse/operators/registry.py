@@ -5,6 +5,8 @@ technology in lower case; tags and searches are matched against those. The empty
 would be found in every text.
 """
 
+from functools import cached_property
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -35,20 +37,21 @@ class Registry:
         self._order = [F.asc("import_ts"), F.desc("posting_count"), F.asc("technology")]
         head = table.orderBy(*self._order).select("technology").head(INLINE_LIMIT + 1)
         self._is_inlined = len(head) <= INLINE_LIMIT
-        self._entries = [row.technology for row in head]
-        self._technologies = [name for name in self._entries if name]
+        self._all_names = [row.technology for row in head]
+        self._technologies = [name for name in self._all_names if name]
         self._keywords = list(dict.fromkeys(name.lower() for name in self._technologies))
 
+    @cached_property
     def entries(self) -> DataFrame:
         """Every row of the table, with its `position` from 1."""
         if self._is_inlined:
-            position = F.array_position(text_array(self._entries), F.col("technology"))
+            position = F.array_position(text_array(self._all_names), F.col("technology"))
             return self.table.withColumn("position", position.cast("int"))
         return numbered(self.table, self._order).withColumn("position", F.col("position").cast("int"))
 
     def technologies(self) -> DataFrame:
         """One row per `technology`, with its `position`."""
-        return self.entries().where(F.col("technology") != "").select("technology", "position")
+        return self.entries.where(F.col("technology") != "").select("technology", "position")
 
     def keywords(self) -> DataFrame:
         """One row per `keyword`, with the `position` of its first spelling."""

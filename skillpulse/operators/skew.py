@@ -9,7 +9,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skillpulse.session import shuffle_partitions
+from skillpulse.runtime.session import shuffle_partitions
 
 # A key outside the 500 most frequent holds less than 0.2% of the rows and is joined in the plain way.
 _MOST_HOT_KEYS = 500

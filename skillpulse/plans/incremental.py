@@ -1,6 +1,6 @@
 """Steps that bring a stored table up to date at a cost that follows the change rather than the table."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -55,6 +55,30 @@ def not_yet_loaded(transaction: Transaction, ledger: str, payloads: DataFrame, k
     return payloads.join(loaded, key, "left_anti")
 
 
+def refresh_daily_summary(
+    transaction: Transaction,
+    name: str,
+    source: str,
+    summarise: Callable[[DataFrame], DataFrame],
+    depends_on: Sequence[str] = (),
+) -> DataFrame:
+    """Keep a summary by `day` of a table that is partitioned by day, and return it.
+
+    Only the days whose folders changed since the last refresh are read, whether by a late load, an import or a
+    purge. A change in one of the tables that the summary `depends_on` renews every day.
+    """
+    note = f"summarised/{name}"
+    days, context = transaction.partitions(source), {table: transaction.partitions(table) for table in depends_on}
+    earlier = transaction.notes.get(note, {})
+    known = earlier["days"] if earlier.get("context") == context else {}
+    settled = {day for day, folders in days.items() if known.get(day) == folders}
+
+    fresh = summarise(transaction.read(source, days.keys() - settled))
+    kept = transaction.read_or_empty(name, fresh.schema).where(F.col("day").cast("string").isin(settled))
+    transaction.record(note, days=days, context=context)
+    return transaction.replace(name, stack(kept, fresh)).read()
+
+
 def remember_new_rows(transaction: Transaction, name: str, rows: DataFrame) -> DataFrame:
     """Add to a table the distinct rows that it lacks, and return those. Nulls are equal; `day` is never null.
 

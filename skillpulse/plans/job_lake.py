@@ -12,9 +12,9 @@ from skillpulse.functions.salary import known_salary, midpoint
 from skillpulse.operators.postings import with_day
 from skillpulse.plans.incremental import partition_values, take_over
 from skillpulse.plans.job_feed import POSTINGS
+from skillpulse.runtime.scratch import materialize
 from skillpulse.sources.inputs import Folders, Inputs
 from skillpulse.sources.schemas import JOB_POSTINGS
-from skillpulse.sources.scratch import materialize
 from skillpulse.sources.warehouse import Transaction, Warehouse
 
 MIDPOINT_TOLERANCE = 0.01

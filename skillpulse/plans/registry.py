@@ -21,9 +21,10 @@ from skillpulse.sources.warehouse import Transaction, Warehouse
 REGISTRY = "tech_registry"
 
 
-def top_technologies(postings: DataFrame, run_time: datetime, top_k: int) -> DataFrame:
-    """Registry rows for the technologies with the most lake rows. Ties go to the smaller name."""
-    top = technology_counts(postings).orderBy(F.desc("posting_count"), "technology").limit(top_k)
+def top_technologies(counts: DataFrame, run_time: datetime, top_k: int) -> DataFrame:
+    """Registry rows for the technologies with the most rows in `technology_counts`. Ties go to the smaller name."""
+    totals = counts.groupBy("technology").agg(F.sum("posting_count").alias("posting_count"))
+    top = totals.orderBy(F.desc("posting_count"), "technology").limit(top_k)
     return top.withColumn("import_ts", timestamp_literal(run_time)).select(*TECH_REGISTRY.names)
 
 
@@ -79,10 +80,10 @@ def registry_seed(
 
     The step runs once for each of `run_times`. Only a run that finds no registry writes or scans anything.
     """
-    warehouse, postings = Warehouse(spark, warehouse_dir), Inputs(spark, data_dir)["job_postings"]
+    warehouse, counts = Warehouse(spark, warehouse_dir), technology_counts(Inputs(spark, data_dir)["job_postings"])
     for run_time in run_times:
         with warehouse.transaction() as transaction:
-            transaction.create_if_absent(REGISTRY, top_technologies(postings, run_time, top_k))
+            transaction.create_if_absent(REGISTRY, top_technologies(counts, run_time, top_k))
     return warehouse.read(REGISTRY)
 
 
@@ -101,9 +102,9 @@ def registry_update(
     warehouse, inputs = Warehouse(spark, warehouse_dir), Inputs(spark, data_dir)
     with warehouse.transaction() as transaction:
         take_over_registry(transaction, inputs)
-        newcomers = register(transaction, top_technologies(inputs["job_postings"], run_time, top_k))
+        newcomers = register(transaction, top_technologies(technology_counts(inputs["job_postings"]), run_time, top_k))
     is_new = F.col("technology").isin(newcomers.select("technology"))
-    entries = Registry(warehouse.read(REGISTRY)).entries()
+    entries = Registry(warehouse.read(REGISTRY)).entries
     return entries.select(*TECH_REGISTRY.names, is_new.alias("is_new"), "position")
 
 
@@ -120,5 +121,5 @@ def registry_catchup(
     warehouse, postings = Warehouse(spark, warehouse_dir), Inputs(spark, data_dir)["job_postings"]
     with warehouse.transaction() as transaction:
         register(transaction, first_entries(postings, first_day, last_day, top_k))
-    entries = Registry(warehouse.read(REGISTRY)).entries()
+    entries = Registry(warehouse.read(REGISTRY)).entries
     return entries.select("technology", day_of("import_ts").alias("import_day"), "posting_count", "position")

@@ -22,8 +22,8 @@ from skillpulse.operators.quantiles import discrete_quantile, sorted_places
 from skillpulse.operators.ranking import top_per_group
 from skillpulse.operators.series import days_around
 from skillpulse.operators.skew import HotKeys
+from skillpulse.runtime.scratch import materialize
 from skillpulse.sources.inputs import Folders, Inputs
-from skillpulse.sources.scratch import materialize
 
 
 def qa_daily_overview(spark: SparkSession, data_dir: Folders, *, start_day: date = START_DAY) -> DataFrame:

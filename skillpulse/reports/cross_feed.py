@@ -15,9 +15,9 @@ from skillpulse.operators.ranking import top_per_group
 from skillpulse.operators.readings import is_single
 from skillpulse.operators.records import stack
 from skillpulse.plans.staging import daily_series
-from skillpulse.session import run_together
+from skillpulse.runtime.scratch import materialize
+from skillpulse.runtime.session import run_together
 from skillpulse.sources.inputs import Folders, Inputs
-from skillpulse.sources.scratch import materialize
 
 # Correlations closer to zero than this are floating-point noise.
 _NOISE = 1e-9

@@ -14,7 +14,7 @@ from skillpulse.operators.pairs import ordered_pairs
 from skillpulse.operators.readings import is_single, is_tracked_pair, keyword_at, pairwise_scores
 from skillpulse.operators.records import stack
 from skillpulse.plans.interest import newest_single_series
-from skillpulse.session import run_together
+from skillpulse.runtime.session import run_together
 from skillpulse.sources.inputs import Folders, Inputs
 from skillpulse.sources.warehouse import Warehouse
 

@@ -9,9 +9,9 @@ from skillpulse.functions.dates import day_of
 from skillpulse.functions.text import folded_spelling
 from skillpulse.operators.postings import snapshot_calendar, with_day
 from skillpulse.operators.ranking import numbered
+from skillpulse.runtime.scratch import materialize
 from skillpulse.sources.inputs import Folders, Inputs
 from skillpulse.sources.schemas import JOB_POSTINGS
-from skillpulse.sources.scratch import materialize
 
 FIRST_LOAD_PUB_DATE = "03.04.2022"
 

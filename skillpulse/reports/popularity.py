@@ -14,7 +14,7 @@ from skillpulse.operators.records import stack
 from skillpulse.operators.series import days_around, forward_fill
 from skillpulse.plans.mart import align_series, combine_series
 from skillpulse.plans.staging import daily_series
-from skillpulse.session import run_together
+from skillpulse.runtime.session import run_together
 from skillpulse.sources.inputs import Folders, Inputs
 from skillpulse.sources.warehouse import Warehouse
 

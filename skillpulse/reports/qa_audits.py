@@ -18,8 +18,8 @@ from skillpulse.plans.qa_ingest import (
     scan_items,
     warn_about_fetches,
 )
+from skillpulse.runtime.scratch import materialize
 from skillpulse.sources.inputs import Folders, Inputs
-from skillpulse.sources.scratch import materialize
 from skillpulse.sources.warehouse import Warehouse
 
 LOAD_AUDIT = "qa_load_audit"

@@ -67,7 +67,8 @@ def approx_frequent_tags(spark: SparkSession, data_dir: Folders) -> DataFrame:
     merged = tagged.withColumn("merger", F.spark_partition_id() % _MERGERS).groupBy("merger").agg(
         F.count("*").alias("uses"), F.expr(f"approx_top_k_accumulate(tag, {_TAG_COUNTERS})").alias("counters")
     )
-    summary = merged.agg(
+    # Spark cannot combine zero summaries. Grouping by a constant gives no row in that case.
+    summary = merged.groupBy(F.lit("all")).agg(
         F.sum("uses").alias("uses"), F.expr(f"approx_top_k_combine(counters, {_TAG_COUNTERS})").alias("counters")
     )
     top = F.expr(f"approx_top_k_estimate(counters, {math.ceil(2 / _FREQUENT_SHARE)})")

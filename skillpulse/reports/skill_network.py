@@ -8,9 +8,9 @@ from skillpulse.operators.graphs import connected_components
 from skillpulse.operators.pairs import pair_counts
 from skillpulse.operators.postings import job_skills, skill_counts
 from skillpulse.operators.skew import HotKeys
-from skillpulse.session import shuffle_partitions
+from skillpulse.runtime.scratch import materialize
+from skillpulse.runtime.session import shuffle_partitions
 from skillpulse.sources.inputs import Folders, Inputs
-from skillpulse.sources.scratch import materialize
 
 MIN_SHARED_JOBS = 2
 

@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from skillpulse.operators.graphs import nearest_sources, page_rank
 from skillpulse.operators.pairs import pair_counts
 from skillpulse.operators.posts import latest_questions, with_each_tag
+from skillpulse.runtime.scratch import materialize
 from skillpulse.sources.inputs import Folders, Inputs
-from skillpulse.sources.scratch import materialize
 
 
 def tag_centrality(

@@ -9,7 +9,7 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
-from skillpulse.sources.files import Location, OwnFolder
+from skillpulse.runtime.files import Location, OwnFolder
 
 
 def shared_folder(spark: SparkSession) -> Location:

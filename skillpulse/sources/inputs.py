@@ -7,7 +7,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from skillpulse.operators.registry import Registry
-from skillpulse.sources.files import Location
+from skillpulse.runtime.files import Location
 from skillpulse.sources.landing import LANDED_READERS
 from skillpulse.sources.schemas import INPUT_SCHEMAS
 from skillpulse.sources.warehouse import Snapshot

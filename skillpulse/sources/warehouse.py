@@ -14,8 +14,8 @@ A warehouse takes one writing application at a time, and any number of readers.
 import json
 import logging
 import threading
-from collections import Counter
-from collections.abc import Iterable, Iterator
+from collections import defaultdict
+from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, replace
 from uuid import uuid4
@@ -25,8 +25,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from skillpulse.operators.records import conform, empty_frame, widened
-from skillpulse.sources.files import Location, OwnFolder
-from skillpulse.sources.scratch import Scratch, shared_folder
+from skillpulse.runtime.files import Location, OwnFolder
+from skillpulse.runtime.scratch import Scratch, shared_folder
 
 log = logging.getLogger(__name__)
 
@@ -65,15 +65,10 @@ def _partition_of(folder: str) -> str:
 
 @dataclass(frozen=True)
 class Written:
-    """What one write added to a table."""
+    """What one write added to a table: the number of `rows`, and a way to `read` just those."""
 
     rows: int
-    _spark: SparkSession
-    _base: Location
-    _files: _Table
-
-    def read(self) -> DataFrame:
-        return self._files.scan(self._spark, self._base)
+    read: Callable[[], DataFrame]
 
 
 class Snapshot:
@@ -106,9 +101,12 @@ class Snapshot:
             unused += [base / part for part in parts if part not in table.folders]
         return unused
 
-    def partitions(self, name: str) -> set[str]:
-        """The values of a table's partition column that have rows, as text."""
-        return {_partition_of(folder) for folder in self._table(name).folders}
+    def partitions(self, name: str) -> dict[str, list[str]]:
+        """The folders of each partition that has rows. As long as those stay the same, so do its rows."""
+        folders = defaultdict(list)
+        for folder in self._table(name).folders:
+            folders[_partition_of(folder)].append(folder)
+        return dict(folders)
 
     def read(self, name: str, partitions: Iterable | None = None) -> DataFrame:
         """Scan a table, or only some of its partitions. Later writes do not change what the scan gives."""
@@ -183,7 +181,7 @@ class Transaction(Snapshot):
         if table.partition_by is None:
             self.replace(name, self.read(name).hint("rebalance"))
         else:
-            scattered = [value for value, count in Counter(map(_partition_of, table.folders)).items() if count > 1]
+            scattered = [value for value, folders in self.partitions(name).items() if len(folders) > 1]
             self.replace_partitions(name, self.read(name, scattered), table.partition_by, scattered)
 
     def _write(self, name: str, frame: DataFrame, partition_by: str | None, kept: list[str]) -> Written:
@@ -202,7 +200,7 @@ class Transaction(Snapshot):
         files = _Table(frame.schema.jsonValue(), partition_by, folders)
         self._tables[name] = replace(files, folders=kept + folders)
         self.rows_written[name] = self.rows_written.get(name, 0) + rows
-        return Written(rows, self.spark, self.root / name, files)
+        return Written(rows, lambda: files.scan(self.spark, self.root / name))
 
     def _publish(self) -> None:
         changed = {name: new for name, new in self._tables.items() if new != self._tables_at_start.get(name)}

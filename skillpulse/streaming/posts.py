@@ -16,7 +16,7 @@ from skillpulse.operators.skew import HotKeys
 from skillpulse.operators.versions import latest_versions, with_changes
 from skillpulse.plans.incremental import ID_BLOCK, add_to_counts, id_block, partition_values, upsert_latest
 from skillpulse.plans.qa_ingest import load_responses
-from skillpulse.session import run_together
+from skillpulse.runtime.session import run_together
 from skillpulse.sources.inputs import Folders, Inputs
 from skillpulse.sources.warehouse import Transaction, Warehouse
 from skillpulse.streaming.runner import BATCHES, follow, run_stream

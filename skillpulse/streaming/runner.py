@@ -7,7 +7,7 @@ from uuid import uuid4
 from pyspark.sql import DataFrame
 
 from skillpulse.operators.records import empty_frame
-from skillpulse.sources.files import Location
+from skillpulse.runtime.files import Location
 from skillpulse.sources.inputs import Inputs
 from skillpulse.sources.landing import LANDED_READERS, Reader
 from skillpulse.sources.schemas import INPUT_SCHEMAS
@@ -45,7 +45,7 @@ def run_stream(
     warehouse: Warehouse,
     name: str,
     stream: DataFrame,
-    apply_batch: Callable[[Transaction, DataFrame], object],
+    apply_batch: Callable[[Transaction, DataFrame], None],
     every: str | None = None,
 ) -> None:
     """Work off what has landed, or with an interval such as '5 minutes' keep running.

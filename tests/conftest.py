@@ -5,7 +5,7 @@ from pathlib import Path
 import pytest
 
 from skillpulse.operators import skew
-from skillpulse.session import build_session
+from skillpulse.runtime.session import build_session
 from skillpulse.sources.warehouse import Transaction, Warehouse
 from tests.odd_lake import odd_tables
 from tests.support import Stop, write_lake
@@ -19,7 +19,11 @@ def spark(tmp_path_factory):
         "spark.driver.memory": "4g",
         "spark.sql.shuffle.partitions": "4",
         "spark.default.parallelism": "3",
+        "spark.buffer.pageSize": "2m",
         "spark.ui.showConsoleProgress": "false",
+        "spark.sql.ui.explainMode": "simple",
+        "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+        "spark.hadoop.mapreduce.fileoutputcommitter.marksuccessfuljobs": "false",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         # Far from UTC, so that any dependence on the session's zone shows.
         "spark.sql.session.timeZone": "America/Los_Angeles",

@@ -72,7 +72,7 @@ def test_the_global_fill_carries_values_into_the_next_tag(spark, three_day_lake)
 def test_restaging_leaves_no_days_of_earlier_runs(spark, three_day_lake, warehouse, warehouse_dir):
     qa_tag_staging(spark, three_day_lake, warehouse_dir=warehouse_dir)
     qa_tag_staging(spark, three_day_lake, warehouse_dir=warehouse_dir, start_day=date(2022, 4, 26))
-    assert warehouse.snapshot().partitions(QA_TAGS) == {"2022-04-26"}
+    assert set(warehouse.snapshot().partitions(QA_TAGS)) == {"2022-04-26"}
 
 
 def test_a_late_refresh_rewrites_only_the_days_that_change(spark, tmp_path, warehouse, warehouse_dir):

@@ -11,7 +11,7 @@ from skillpulse.plans.job_feed import check_jobs
 from skillpulse.plans.mart import combine_series
 from skillpulse.plans.qa_ingest import scan_items
 from skillpulse.plans.registry import first_entries
-from skillpulse.plans.staging import daily_series, job_demand
+from skillpulse.plans.staging import daily_offers, daily_series, job_demand
 from skillpulse.sources.inputs import Inputs
 from tests.support import physical_plan
 
@@ -31,7 +31,7 @@ def test_the_mart_needs_no_python_no_broadcast_and_no_single_task(inputs):
 
 
 def test_the_registry_and_the_period_reach_the_scan(inputs):
-    plan = physical_plan(job_demand(inputs["job_postings"], inputs.registry, PERIOD))
+    plan = physical_plan(job_demand(daily_offers(inputs["job_postings"], inputs.registry), PERIOD))
     assert "In(technology, [" in plan and "GreaterThanOrEqual(request_date" in plan
     assert "ReadSchema: struct<job_id:string,technology:string,salary_avg:double,request_date:timestamp_ntz>" in plan
 

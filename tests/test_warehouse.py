@@ -6,9 +6,10 @@ import pytest
 from pyspark import TaskContext
 from pyspark.sql import functions as F
 
+from skillpulse.plans.incremental import refresh_daily_summary
 from skillpulse.plans.upkeep import compact_table, unused_folders, warehouse_notes
+from skillpulse.runtime.scratch import Scratch, shared_folder
 from skillpulse.sources.inputs import Inputs
-from skillpulse.sources.scratch import Scratch, shared_folder
 from skillpulse.sources.warehouse import WriteConflict
 from tests.samples import registry_of
 from tests.support import Stop, assert_rows, frame, write_lake
@@ -95,6 +96,28 @@ def test_compaction_keeps_the_rows_and_frees_the_old_folders(spark, warehouse, w
     assert [Path(row.folder).name for row in unused] == [f"day={TUESDAY}"] * 2
 
 
+def test_a_daily_summary_reads_only_the_days_that_changed(spark, warehouse):
+    schema = "day date, n int"
+
+    def refresh(rows, replaced=()):
+        days_read = set()
+
+        def summarise(changed):
+            days_read.update(row.day for row in changed.collect())
+            return changed.groupBy("day").agg(F.sum("n").alias("total"))
+
+        with warehouse.transaction() as transaction:
+            transaction.replace_partitions("days", frame(spark, rows, schema), "day", replaced)
+            totals = refresh_daily_summary(transaction, "totals", "days", summarise, depends_on=["rules"])
+        return dict(totals.collect()), days_read
+
+    warehouse.publish("rules", spark.range(1))
+    refresh([(MONDAY, 1), (TUESDAY, 2), (WEDNESDAY, 3)])
+    assert refresh([(TUESDAY, 5)], replaced=[WEDNESDAY]) == ({MONDAY: 1, TUESDAY: 7}, {TUESDAY})
+    warehouse.publish("rules", spark.range(2))
+    assert refresh([]) == ({MONDAY: 1, TUESDAY: 7}, {MONDAY, TUESDAY})
+
+
 def test_notes_can_be_listed(spark, warehouse, warehouse_dir):
     with warehouse.transaction() as transaction:
         transaction.record("step", rows=3)
