@@ -9,11 +9,13 @@ from skillpulse.functions.dates import month_start
 from skillpulse.operators.postings import with_day
 from skillpulse.operators.posts import VERSION, latest_posts
 from skillpulse.operators.records import stack
-from skillpulse.operators.versions import compare_versions, signed_changes, with_changes
+from skillpulse.operators.versions import compare_versions, signed_changes
 from skillpulse.sources.inputs import Inputs
 from skillpulse.sources.warehouse import Transaction
 
 ID_BLOCK = "id_block"
+# How many appends a block of versions takes before it is rewritten without the displaced ones.
+MAX_APPENDS = 16
 
 
 def id_block(key: str) -> Column:
@@ -94,17 +96,21 @@ def remember_new_rows(transaction: Transaction, name: str, rows: DataFrame) -> D
     return transaction.append(name, fresh, "month").read().drop("month")
 
 
-def upsert_latest(transaction: Transaction, name: str, arrivals: DataFrame, key: str) -> DataFrame:
-    """Merge post versions into a table of latest versions, rewriting only the id blocks that change.
+def track_versions(transaction: Transaction, name: str, arrivals: DataFrame, key: str) -> DataFrame:
+    """Find the arriving post versions that are later than any that a table holds, and add them to it.
 
-    Returns the versions that took effect with `sign` 1, and those that they displaced with `sign` -1.
+    Returns those with `sign` 1, and the versions that they displace with `sign` -1. Displaced versions stay in
+    the table until their block has gathered many appends, so most calls write no more than what changed.
     """
-    arrivals = arrivals.withColumn(ID_BLOCK, id_block(key))
-    stored = transaction.read_or_empty(name, arrivals.schema, partition_values(arrivals, ID_BLOCK))
-    changes = transaction.stage(signed_changes(compare_versions(stored, latest_posts(arrivals, key), key, VERSION)))
-    blocks = partition_values(changes, ID_BLOCK)
-    merged = with_changes(stored.where(F.col(ID_BLOCK).isin(blocks)), changes, key)
-    transaction.replace_partitions(name, merged, ID_BLOCK, blocks)
+    arrived = transaction.stage(latest_posts(arrivals, key).withColumn(ID_BLOCK, id_block(key)))
+    stored = transaction.read_or_empty(name, arrived.schema, partition_values(arrived, ID_BLOCK))
+    current = latest_posts(stored.join(arrived, key, "left_semi"), key)
+    changes = transaction.stage(signed_changes(compare_versions(current, arrived, key, VERSION)))
+    transaction.append(name, changes.where(F.col("sign") > 0).drop("sign"), ID_BLOCK)
+
+    crowded = [block for block, appends in transaction.partitions(name).items() if len(appends) > MAX_APPENDS]
+    if crowded:
+        transaction.replace_partitions(name, latest_posts(transaction.read(name, crowded), key), ID_BLOCK, crowded)
     return changes.drop(ID_BLOCK)
 
 

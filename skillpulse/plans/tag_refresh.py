@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from skillpulse.defaults import RUN_DAY, START_DAY
 from skillpulse.functions.dates import Period, timestamp_literal
 from skillpulse.operators.posts import VERSION, latest_questions
-from skillpulse.plans.incremental import ID_BLOCK, add_to_counts, id_block, upsert_latest
+from skillpulse.plans.incremental import ID_BLOCK, add_to_counts, id_block, track_versions
 from skillpulse.plans.staging import mention_counts, with_each_mention
 from skillpulse.sources.inputs import Folders, Inputs
 from skillpulse.sources.warehouse import Transaction, Warehouse
@@ -42,7 +42,7 @@ def stage_mentions(transaction: Transaction, questions: DataFrame, period: Perio
 def refresh_mentions(transaction: Transaction, arrivals: DataFrame, period: Period) -> DataFrame:
     """Apply newly arrived question rows to the stored counts, and return the counts that changed."""
     before = transaction.read(TAG_MENTIONS).withColumnRenamed("mentions", "mentions_before")
-    changes = upsert_latest(transaction, COUNTED_VERSIONS, arrivals, "question_id")
+    changes = track_versions(transaction, COUNTED_VERSIONS, arrivals, "question_id")
     days = _count_changes(transaction, changes.where(period.holds_epoch("creation_date")))
     after = transaction.read(TAG_MENTIONS, days).withColumnRenamed("mentions", "mentions_after")
     compared = before.where(F.col("day").isin(days)).join(after, ["day", "raw_tag"], "full").fillna(0)

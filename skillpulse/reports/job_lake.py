@@ -13,6 +13,7 @@ from skillpulse.runtime.scratch import materialize
 from skillpulse.sources.inputs import Folders, Inputs
 from skillpulse.sources.schemas import JOB_POSTINGS
 
+# The publication date of the ads that the lake was started with.
 FIRST_LOAD_PUB_DATE = "03.04.2022"
 
 

@@ -1,7 +1,7 @@
 """Streams of Q&A responses and post versions.
 
 A post can be edited years after it was written, so no watermark could ever release it from executor state.
-The latest versions therefore live in warehouse tables, of which a batch rewrites the id blocks it touches.
+The versions therefore live in warehouse tables, of which a batch reads only the id blocks that it touches.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -10,11 +10,11 @@ from pyspark.sql import functions as F
 from skillpulse.functions.dates import epoch_day
 from skillpulse.functions.json_values import json_field
 from skillpulse.functions.text import tag_text
-from skillpulse.operators.posts import LINEAGE, VERSION, with_each_tag
+from skillpulse.operators.posts import LINEAGE, VERSION, latest_questions, with_each_tag
 from skillpulse.operators.records import stack
 from skillpulse.operators.skew import HotKeys
-from skillpulse.operators.versions import latest_versions, with_changes
-from skillpulse.plans.incremental import ID_BLOCK, add_to_counts, id_block, partition_values, upsert_latest
+from skillpulse.operators.versions import latest_versions
+from skillpulse.plans.incremental import ID_BLOCK, add_to_counts, id_block, partition_values, track_versions
 from skillpulse.plans.qa_ingest import load_responses
 from skillpulse.runtime.session import run_together
 from skillpulse.sources.inputs import Folders, Inputs
@@ -61,7 +61,7 @@ def upsert_posts(transaction: Transaction, responses: DataFrame) -> None:
 def count_questions(transaction: Transaction, questions: DataFrame) -> None:
     """Add the versions that take effect to the daily tag counts, and withdraw the ones that they displace."""
     sign, day = F.col("sign"), epoch_day("creation_date")
-    changes = with_each_tag(upsert_latest(transaction, COUNTED_QUESTIONS, questions, "question_id")).select(
+    changes = with_each_tag(track_versions(transaction, COUNTED_QUESTIONS, questions, "question_id")).select(
         day.alias("day"),
         "tag",
         F.year(day).alias("year"),
@@ -78,19 +78,21 @@ def match_answers(transaction: Transaction, posts: DataFrame) -> None:
     already matched, without a search of the whole table.
     """
     is_answer = F.col("answer_id").isNotNull()
+    new_questions, new_answers = posts.where(~is_answer).select(*_QUESTION), posts.where(is_answer).select(*_ANSWER)
     asked, answered = run_together(
         transaction.spark,
-        lambda: upsert_latest(transaction, KNOWN_QUESTIONS, posts.where(~is_answer).select(*_QUESTION), "question_id"),
-        lambda: upsert_latest(transaction, KNOWN_ANSWERS, posts.where(is_answer).select(*_ANSWER), "answer_id"),
+        lambda: track_versions(transaction, KNOWN_QUESTIONS, new_questions, "question_id"),
+        lambda: track_versions(transaction, KNOWN_ANSWERS, new_answers, "answer_id"),
     )
     block = id_block("question_id")
     blocks = partition_values(stack(asked, answered).withColumn(ID_BLOCK, block), ID_BLOCK)
     stored = transaction.read_or_empty(MATCHED_ANSWERS, answered.schema, blocks).select(*_ANSWER)
-    questions = transaction.read(KNOWN_QUESTIONS, blocks).withColumnRenamed("creation_date", "asked_at")
+    answers = stack(stored.join(answered, "answer_id", "left_anti"), answered.where(F.col("sign") > 0))
+    questions = latest_questions(transaction.read(KNOWN_QUESTIONS, blocks))
+    questions = questions.select("question_id", "tags", F.col("creation_date").alias("asked_at"))
 
     hot, asked_at = HotKeys.find(stack(stored, answered), "question_id"), F.col("asked_at")
-    answers = with_changes(stored, answered, "answer_id")
-    matched = hot.join(answers, questions.select("question_id", "tags", asked_at), "left").select(
+    matched = hot.join(answers, questions, "left").select(
         *_ANSWER,
         "tags",
         F.try_subtract("creation_date", asked_at).alias("delay_seconds"),

@@ -14,6 +14,8 @@ from skillpulse.plans.qa_curation import CURATED_QUESTIONS
 from skillpulse.plans.registry import REGISTRY
 from skillpulse.plans.staging import INTEREST, JOB_DEMAND, QA_ACTIVITY, QA_TAGS, qa_tag_staging
 from skillpulse.plans.tag_refresh import TAG_MENTIONS, tag_staging_late_refresh
+from skillpulse.reports.job_lake import snapshot_load_log
+from skillpulse.reports.job_market import ad_survival
 from skillpulse.sources.schemas import JOB_POSTINGS, QUESTIONS, TECH_REGISTRY
 from tests.feed_model import FeedModel
 from tests.samples import at, description, document, interest, item, job, posting, question, registry_of, response
@@ -141,6 +143,8 @@ def test_a_daily_run_gives_the_same_tables_however_often_it_stops(
     for table, sql in definitions.items():
         assert_rows(warehouse.read(table), sql_rows(loaded, f"SELECT * FROM {sql}", reporting_period=period))
     assert_rows(warehouse.read(POSTINGS).drop("day"), sql_rows(loaded, "SELECT * FROM job_postings"))
+    for report in (ad_survival, snapshot_load_log):
+        assert_rows(report(spark, [warehouse_dir, odd_lake]), sql_rows(loaded, f"SELECT * FROM ${report.__name__}"))
     stages = {note.rpartition("/")[2]: rows for note, rows in warehouse.snapshot().notes.items() if "daily_run" in note}
     assert len(stages) == 9 and stages["mart"] == {MART: mart.count()}
 
