@@ -12,6 +12,8 @@ from skillpulse.jobs import find_jobs
 from skillpulse.runtime.session import build_session
 
 _PARSERS = {str: str, int: int, float: float, date: date.fromisoformat, datetime: datetime.fromisoformat}
+# A scheduled command that forgot its time would silently repeat one day forever, so these have no default here.
+_RUN_TIMES = ("run_time", "run_times", "run_day", "run_days")
 _HELP = {
     "data_dir": "folders with the input tables; the first that has a table supplies it",
     "warehouse_dir": "folder of the tables that jobs write; default: a new one under spark.checkpoint.dir",
@@ -42,11 +44,13 @@ def main(arguments: Sequence[str] | None = None) -> None:
     if output:
         result.write.format(output_format).option("header", True).save(output)
     else:
-        result.show(truncate=40)
+        result.show(truncate=120)
 
 
 def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:
     """Offer a parameter as an option. Those that cannot be written as text keep their default."""
+    if parameter.name in _RUN_TIMES:
+        parameter = parameter.replace(default=parameter.empty)
     flag, kind = "--" + parameter.name.replace("_", "-"), parameter.annotation
     settings = {
         "default": argparse.SUPPRESS,

@@ -1,3 +1,4 @@
+-- Each technology's mean score over all comparisons with another tracked one.
 SELECT feed, ts, keyword AS technology, round_even(sum(score)::DOUBLE / count(*), 0) AS score
 FROM $interest_readings
 WHERE len(keywords) = 2

@@ -1,3 +1,4 @@
+-- The lake rows that name a skill, with null in place of a NaN salary.
 SELECT job_id,
        lower(trim(technology, ' ')) AS skill,
        request_date,

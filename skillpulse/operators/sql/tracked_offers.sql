@@ -1,3 +1,4 @@
+-- One row per day, tracked technology, job and salary.
 SELECT DISTINCT request_date::DATE AS day,
        lower(technology) AS tag,
        job_id,

@@ -17,6 +17,10 @@ from skillpulse.sources.inputs import Folders, Inputs
 from skillpulse.sources.schemas import JOB_POSTINGS
 from skillpulse.sources.warehouse import Transaction, Warehouse
 
+# The publication date and the request day that the lake's first loads got wrong.
+FAULTY_PUB_DATE = "29.03.2022"
+FAULTY_REQUEST_DAY = date(2022, 4, 9)
+# How far a stored mean salary may be from the midpoint of its bounds.
 MIDPOINT_TOLERANCE = 0.01
 
 
@@ -38,18 +42,22 @@ def snapshot_purge(
     data_dir: Folders,
     *,
     warehouse_dir: str | None = None,
-    pub_dates: tuple[str, ...] = ("29.03.2022",),
-    request_days: tuple[date, ...] = (date(2022, 4, 9),),
+    pub_dates: tuple[str, ...] | None = None,
+    request_days: tuple[date, ...] | None = None,
 ) -> DataFrame:
     """Delete bad publication dates and bad request days from the warehouse's job lake.
 
-    Returns each day's row count before and after, the latter counted from the stored table.
+    If neither is given, the two known faults of the lake's first loads are deleted. Returns each day's row count
+    before and after, the latter counted from the stored table.
     """
+    if pub_dates is None and request_days is None:
+        pub_dates, request_days = (FAULTY_PUB_DATE,), (FAULTY_REQUEST_DAY,)
+    is_bad = F.col("pub_date").isin(*pub_dates or ()) | F.col("day").isin(*request_days or ())
     warehouse = Warehouse(spark, warehouse_dir)
     with warehouse.transaction() as transaction:
         take_over(transaction, Inputs(spark, data_dir), POSTINGS)
     with warehouse.transaction() as transaction:
-        tally = purge_postings(transaction, F.col("pub_date").isin(*pub_dates) | F.col("day").isin(*request_days))
+        tally = purge_postings(transaction, is_bad)
     remaining = warehouse.read(POSTINGS).groupBy("day").agg(F.count("*").alias("rows_after"))
     return tally.join(remaining, "day", "left").fillna({"rows_after": 0})
 

@@ -1,3 +1,4 @@
+-- The archive's questions in the form of the question log.
 SELECT question_id,
        CASE WHEN tags IS NOT NULL THEN '{' || coalesce(array_to_string(tags, ','), '') || '}' END AS tags,
        creation_date, last_activity_date, title, score, bounty_amount,

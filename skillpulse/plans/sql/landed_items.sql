@@ -1,3 +1,4 @@
+-- One row per landed item, with its ids, its dates and the reason if it is rejected.
 WITH items AS (
          SELECT response_id, object_type, fetched_at, unnest(items) AS item, generate_subscripts(items, 1) AS item_no
          FROM $parsed_responses

@@ -1,6 +1,7 @@
 """Estimates from mergeable summaries whose size does not grow with the data."""
 
 import math
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -31,13 +32,22 @@ _FREQUENT_SHARE = 0.00075
 _MERGERS = 64
 
 
-def approx_distinct_jobs(spark: SparkSession, data_dir: Folders, *, warehouse_dir: str | None = None) -> DataFrame:
-    """Estimate the different ads of each technology by month and overall, from one stored sketch per day."""
+def approx_distinct_jobs(
+    spark: SparkSession, data_dir: Folders, *, warehouse_dir: str | None = None, since: date | None = None
+) -> DataFrame:
+    """Estimate the different ads of each technology by month and overall, from one stored sketch per day.
+
+    With `since`, only the lake's days from then on are read, and the stored sketches of earlier days are kept.
+    """
     named = with_day(Inputs(spark, data_dir)["job_postings"]).where(F.col("technology").isNotNull())
     daily = named.groupBy("day", "technology").agg(
         F.count("*").alias("row_count"), F.hll_sketch_agg("job_id", _HLL_LOG_SIZE).alias("jobs")
     )
-    return distinct_jobs_from_sketches(Warehouse(spark, warehouse_dir).publish(JOB_SKETCHES, daily))
+    with Warehouse(spark, warehouse_dir).transaction() as transaction:
+        if since and transaction.has(JOB_SKETCHES):
+            is_recent = F.col("day") >= since
+            daily = stack(transaction.read(JOB_SKETCHES).where(~is_recent), daily.where(is_recent))
+        return distinct_jobs_from_sketches(transaction.replace(JOB_SKETCHES, daily).read())
 
 
 def distinct_jobs_from_sketches(daily: DataFrame) -> DataFrame:

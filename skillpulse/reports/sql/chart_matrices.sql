@@ -1,3 +1,4 @@
+-- The long-range and the recent hourly scores with one column per charted keyword.
 WITH scores AS (
     SELECT 'alltime' AS feed, * FROM $interest_single_alltime
     UNION ALL

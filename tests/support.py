@@ -43,10 +43,11 @@ def write_lake(folder: Path, **tables: Iterable) -> str:
 
 
 def land(folder: Path, name: str, rows: Iterable) -> None:
-    """Add one more file to an input table that is a folder."""
+    """Add one more file to an input table that is a folder. A running stream never sees it half written."""
     table = folder / f"{name}.parquet"
     table.mkdir(parents=True, exist_ok=True)
-    pq.write_table(arrow_table(rows, INPUT_SCHEMAS[name]), table / f"{len(list(table.iterdir()))}.parquet")
+    pq.write_table(arrow_table(rows, INPUT_SCHEMAS[name]), table / "_arriving")
+    (table / "_arriving").rename(table / f"{len(list(table.iterdir()))}.parquet")
 
 
 def run_sql(lake: str | Path, sql: str, **replacements: str) -> tuple[list[str], list[tuple]]:

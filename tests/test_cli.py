@@ -26,6 +26,12 @@ def test_options_become_typed_parameters(spark, small_lake, tmp_path, warehouse,
     assert spark.read.parquet(str(tmp_path / "result")).count() == 2
 
 
+def test_a_run_must_be_given_its_time(small_lake, capsys):
+    with pytest.raises(SystemExit):
+        cli.main(["daily_run", "--data-dir", small_lake])
+    assert "--run-time" in capsys.readouterr().err
+
+
 def test_a_result_is_shown_unless_it_is_saved(small_lake, capsys):
     cli.main(["job_lake_profile", "--data-dir", small_lake])
     assert "row_count" in capsys.readouterr().out

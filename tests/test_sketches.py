@@ -1,5 +1,6 @@
 """Estimates against exact figures, on lakes large enough that the sketches have to approximate."""
 
+from datetime import date
 from itertools import combinations
 from random import Random
 
@@ -13,7 +14,7 @@ from skillpulse.reports.sketches import (
     approx_salary_quantiles,
 )
 from tests.samples import answer, posting, question, registry_of
-from tests.support import sql_rows, write_lake
+from tests.support import assert_rows, sql_rows, write_lake
 
 
 @pytest.fixture(scope="module")
@@ -50,6 +51,14 @@ def test_distinct_jobs(spark, lake, warehouse, warehouse_dir):
     assert warehouse.read(JOB_SKETCHES).where("length(jobs) > 8300").isEmpty()
 
 
+def test_earlier_days_count_from_their_stored_sketches_alone(spark, tmp_path, warehouse_dir):
+    april = write_lake(tmp_path / "april", job_postings=[posting(key, "Go", "04-30") for key in "ab"])
+    may = write_lake(tmp_path / "may", job_postings=[posting(key, "Go", "05-01") for key in "bc"])
+    approx_distinct_jobs(spark, april, warehouse_dir=warehouse_dir)
+    estimates = approx_distinct_jobs(spark, may, warehouse_dir=warehouse_dir, since=date(2022, 5, 1))
+    assert_rows(estimates.drop("technology"), [("2022-04", 2, 2), ("2022-05", 2, 2), ("ALL", 4, 3)])
+
+
 def test_salary_quantiles(spark, lake):
     exact = sql_rows(
         lake,

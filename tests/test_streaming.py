@@ -1,5 +1,7 @@
 """Streams that stop, resume and receive late rows. Their plain results are checked with the SQL definitions."""
 
+import time
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
@@ -104,6 +106,21 @@ def test_a_stop_between_publishing_and_checkpointing_repeats_nothing(run, tmp_pa
     assert_rows(windows, sql_rows(tmp_path, "SELECT * FROM $stream_trailing_interest"))
 
 
+def test_a_stream_with_an_interval_picks_up_files_while_it_runs(spark, tmp_path):
+    (tmp_path / "job_postings.parquet").mkdir()
+    with ThreadPoolExecutor() as pool:
+        spells = pool.submit(stream_ad_spells, spark, tmp_path, every="1 second")
+        while not spark.streams.active and not spells.done():
+            time.sleep(0.1)
+        [query] = spark.streams.active
+        try:
+            land(tmp_path, "job_postings", [posting("ad", "Go", "04-01")])
+            query.processAllAvailable()
+        finally:
+            query.stop()
+    assert_rows(spells.result(), [("ad", at("04-01"), at("04-01"), 1)])
+
+
 def test_a_stream_without_any_files_gives_an_empty_table(run, tmp_path):
     (tmp_path / "job_postings.parquet").mkdir()
     assert run(stream_ad_spells).isEmpty()
