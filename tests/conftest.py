@@ -13,8 +13,10 @@ from tests.support import Stop, write_lake
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    # Tests are many short jobs, which the JVM's quick compiler alone serves best.
-    os.environ.setdefault("SPARK_SUBMIT_OPTS", "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m")
+    # Tests are many short jobs, which the JVM's quick compiler alone serves best. The zones of the JVM and of the
+    # session are far from UTC, so that any dependence on them shows.
+    jvm_options = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -Duser.timezone=Asia/Kolkata"
+    os.environ["SPARK_SUBMIT_OPTS"] = f"{os.environ.get('SPARK_SUBMIT_OPTS', '')} {jvm_options}"
     settings = {
         "spark.driver.memory": "4g",
         "spark.sql.shuffle.partitions": "4",
@@ -25,7 +27,6 @@ def spark(tmp_path_factory):
         "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
         "spark.hadoop.mapreduce.fileoutputcommitter.marksuccessfuljobs": "false",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
-        # Far from UTC, so that any dependence on the session's zone shows.
         "spark.sql.session.timeZone": "America/Los_Angeles",
     }
     # Each task gets a second attempt, as it would on a cluster.
