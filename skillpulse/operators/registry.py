@@ -5,6 +5,7 @@ technology in lower case; tags and searches are matched against those. The empty
 would be found in every text.
 """
 
+from collections.abc import Sequence
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
@@ -77,10 +78,12 @@ class Registry:
         matched = HotKeys.find(frame, text).join(frame, self._keywords_by_text(frame, text), "left")
         return matched.select(*map(column, frame.columns), F.coalesce("_found", text_array([])).alias(name))
 
-    def with_main_tag(self, frame: DataFrame, raw_tag: str) -> DataFrame:
+    def with_main_tag(
+        self, frame: DataFrame, raw_tag: str, priority: Sequence[str] = PRIORITY_TAGS, untracked: str = UNTRACKED_LABEL
+    ) -> DataFrame:
         """Add `keywords` and the one `main_tag` that a raw tag counts for, such as 'sql' for 'mysql'."""
-        priority = [F.when(F.col(raw_tag).contains(name), name) for name in PRIORITY_TAGS]
-        main_tag = F.coalesce(*priority, F.get("keywords", 0), F.lit(UNTRACKED_LABEL))
+        overrides = [F.when(F.col(raw_tag).contains(name), name) for name in priority]
+        main_tag = F.coalesce(*overrides, F.get("keywords", 0), F.lit(untracked))
         return self.with_keywords_in(frame, raw_tag).withColumn("main_tag", main_tag)
 
     def _names(self, spelling: Column) -> DataFrame:

@@ -13,6 +13,7 @@ from skillpulse.functions.dates import day_of, timestamp_literal
 from skillpulse.operators.pairs import ordered_pairs
 from skillpulse.operators.readings import is_single, is_tracked_pair, keyword_at, pairwise_scores
 from skillpulse.operators.records import stack
+from skillpulse.operators.registry import Registry
 from skillpulse.plans.interest import newest_single_series
 from skillpulse.runtime.session import run_together
 from skillpulse.sources.inputs import Folders, Inputs
@@ -35,7 +36,9 @@ CHART_KEYWORDS = (
     "sql",
     "typescript",
 )
+# How many of them the first of the two charts shows.
 FIRST_PANEL_SIZE = 5
+MAX_COLUMNS = 1000
 
 
 def keyword_column(keyword: str) -> str:
@@ -54,6 +57,16 @@ def interest_matrix(scores: DataFrame, keywords: Sequence[str]) -> DataFrame:
     return shown.groupBy("ts").pivot("place", list(range(1, len(keywords) + 1))).avg("score").toDF("ts", *columns)
 
 
+def chart_keywords(keywords: Sequence[str], registry: Registry) -> Sequence[str]:
+    """The keywords given, or without any, all tracked ones in alphabetical order."""
+    if keywords:
+        return keywords
+    tracked = registry.keywords().orderBy("keyword").head(MAX_COLUMNS + 1)
+    if not 0 < len(tracked) <= MAX_COLUMNS:
+        raise ValueError(f"A matrix needs 1 to {MAX_COLUMNS} keywords. Name those that it should show.")
+    return [row.keyword for row in tracked]
+
+
 def publish_matrix(warehouse: Warehouse, name: str, matrix: DataFrame) -> DataFrame:
     """Write a matrix together with its two panels, since one chart of all its lines would be unreadable."""
     with warehouse.transaction() as transaction:
@@ -74,9 +87,13 @@ def interest_matrix_alltime(
     warehouse_dir: str | None = None,
     keywords: tuple[str, ...] = CHART_KEYWORDS,
 ) -> DataFrame:
-    """Lay out each technology's own long-range series as a month-by-technology matrix."""
+    """Lay out each technology's own long-range series as a month-by-technology matrix.
+
+    An empty list of `keywords` stands for all tracked ones.
+    """
     inputs = Inputs(spark, data_dir)
-    matrix = interest_matrix(newest_single_series(inputs["interest_alltime"], inputs.registry), keywords)
+    series = newest_single_series(inputs["interest_alltime"], inputs.registry)
+    matrix = interest_matrix(series, chart_keywords(keywords, inputs.registry))
     return publish_matrix(Warehouse(spark, warehouse_dir), "interest_matrix_alltime", matrix)
 
 
@@ -89,10 +106,14 @@ def interest_matrix_recent(
     run_time: datetime = RUN_TIME,
     days: int = 5,
 ) -> DataFrame:
-    """Lay out the hourly comparison scores since some days before the run as an hour-by-technology matrix."""
+    """Lay out the hourly comparison scores since some days before the run as an hour-by-technology matrix.
+
+    An empty list of `keywords` stands for all tracked ones.
+    """
     inputs = Inputs(spark, data_dir)
     scores = pairwise_scores(inputs["interest_hourly"], inputs.registry)
-    matrix = interest_matrix(scores.where(F.col("ts") >= timestamp_literal(run_time - timedelta(days=days))), keywords)
+    recent = scores.where(F.col("ts") >= timestamp_literal(run_time - timedelta(days=days)))
+    matrix = interest_matrix(recent, chart_keywords(keywords, inputs.registry))
     return publish_matrix(Warehouse(spark, warehouse_dir), "interest_matrix_recent", matrix)
 
 

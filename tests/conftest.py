@@ -13,10 +13,6 @@ from tests.support import Stop, write_lake
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    # Tests are many short jobs, which the JVM's quick compiler alone serves best. The zones of the JVM and of the
-    # session are far from UTC, so that any dependence on them shows.
-    jvm_options = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -Duser.timezone=Asia/Kolkata"
-    os.environ["SPARK_SUBMIT_OPTS"] = f"{os.environ.get('SPARK_SUBMIT_OPTS', '')} {jvm_options}"
     settings = {
         "spark.driver.memory": "4g",
         "spark.sql.shuffle.partitions": "4",
@@ -24,10 +20,13 @@ def spark(tmp_path_factory):
         "spark.buffer.pageSize": "2m",
         "spark.ui.showConsoleProgress": "false",
         "spark.sql.ui.explainMode": "simple",
+        "spark.sql.artifact.isolation.enabled": "false",
         "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
         "spark.hadoop.mapreduce.fileoutputcommitter.marksuccessfuljobs": "false",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
+        # Both zones are far from UTC, so that any dependence on them shows.
         "spark.sql.session.timeZone": "America/Los_Angeles",
+        "spark.driver.extraJavaOptions": "-Duser.timezone=Asia/Kolkata -XX:+UseParallelGC -XX:ReservedCodeCacheSize=1g",
     }
     # Each task gets a second attempt, as it would on a cluster.
     session = build_session("local[*,2]", settings)

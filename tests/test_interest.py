@@ -43,3 +43,10 @@ def test_a_matrix_comes_with_two_panels(spark, odd_lake, warehouse, warehouse_di
     assert_rows(first.join(rest, "ts"), matrix)
     with pytest.raises(ValueError):
         interest_matrix_alltime(spark, odd_lake, keywords=["node.js", "nodejs"])
+
+
+def test_a_matrix_can_follow_the_registry(spark, tmp_path):
+    lake = write_lake(tmp_path, tech_registry=TRACKED, interest_alltime=[interest("a", ["SQL"], {"01-01": [7]})])
+    matrix = interest_matrix_alltime(spark, lake, keywords=())
+    assert matrix.columns == ["ts", "kw_go", "kw_java", "kw_sql"]
+    assert_rows(matrix, [(at("01-01"), None, None, 7.0)])
