@@ -18,6 +18,7 @@ from skillpulse.operators.pairs import pair_counts
 from skillpulse.operators.postings import skill_counts
 from skillpulse.operators.ranking import numbered, top_per_group
 from skillpulse.operators.records import stack
+from skillpulse.operators.skew import HotKeys
 from skillpulse.runtime.session import run_together
 from skillpulse.sources.inputs import Folders, Inputs
 from skillpulse.sources.warehouse import Snapshot, Transaction, Warehouse
@@ -103,7 +104,8 @@ def skill_recommendations(
             (F.min("first_seen") < timestamp_literal(holdout_day)).alias("trains"),
             F.when(F.count("skill") > 1, F.min("skill")).alias("hidden_skill"),
         )
-        skills = transaction.stage(sightings.select("job_id", "skill").dropna().join(jobs, "job_id"))
+        named = sightings.select("job_id", "skill").dropna()
+        skills = transaction.stage(HotKeys.find(named, "job_id").join(named, jobs))
         fit_recommender(transaction, skills.where("trains"))
 
         held_out = skills.where(~F.col("trains"))

@@ -100,26 +100,23 @@ def one_edit_join(left: DataFrame, left_name: str, right: DataFrame, right_name:
     One edit falls in one of them and spares the text before and after, so that text is an equality key which
     the right name shares. Names meet only if they agree outside one segment, and no pair is missed.
     """
-    left_length, right_length = F.length(left_name), F.length(right_name)
-    left_keys = _with_edit_keys(left.withColumn("_length", left_length), left_name)
+    right_length = F.length(right_name)
     partner_lengths = F.explode(F.sequence(F.greatest(right_length - 1, F.lit(1)), right_length + 1))
-    right_keys = _with_edit_keys(right.withColumn("_length", partner_lengths), right_name)
-    # The keys multiply both sides, which Spark's size estimate overlooks, so the join must not broadcast.
-    candidates = left_keys.hint("merge").join(right_keys, "_key").drop("_key")
-    return candidates.where(F.levenshtein(left_name, right_name, 1) == 1).distinct()
+    left_cuts = _cut_at_segments(left.withColumn("_length", F.length(left_name)), left_name, "_left")
+    right_cuts = _cut_at_segments(right.withColumn("_length", partner_lengths), right_name, "_right")
+    # The cuts multiply both sides, which Spark's size estimate overlooks, so the join must not broadcast.
+    candidates = left_cuts.hint("merge").join(right_cuts, ["_length", "_before", "_after"])
+    return candidates.where(F.levenshtein("_left", "_right", 1) == 1).select(*left.columns, *right.columns).distinct()
 
 
-def _with_edit_keys(frame: DataFrame, name: str) -> DataFrame:
-    """One row per segment of a left name of `_length` characters, keyed by the text outside the segment."""
+def _cut_at_segments(frame: DataFrame, name: str, inside: str) -> DataFrame:
+    """One row per segment of a left name of `_length` characters, with the text before, inside and after it."""
     length, segment = F.col("_length"), F.col("_segment")
     segments = F.least(length, F.lit(_EDIT_SEGMENTS))
-
-    def boundary(index: Column) -> Column:
-        return F.floor(index * length / segments).cast("int")
-
-    before, after = F.left(name, boundary(segment)), F.right(name, length - boundary(segment + 1))
-    return (
-        frame.withColumn("_segment", F.explode(F.sequence(F.lit(0), segments - 1)))
-        .withColumn("_key", F.xxhash64(length, segment, before, after))
-        .drop("_length", "_segment")
-    )
+    start, end = (F.floor(place * length / segments).cast("int") for place in (segment, segment + 1))
+    parts = {
+        "_before": F.left(name, start),
+        inside: F.substr(name, start + 1, F.length(name) - start - (length - end)),
+        "_after": F.right(name, length - end),
+    }
+    return frame.withColumn("_segment", F.explode(F.sequence(F.lit(0), segments - 1))).withColumns(parts)

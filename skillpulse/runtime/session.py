@@ -14,6 +14,7 @@ SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.codegen.cache.maxEntries": "1000",
+    "spark.sql.variant.inferShreddingSchema": "false",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
