@@ -5,10 +5,9 @@ pass. No neighbourhood is ever gathered: messages to a hub are combined before t
 a proof of convergence, not on a count of passes.
 """
 
-from collections.abc import Iterator
-from itertools import count, islice
+from itertools import count
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from skillpulse.operators.records import stack
@@ -16,8 +15,6 @@ from skillpulse.operators.skew import HotKeys
 from skillpulse.runtime.scratch import Scratch, materialize
 from skillpulse.runtime.session import run_together
 
-_SWEEPS_PER_PASS = 8
-
 
 def both_directions(edges: DataFrame) -> DataFrame:
     """Each edge `(item_a, item_b)` as two rows `(node, neighbour)` with the edge's other columns."""
@@ -90,72 +87,3 @@ def nearest_sources(members: DataFrame, sources: DataFrame) -> DataFrame:
             reached = scratch.keep(best.select("item", "best.*").observe(progress, newly_reached))
             if not progress.get["items"]:
                 return materialize(reached)
-
-
-def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 0.01) -> DataFrame:
-    """Weighted PageRank of the undirected edges `(item_a, item_b, weight)`.
-
-    Returns each `node` with its number of `neighbours`, its `strength` (the sum of its weights) and a `rank`
-    whose relative error is at most `tolerance`.
-
-    The unknown is rank per unit of strength. One sweep sets it to `base + damping * weighted mean of the
-    neighbours' values`. The graph is undirected, so this mean has real eigenvalues and Chebyshev extrapolation
-    applies, which needs about a third of the sweeps of plain iteration.
-    """
-    with Scratch(edges.sparkSession) as scratch:
-        links = both_directions(scratch.keep(edges))
-        nodes = links.groupBy("node").agg(F.count("*").alias("neighbours"), F.sum("weight").alias("strength"))
-        nodes = scratch.keep(nodes)
-        size, total_strength = nodes.agg(F.count("*"), F.sum("strength")).first()
-        if not size:
-            return materialize(nodes.withColumn("rank", F.lit(0.0)))
-
-        # A weightless loop hands each node its own values, so that a sweep reads the state only once.
-        links = stack(links, nodes.select("node", F.col("node").alias("neighbour"), F.lit(0).alias("weight")))
-        hubs = HotKeys.from_counts(nodes, "node", "neighbours")
-        start = F.lit(1 / total_strength)
-        state = nodes.select("node", start.alias("value"), start.alias("previous"))
-        stretches = _chebyshev_stretches(damping)
-        converged = False
-        while not converged:
-            for stretch in islice(stretches, _SWEEPS_PER_PASS):
-                messages = hubs.join(links, state.select("node", "value", "previous").hint("shuffle_hash"))
-                state = _sweep(messages, (1 - damping) / size, damping, stretch)
-            check = Observation()
-            state = scratch.keep(state.observe(check, _is_within(tolerance, damping).alias("converged")))
-            converged = check.get["converged"]
-
-        rank = F.col("swept") * F.col("strength")
-        return materialize(nodes.join(state, "node").select(*nodes.columns, rank.alias("rank")))
-
-
-def _chebyshev_stretches(radius: float) -> Iterator[float]:
-    yield 1.0
-    stretch = 2.0
-    while True:
-        stretch = 1 / (1 - radius**2 * stretch / 4)
-        yield stretch
-
-
-def _sweep(messages: DataFrame, teleport: float, damping: float, stretch: float) -> DataFrame:
-    is_loop = F.col("node") == F.col("neighbour")
-    received = messages.groupBy(F.col("neighbour").alias("node")).agg(
-        (teleport / F.sum("weight")).alias("base"),
-        (F.sum(F.col("weight") * F.col("value")) / F.sum("weight")).alias("mean"),
-        F.max(F.when(is_loop, F.col("value"))).alias("previous"),
-        F.max(F.when(is_loop, F.col("previous"))).alias("older"),
-    )
-    swept = F.col("base") + damping * F.col("mean")
-    value = F.col("older") + stretch * (swept - F.col("older"))
-    return received.select("node", "base", "previous", swept.alias("swept"), value.alias("value"))
-
-
-def _is_within(tolerance: float, damping: float) -> Column:
-    """Whether every swept value is provably that close to the solution.
-
-    If no value moved by more than `a * (base + (1 - damping) * smallest value)` in the last sweep, then none is
-    off by more than `a * (its solution + smallest value)`, which is a share `2a / (1 - a)` of its solution.
-    """
-    allowance = tolerance / (2 + tolerance)
-    moved = F.abs(F.col("swept") - F.col("previous"))
-    return F.max(moved / allowance - F.col("base")) <= (1 - damping) * F.min("swept")

@@ -7,24 +7,34 @@ from skillpulse.operators.graphs import both_directions
 from skillpulse.operators.records import stack
 from skillpulse.runtime.scratch import materialize
 
+# The most items of one basket that are ever gathered in one row.
+NARROW_WIDTH = 64
+
 _EDIT_SEGMENTS = 12
 
 
-def pair_counts(members: DataFrame, min_count: int = 1, tile: int = 64) -> DataFrame:
-    """Count the baskets that hold both `item_a` and `item_b`, for pairs found `together` in `min_count` or more.
+def split_by_width(members: DataFrame, narrow: int = NARROW_WIDTH) -> tuple[DataFrame, DataFrame | None]:
+    """The pair counts of the narrow baskets, and the members of all others with their `width`, if there are any.
 
     `members` has distinct `(basket, item)` rows and is read several times, so it should be a stored table.
-
-    A basket of up to `tile` items gives a bounded number of pairs, which are summed before the shuffle. A wider
-    basket is never gathered or paired as a whole, and its counts are exact all the same: see `_wide_counts`.
     """
     widths = members.groupBy("basket").agg(F.count("*").alias("width"))
-    wide = materialize(widths.where(F.col("width") > tile))
+    wide = materialize(widths.where(F.col("width") > narrow))
     if wide.isEmpty():
-        counts = _narrow_counts(members)
-    else:
-        narrow = materialize(_narrow_counts(members.join(wide, "basket", "left_anti")))
-        both = stack(narrow, _wide_counts(members.join(wide, "basket"), narrow, min_count, tile))
+        return _narrow_counts(members), None
+    return _narrow_counts(members.join(wide, "basket", "left_anti")), members.join(wide, "basket")
+
+
+def pair_counts(members: DataFrame, min_count: int, narrow: int = NARROW_WIDTH) -> DataFrame:
+    """Count the baskets that hold both `item_a` and `item_b`, for pairs found `together` in `min_count` or more.
+
+    A narrow basket gives a bounded number of pairs, which are summed before the shuffle. A wide one is never
+    gathered or paired as a whole, and its counts are exact all the same: see `_wide_counts`.
+    """
+    counts, wide = split_by_width(members, narrow)
+    if wide is not None:
+        known = materialize(counts)
+        both = stack(known, _wide_counts(wide, known, min_count, tile=narrow))
         counts = both.groupBy("item_a", "item_b").agg(F.sum("together").alias("together"))
     return counts.where(F.col("together") >= min_count)
 
@@ -36,7 +46,7 @@ def _narrow_counts(members: DataFrame) -> DataFrame:
     return _tally(firsts.select("item_a", F.explode(later_items).alias("item_b")))
 
 
-def _wide_counts(members: DataFrame, narrow: DataFrame, min_count: int, tile: int) -> DataFrame:
+def _wide_counts(members: DataFrame, known: DataFrame, min_count: int, tile: int) -> DataFrame:
     """What the wide baskets add to each pair that can reach `min_count`.
 
     A pair with an item that fewer than `min_count` wide baskets hold needs a narrow basket too. Such pairs are
@@ -44,7 +54,7 @@ def _wide_counts(members: DataFrame, narrow: DataFrame, min_count: int, tile: in
     """
     homes = members.groupBy("item").agg((F.count("*") >= min_count).alias("recurs"))
     members = materialize(members.join(homes, "item"))
-    return _tally(stack(_looked_up_pairs(members, narrow), _tiled_pairs(members.where("recurs"), tile)))
+    return _tally(stack(_looked_up_pairs(members, known), _tiled_pairs(members.where("recurs"), tile)))
 
 
 def _looked_up_pairs(members: DataFrame, known: DataFrame) -> DataFrame:

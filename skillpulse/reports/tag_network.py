@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skillpulse.operators.graphs import nearest_sources, page_rank
-from skillpulse.operators.pairs import pair_counts
+from skillpulse.operators.graphs import nearest_sources
+from skillpulse.operators.page_rank import page_rank
 from skillpulse.operators.posts import latest_questions, with_each_tag
 from skillpulse.runtime.scratch import materialize
 from skillpulse.sources.inputs import Folders, Inputs
@@ -16,8 +16,7 @@ def tag_centrality(
     """Rank the tags that have a neighbour by PageRank, weighting each link by its number of questions."""
     tagged = with_each_tag(latest_questions(Inputs(spark, data_dir)["questions"], "tags"))
     members = materialize(tagged.select(F.col("question_id").alias("basket"), F.col("tag").alias("item")))
-    links = pair_counts(members).withColumnRenamed("together", "weight")
-    return page_rank(links, damping, tolerance).withColumnsRenamed({"node": "tag", "rank": "centrality"})
+    return page_rank(members, damping, tolerance).withColumnsRenamed({"node": "tag", "rank": "centrality"})
 
 
 def tag_nearest_keyword(spark: SparkSession, data_dir: Folders) -> DataFrame:

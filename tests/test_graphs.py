@@ -1,10 +1,13 @@
-from itertools import pairwise
+from collections import Counter
+from itertools import combinations, pairwise
 from random import Random
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
-from skillpulse.operators.graphs import connected_components, nearest_sources, page_rank
+from skillpulse.operators.graphs import connected_components, nearest_sources
+from skillpulse.operators.page_rank import page_rank
 from skillpulse.reports.tag_network import tag_centrality
 from tests.support import assert_rows, frame, sql_rows
 
@@ -45,9 +48,20 @@ def test_the_nearest_source_wins_and_then_the_smallest(spark):
 
 
 def test_page_rank_is_accurate_where_plain_iteration_is_slowest(spark, small_hot_keys):
-    heavy_star = [(0, leaf, 100_000) for leaf in range(1, 30)]
-    edges = [*heavy_star, (40, 41, 1), *((n, n + 1, 1) for n in range(50, 70))]
-    assert_is_page_rank(page_rank(frame(spark, edges, "item_a int, item_b int, weight long")), edges)
+    heavy_star = spark.range(29 * 100_000).select("id", F.explode(F.array(F.lit(0), F.col("id") % 29 + 1)))
+    light = [(40, 41), *pairwise(range(50, 71))]
+    light_members = frame(spark, [(-pair[0], item) for pair in light for item in pair], "basket int, item int")
+    edges = [(0, leaf, 100_000) for leaf in range(1, 30)] + [(*pair, 1) for pair in light]
+    assert_is_page_rank(page_rank(light_members.union(heavy_star)), edges)
+
+
+def test_page_rank_counts_overlapping_wide_baskets_without_pairing_them(spark):
+    random = Random(6)
+    baskets = [range(20), range(10, 35), range(10, 35), range(60, 70), [99]]
+    baskets += [random.sample(range(45), 3) for _ in range(40)]
+    members = frame(spark, [(n, item) for n, items in enumerate(baskets) for item in items], "basket int, item int")
+    weights = Counter(pair for items in baskets for pair in combinations(sorted(items), 2))
+    assert_is_page_rank(page_rank(members, narrow=4), [(*pair, weight) for pair, weight in weights.items()])
 
 
 def test_tag_centrality(spark, odd_lake, empty_lake):

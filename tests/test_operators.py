@@ -85,7 +85,7 @@ def test_pair_counts_are_exact_with_narrow_and_wide_baskets(spark, min_count):
     baskets = [random.sample(range(40), size) for size in [0, 1, 5, 6, 25, 30, 12] + [3, 4] * 60]
     members = frame(spark, [(n, item) for n, items in enumerate(baskets) for item in items], "basket int, item int")
     counts = Counter(pair for items in baskets for pair in combinations(sorted(items), 2))
-    assert_rows(pair_counts(members, min_count, tile=5), [(*pair, n) for pair, n in counts.items() if n >= min_count])
+    assert_rows(pair_counts(members, min_count, narrow=5), [(*pair, n) for pair, n in counts.items() if n >= min_count])
 
 
 def test_one_huge_basket_is_never_paired(spark):
