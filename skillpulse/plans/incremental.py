@@ -37,7 +37,7 @@ def take_over(transaction: Transaction, inputs: Inputs, name: str) -> None:
     note = f"taken_over/{name}"
     if note in transaction.notes:
         return
-    elsewhere = [str(folder) for folder in inputs.folders if str(folder) != str(transaction.root)]
+    elsewhere = [str(folder) for folder in inputs.folders if not folder.is_same(transaction.root)]
     history = Inputs(inputs.spark, elsewhere).find(name, all_columns=True)
     if history is None:
         return

@@ -22,6 +22,11 @@ class Location:
         file_system, path = self._resolve()
         return file_system.exists(path)
 
+    def is_same(self, other: "Location") -> bool:
+        """Whether both name one place, however each is spelled."""
+        (file_system, path), (other_system, other_path) = self._resolve(), other._resolve()
+        return file_system.makeQualified(path).equals(other_system.makeQualified(other_path))
+
     def is_file(self) -> bool:
         file_system, path = self._resolve()
         return file_system.getFileStatus(path).isFile()

@@ -7,9 +7,9 @@ from skillpulse.functions.dates import day_of
 from skillpulse.operators.readings import tag_readings
 from skillpulse.operators.records import stack
 from skillpulse.operators.versions import latest_versions
-from skillpulse.sources.inputs import Folders, Inputs
-from skillpulse.sources.warehouse import Transaction, Warehouse
-from skillpulse.streaming.runner import BATCHES, follow, run_stream
+from skillpulse.sources.inputs import Folders
+from skillpulse.sources.warehouse import Transaction
+from skillpulse.streaming.runner import BATCHES, StreamRunner
 
 WINDOWS = "live_interest_windows"
 
@@ -43,7 +43,6 @@ def stream_trailing_interest(
 
     Responses restate old hours, so there is no watermark. The state is one small row per technology and day.
     """
-    warehouse, inputs = Warehouse(spark, warehouse_dir), Inputs(spark, data_dir)
-    readings = tag_readings(follow(inputs, warehouse, "interest_hourly", batches), inputs.registry)
-    run_stream(warehouse, "trailing_interest", sliding_windows(readings, window_days), upsert_windows, every)
-    return warehouse.read(WINDOWS)
+    runner = StreamRunner(spark, data_dir, warehouse_dir, batches, every)
+    readings = tag_readings(runner.follow("interest_hourly"), runner.inputs.registry)
+    return runner.run("trailing_interest", sliding_windows(readings, window_days), upsert_windows).read(WINDOWS)

@@ -13,9 +13,9 @@ from skillpulse.operators.registry import Registry
 from skillpulse.operators.series import merge_spells, peak_index
 from skillpulse.plans.incremental import remember_new_rows
 from skillpulse.plans.job_feed import DOCUMENTS, POSTINGS, load_job_feed
-from skillpulse.sources.inputs import Folders, Inputs
-from skillpulse.sources.warehouse import Transaction, Warehouse
-from skillpulse.streaming.runner import BATCHES, follow, run_stream
+from skillpulse.sources.inputs import Folders
+from skillpulse.sources.warehouse import Transaction
+from skillpulse.streaming.runner import BATCHES, StreamRunner
 
 OFFERS = "live_offers"
 DAILY_DEMAND = "live_daily_demand"
@@ -67,17 +67,16 @@ def stream_job_feed_ingest(
     every: str | None = None,
 ) -> DataFrame:
     """Load job-feed documents as they land, each exactly once, and return the load totals per snapshot."""
-    warehouse = Warehouse(spark, warehouse_dir)
-    feed = follow(Inputs(spark, data_dir), warehouse, "job_feed", batches)
-    run_stream(warehouse, "job_feed", feed, load_job_feed, every)
+    runner = StreamRunner(spark, data_dir, warehouse_dir, batches, every)
+    tables = runner.run("job_feed", runner.follow("job_feed"), load_job_feed)
 
-    documents = warehouse.read(DOCUMENTS).groupBy("request_date").agg(
+    documents = tables.read(DOCUMENTS).groupBy("request_date").agg(
         F.count("*").alias("documents"),
         F.count_if(~F.col("is_readable")).alias("bad_documents"),
         F.sum("jobs_loaded").alias("jobs_loaded"),
         F.sum("jobs_rejected").alias("jobs_rejected"),
     )
-    rows = warehouse.read(POSTINGS).groupBy("request_date").agg(
+    rows = tables.read(POSTINGS).groupBy("request_date").agg(
         F.count("*").alias("rows_loaded"), F.count_distinct("technology").alias("technologies")
     )
     return documents.join(rows, "request_date", "left").fillna(0)
@@ -92,11 +91,10 @@ def stream_daily_demand(
     every: str | None = None,
 ) -> DataFrame:
     """Keep daily job demand, mean salary and peak index per tracked technology up to date as postings arrive."""
-    warehouse, inputs = Warehouse(spark, warehouse_dir), Inputs(spark, data_dir)
-    postings = follow(inputs, warehouse, "job_postings", batches)
-    needed = postings.select("job_id", "technology", "salary_avg", "request_date")
-    run_stream(warehouse, "daily_demand", needed, partial(add_offers, registry=inputs.registry), every)
-    return warehouse.read(DAILY_DEMAND).select("day", "tag", "job_count", "salary_avg", "job_index")
+    runner = StreamRunner(spark, data_dir, warehouse_dir, batches, every)
+    postings = runner.follow("job_postings").select("job_id", "technology", "salary_avg", "request_date")
+    tables = runner.run("daily_demand", postings, partial(add_offers, registry=runner.inputs.registry))
+    return tables.read(DAILY_DEMAND).select("day", "tag", "job_count", "salary_avg", "job_index")
 
 
 def stream_ad_spells(
@@ -109,7 +107,7 @@ def stream_ad_spells(
     max_gap_hours: int = 96,
 ) -> DataFrame:
     """Track the spells during which each ad is online. Only a gap longer than a feed outage ends a spell."""
-    warehouse = Warehouse(spark, warehouse_dir)
-    postings = follow(Inputs(spark, data_dir), warehouse, "job_postings", batches).select("job_id", "request_date")
-    run_stream(warehouse, "ad_spells", postings, partial(add_sightings, max_gap=timedelta(hours=max_gap_hours)), every)
-    return warehouse.read(SPELLS).drop("last_week")
+    runner = StreamRunner(spark, data_dir, warehouse_dir, batches, every)
+    postings = runner.follow("job_postings").select("job_id", "request_date")
+    tables = runner.run("ad_spells", postings, partial(add_sightings, max_gap=timedelta(hours=max_gap_hours)))
+    return tables.read(SPELLS).drop("last_week")

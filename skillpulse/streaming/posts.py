@@ -17,9 +17,9 @@ from skillpulse.operators.versions import latest_versions
 from skillpulse.plans.incremental import ID_BLOCK, add_to_counts, id_block, partition_values, track_versions
 from skillpulse.plans.qa_ingest import load_responses
 from skillpulse.runtime.session import run_together
-from skillpulse.sources.inputs import Folders, Inputs
-from skillpulse.sources.warehouse import Transaction, Warehouse
-from skillpulse.streaming.runner import BATCHES, follow, run_stream
+from skillpulse.sources.inputs import Folders
+from skillpulse.sources.warehouse import Transaction
+from skillpulse.streaming.runner import BATCHES, StreamRunner
 
 POSTS = "live_posts"
 COUNTED_QUESTIONS = "live_counted_questions"
@@ -111,10 +111,8 @@ def stream_post_upsert(
     every: str | None = None,
 ) -> DataFrame:
     """Ingest Q&A responses as they land, and keep the latest version of every post with its number of copies."""
-    warehouse = Warehouse(spark, warehouse_dir)
-    responses = follow(Inputs(spark, data_dir), warehouse, "qa_responses", batches)
-    run_stream(warehouse, "posts", responses, upsert_posts, every)
-    return warehouse.read(POSTS).drop(*LINEAGE, ID_BLOCK)
+    runner = StreamRunner(spark, data_dir, warehouse_dir, batches, every)
+    return runner.run("posts", runner.follow("qa_responses"), upsert_posts).read(POSTS).drop(*LINEAGE, ID_BLOCK)
 
 
 def stream_tag_activity(
@@ -126,10 +124,9 @@ def stream_tag_activity(
     every: str | None = None,
 ) -> DataFrame:
     """Keep the questions and views per creation day and tag up to date, also when a question is retagged."""
-    warehouse = Warehouse(spark, warehouse_dir)
-    questions = follow(Inputs(spark, data_dir), warehouse, "questions", batches).select(*_QUESTION, "view_count")
-    run_stream(warehouse, "tag_activity", questions, count_questions, every)
-    return warehouse.read(TAG_ACTIVITY).drop("year")
+    runner = StreamRunner(spark, data_dir, warehouse_dir, batches, every)
+    questions = runner.follow("questions").select(*_QUESTION, "view_count")
+    return runner.run("tag_activity", questions, count_questions).read(TAG_ACTIVITY).drop("year")
 
 
 def stream_answer_matching(
@@ -141,8 +138,7 @@ def stream_answer_matching(
     every: str | None = None,
 ) -> DataFrame:
     """Give arriving answers the tags of their question, holding them as orphans until that question arrives."""
-    warehouse, inputs = Warehouse(spark, warehouse_dir), Inputs(spark, data_dir)
-    questions = follow(inputs, warehouse, "questions", batches).select(*_QUESTION)
-    answers = follow(inputs, warehouse, "answers", batches).select(*_ANSWER)
-    run_stream(warehouse, "answer_matching", stack(questions, answers), match_answers, every)
-    return warehouse.read(MATCHED_ANSWERS).select("answer_id", "question_id", "tags", "delay_seconds", "is_orphan")
+    runner = StreamRunner(spark, data_dir, warehouse_dir, batches, every)
+    posts = stack(runner.follow("questions").select(*_QUESTION), runner.follow("answers").select(*_ANSWER))
+    tables = runner.run("answer_matching", posts, match_answers)
+    return tables.read(MATCHED_ANSWERS).select("answer_id", "question_id", "tags", "delay_seconds", "is_orphan")

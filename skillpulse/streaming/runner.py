@@ -4,86 +4,101 @@ import math
 from collections.abc import Callable
 from uuid import uuid4
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 
 from skillpulse.operators.records import empty_frame
 from skillpulse.runtime.files import Location
-from skillpulse.sources.inputs import Inputs
-from skillpulse.sources.landing import LANDED_READERS, Reader
+from skillpulse.sources.inputs import Folders, Inputs
+from skillpulse.sources.landing import LANDED_READERS
 from skillpulse.sources.schemas import INPUT_SCHEMAS
-from skillpulse.sources.warehouse import Transaction, Warehouse
+from skillpulse.sources.warehouse import Snapshot, Transaction, Warehouse
 
-# Into how many micro-batches the files that are waiting at the start are divided.
+# Into how many micro-batches a run divides the files that it finds.
 BATCHES = 3
-
-
-def follow(inputs: Inputs, warehouse: Warehouse, name: str, batches: int = BATCHES) -> DataFrame:
-    """An input table as a stream with its declared schema.
-
-    A folder of Parquet or landed files is followed as it grows. A table that is a single file cannot grow or be
-    read in parts, so it is cut into several files, once, and those are followed.
-    """
-    spark = inputs.spark
-
-    def read_parquet(reader: Reader, folder: str) -> DataFrame:
-        return reader.schema(INPUT_SCHEMAS[name]).parquet(folder)
-
-    if folder := inputs.locate(f"{name}.parquet"):
-        read = read_parquet
-        if folder.is_file():
-            folder = _cut_into_files(inputs, warehouse, name, batches * spark.sparkContext.defaultParallelism)
-    elif name in LANDED_READERS and (folder := inputs.locate(name)):
-        read = LANDED_READERS[name]
-    else:
-        raise FileNotFoundError(f"No files of {name} to follow in {', '.join(map(str, inputs.folders))}.")
-    waiting, _ = folder.usage()
-    per_batch = math.ceil(waiting / batches) if waiting else spark.sparkContext.defaultParallelism
-    return read(spark.readStream.option("maxFilesPerTrigger", per_batch).option("maxFileAge", "36500d"), str(folder))
-
-
-def run_stream(
-    warehouse: Warehouse,
-    name: str,
-    stream: DataFrame,
-    apply_batch: Callable[[Transaction, DataFrame], None],
-    every: str | None = None,
-) -> None:
-    """Work off what has landed, or with an interval such as '5 minutes' keep running.
-
-    Spark's checkpoint fixes which files belong to which batch. The batch's number is published together with
-    its tables, so a batch that Spark replays after a stop is either applied anew from scratch or known as done.
-    """
-    note = f"stream/{name}"
-
-    def commit(batch: DataFrame, batch_id: int) -> None:
-        with warehouse.transaction() as transaction:
-            if batch_id > transaction.notes.get(note, {}).get("batch_id", -1):
-                apply_batch(transaction, batch)
-                transaction.record(note, batch_id=batch_id)
-            elif batch_id == transaction.notes[note]["batch_id"]:
-                # The state of the stream itself only advances when the batch is computed.
-                batch.write.format("noop").mode("append").save()
-            else:
-                raise RuntimeError(f"The checkpoint of {name} is older than the warehouse's tables.")
-
-    trigger = {"processingTime": every} if every else {"availableNow": True}
-    writer = stream.writeStream.foreachBatch(commit).outputMode("update").trigger(**trigger)
-    query = writer.option("checkpointLocation", str(warehouse.root / "_streams" / name)).start()
-    try:
-        query.awaitTermination()
-    finally:
-        query.stop()
-    with warehouse.transaction() as transaction:
-        if note not in transaction.notes:
-            apply_batch(transaction, empty_frame(warehouse.spark, stream.schema))
-
-
-def _cut_into_files(inputs: Inputs, warehouse: Warehouse, name: str, files: int) -> Location:
-    note = f"landed/{name}"
-    with warehouse.transaction() as transaction:
-        if note not in transaction.notes:
-            table, folder = inputs[name], f"_landed/{name}-{uuid4().hex}"
-            rows_per_file = table.count() // files + 1
-            table.write.option("maxRecordsPerFile", rows_per_file).parquet(str(warehouse.root / folder))
-            transaction.record(note, folder=folder)
-    return warehouse.root / transaction.notes[note]["folder"]
+# However large the backlog, a batch is at most this many files per core, so that a stop loses little work.
+_MAX_FILES_PER_CORE = 16
+
+
+class StreamRunner:
+    """Works off the files that have landed, or with an interval `every` such as '5 minutes' keeps running."""
+
+    def __init__(
+        self, spark: SparkSession, data_dir: Folders, warehouse_dir: str | None, batches: int, every: str | None
+    ):
+        self.spark = spark
+        self.inputs = Inputs(spark, data_dir)
+        self.warehouse = Warehouse(spark, warehouse_dir)
+        self._batches = batches
+        self._every = every
+
+    def follow(self, name: str) -> DataFrame:
+        """An input table as a stream with its declared schema.
+
+        A folder of Parquet or landed files is followed as it grows. A table that is a single file cannot grow or
+        be read in parts, so it is cut into several files, once, and those are followed.
+        """
+        if stored := self.inputs.locate(f"{name}.parquet"):
+            folder = self._cut_into_files(name, stored) if stored.is_file() else stored
+            return self._reader(folder).schema(INPUT_SCHEMAS[name]).parquet(str(folder))
+        if name in LANDED_READERS and (folder := self.inputs.locate(name)):
+            return LANDED_READERS[name](self._reader(folder), str(folder))
+        raise FileNotFoundError(f"No files of {name} to follow in {', '.join(map(str, self.inputs.folders))}.")
+
+    def run(self, name: str, stream: DataFrame, apply_batch: Callable[[Transaction, DataFrame], None]) -> Snapshot:
+        """Apply the stream's batches to the warehouse, and return its tables as they are afterwards.
+
+        Spark's checkpoint fixes which files belong to which batch. The batch's number is published together with
+        its tables, so a batch that Spark replays after a stop is either applied anew or known to be done.
+        """
+        note = f"stream/{name}"
+
+        def commit(batch: DataFrame, batch_id: int) -> None:
+            with self.warehouse.transaction() as transaction:
+                done = transaction.notes.get(note, {}).get("batch_id", -1)
+                if batch_id > done:
+                    apply_batch(transaction, batch)
+                    transaction.record(note, batch_id=batch_id)
+                elif batch_id == done:
+                    # The state of the stream itself only advances when the batch is computed.
+                    batch.write.format("noop").mode("append").save()
+                else:
+                    raise RuntimeError(f"The checkpoint of {name} is older than the warehouse's tables.")
+
+        checkpoint = self.warehouse.root / "_streams" / name
+        if note in self.warehouse.snapshot().notes and not checkpoint.exists():
+            raise FileNotFoundError(f"The stream {name} has written tables, but its checkpoint {checkpoint} is gone.")
+        trigger = {"processingTime": self._every} if self._every else {"availableNow": True}
+        writer = stream.writeStream.foreachBatch(commit).outputMode("update").trigger(**trigger)
+        query = writer.option("checkpointLocation", str(checkpoint)).start()
+        try:
+            query.awaitTermination()
+        finally:
+            query.stop()
+
+        # If no file has landed yet, an empty batch creates the tables.
+        with self.warehouse.transaction() as transaction:
+            if note not in transaction.notes:
+                apply_batch(transaction, empty_frame(self.spark, stream.schema))
+        return self.warehouse.snapshot()
+
+    def _reader(self, folder: Location) -> DataStreamReader:
+        per_batch = _MAX_FILES_PER_CORE * self.spark.sparkContext.defaultParallelism
+        if not self._every:
+            files, _ = folder.usage()
+            per_batch = min(per_batch, math.ceil(max(files, 1) / self._batches))
+        # By default Spark passes over a file that is a week older than the newest one.
+        return self.spark.readStream.options(maxFilesPerTrigger=per_batch, maxFileAge="36500d")
+
+    def _cut_into_files(self, name: str, file: Location) -> Location:
+        note, (_, size) = f"landed/{name}", file.usage()
+        with self.warehouse.transaction() as transaction:
+            if note not in transaction.notes:
+                table = self.spark.read.schema(INPUT_SCHEMAS[name]).parquet(str(file))
+                folder = f"_landed/{name}-{uuid4().hex}"
+                rows_per_file = table.count() // (self._batches * self.spark.sparkContext.defaultParallelism) + 1
+                table.write.option("maxRecordsPerFile", rows_per_file).parquet(str(self.warehouse.root / folder))
+                transaction.record(note, folder=folder, size=size)
+        if transaction.notes[note]["size"] != size:
+            raise ValueError(f"{file} has changed since it was streamed. New rows must land as files in a folder.")
+        return self.warehouse.root / transaction.notes[note]["folder"]
