@@ -90,6 +90,7 @@ def ad_survival(spark: SparkSession, data_dir: Folders) -> DataFrame:
     by_tag = postings.withColumn("tag", tag).groupBy("job_id", "tag").agg(
         F.min("day").alias("opened"), F.max("day").alias("last_seen")
     )
+    # A job has at most one tag per registry entry, so its list is short however many rows it has.
     jobs = by_tag.groupBy("job_id").agg(
         F.min("opened").alias("opened"), F.max("last_seen").alias("last_seen"), F.collect_list("tag").alias("tags")
     )

@@ -1,3 +1,5 @@
+"""The command line."""
+
 import pytest
 
 from skillpulse import cli

@@ -1,3 +1,5 @@
+"""Graph algorithms against known answers and a direct solution."""
+
 from collections import Counter
 from itertools import combinations, pairwise
 from random import Random

@@ -1,3 +1,5 @@
+"""Loading and laying out search interest."""
+
 from datetime import date
 
 import pytest

@@ -1,3 +1,5 @@
+"""Purging, validating and comparing the snapshots of the job lake."""
+
 from datetime import date
 
 from skillpulse.plans.job_feed import POSTINGS

@@ -24,6 +24,7 @@ def test_files_are_read_whole_with_the_id_and_time_of_their_names(spark, tmp_pat
     line = {"request_id": "r1", "fetched_at": "2022-07-01T00:00:00", "keywords": ["Go", "C"], "points": points}
     put(tmp_path, "job_feed/july/20220702T051740.560295_17.xml", FEED)
     put(tmp_path, "qa_responses/20220702T060000_9_answers.json", answers[3])
+    # The broken second line is made up for the test.
     put(tmp_path, "interest_hourly/week.json", json.dumps(line) + "\n{cut off")
 
     inputs = Inputs(spark, tmp_path)
@@ -41,5 +42,6 @@ def test_a_misnamed_file_is_not_passed_over(spark, tmp_path):
 
 def test_files_can_be_followed_as_a_stream(spark, tmp_path):
     put(tmp_path, "job_feed/20220702T060000_1.xml", FEED)
+    # This cut-off document is made up for the test.
     put(tmp_path, "job_feed/20220702T060000_2.xml", FEED[:50])
     assert_rows(stream_job_feed_ingest(spark, tmp_path, batches=1), [(at("07-02 06:00"), 2, 1, 1, 0, 1, 1)])

@@ -1,3 +1,5 @@
+"""Loading and curating questions and answers."""
+
 from datetime import date
 
 import pytest
@@ -39,6 +41,7 @@ def test_the_log_widens_with_new_fields_and_loads_each_response_once(spark, tmp_
 
 
 def test_rejects_are_quarantined_with_their_reason(spark, tmp_path, warehouse, warehouse_dir):
+    # The cut-off and error bodies are made up for the test.
     bodies = [(2, "questions", at("07-02"), '{"items":[{"que'), (3, "questions", at("07-02"), '{"error_id":502}')]
     lake = write_lake(tmp_path / "lake", qa_responses=[response(1, item(1), {"question_id": 2}), *bodies, response(4)])
     assert question_ingest(spark, lake, warehouse_dir=warehouse_dir).count() == 1

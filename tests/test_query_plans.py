@@ -6,6 +6,7 @@ import pytest
 
 from skillpulse.defaults import RUN_DAY, START_DAY
 from skillpulse.functions.dates import Period
+from skillpulse.operators.postings import with_day
 from skillpulse.operators.posts import latest_questions
 from skillpulse.plans.job_feed import check_jobs
 from skillpulse.plans.mart import combine_series
@@ -36,6 +37,13 @@ def test_the_registry_and_the_period_reach_the_scan(inputs):
     assert "ReadSchema: struct<job_id:string,technology:string,salary_avg:double,request_date:timestamp_ntz>" in plan
 
 
+def test_the_period_skips_folders_of_the_warehouse_lake(inputs, warehouse):
+    two_days = with_day(inputs["job_postings"]).where("day IN ('2022-04-13', '2022-04-14')")
+    lake = warehouse.publish("job_postings", two_days, "day")
+    plan = physical_plan(job_demand(daily_offers(lake, inputs.registry), PERIOD))
+    assert re.search(r"PartitionFilters: \[[^]]*>= 2022-04-14", plan)
+
+
 def test_versions_are_narrowed_and_combined_before_the_shuffle(inputs):
     _, below_shuffle = physical_plan(latest_questions(inputs["questions"], "tags")).split("Exchange")
     assert "partial_max_by" in below_shuffle and "title" not in below_shuffle

@@ -1,3 +1,5 @@
+"""Keeping the registry and matching rows against it."""
+
 from datetime import date
 
 import pytest

@@ -1,3 +1,5 @@
+"""Publishing tables, finding inputs and using the shared folder."""
+
 from datetime import date
 from pathlib import Path
 from types import SimpleNamespace
