@@ -1,7 +1,8 @@
 """Recommending further skills that go with a set of skills.
 
-The model is two tables: association rules from one skill to another, and all skills in order of popularity
-to fill up with where the rules suggest too few.
+The model has association rules from one skill to another, and all skills in order of popularity to fill up with
+where the rules suggest too few. A job with very many skills would give too many rules to list, so the model keeps
+that job itself, and votes travel through it.
 """
 
 from datetime import date
@@ -14,7 +15,7 @@ from skillpulse.functions.dates import timestamp_literal
 from skillpulse.models.features import skill_sightings
 from skillpulse.models.store import report_quality
 from skillpulse.operators.graphs import both_directions
-from skillpulse.operators.pairs import pair_counts
+from skillpulse.operators.pairs import split_by_width, twin_items
 from skillpulse.operators.postings import skill_counts
 from skillpulse.operators.ranking import numbered, top_per_group
 from skillpulse.operators.records import stack
@@ -26,32 +27,60 @@ from skillpulse.sources.warehouse import Snapshot, Transaction, Warehouse
 NAME = "skill_recommendations"
 RULES = "skill_rules"
 POPULARITY = "skill_popularity"
+WIDE_JOBS = "skill_wide_jobs"
+WIDE_SKILLS = "skill_wide_skills"
 
 # A rule's confidence is the share of a skill's jobs that also have the partner. It is damped as if this many
 # more jobs had lacked the partner, so that a rare skill's chance companions do not dominate.
 _PRIOR_JOBS = 5
-_MIN_RULE_JOBS = 2
-_MIN_CONFIDENCE = 0.01
 
 
-def fit_recommender(transaction: Transaction, skills: DataFrame) -> None:
-    """Learn and store the model from stored `(job_id, skill)` rows."""
-    counts = skill_counts(skills)
+def fit_recommender(transaction: Transaction, skills: DataFrame, min_rule_jobs: int = 2) -> None:
+    """Learn and store the model from stored `(job_id, skill)` rows. A rule needs `min_rule_jobs` jobs behind it."""
+    counts = transaction.stage(skill_counts(skills))
+    pairs, wide = split_by_width(skills.select("job_id", "skill").toDF("basket", "item"))
+    weight = 1 / (F.col("job_count") + _PRIOR_JOBS)
 
     def write_rules() -> None:
-        pairs = pair_counts(skills.select("job_id", "skill").toDF("basket", "item"), _MIN_RULE_JOBS)
-        directed = both_directions(pairs).withColumnsRenamed({"node": "skill", "neighbour": "partner"})
-        confidence = F.col("together") / (F.col("job_count") + _PRIOR_JOBS)
-        rules = directed.join(counts, "skill").select("skill", "partner", confidence.alias("confidence"))
-        transaction.replace(RULES, rules.where(F.col("confidence") >= _MIN_CONFIDENCE))
+        directed = both_directions(pairs.where(F.col("together") >= min_rule_jobs)).toDF("together", "skill", "partner")
+        confidence = (F.col("together") * weight).alias("confidence")
+        transaction.replace(RULES, directed.join(counts, "skill").select("skill", "partner", confidence))
+
+    def write_wide_jobs() -> None:
+        """Skills of the very same wide jobs are twins. Each set of twins lies together, the most popular first."""
+        transaction.record(WIDE_JOBS, any=wide is not None)
+        if wide is not None:
+            twins = twin_items(wide).withColumnRenamed("item", "skill").join(counts, "skill")
+            placed = numbered(twins, ["twin", F.desc("job_count"), "skill"])
+            placed = transaction.replace(WIDE_SKILLS, placed.select("skill", "twin", "position", weight.alias("weight")))
+            spans = placed.read().groupBy("twin").agg(F.min("position").alias("first"), F.max("position").alias("last"))
+            transaction.replace(WIDE_JOBS, wide.select("basket", F.col("item").alias("twin")).join(spans, "twin"))
 
     run_together(
         transaction.spark,
         write_rules,
+        write_wide_jobs,
         lambda: transaction.replace(POPULARITY, numbered(counts, [F.desc("job_count"), "skill"])),
     )
 
 
+def _wide_job_votes(tables: Snapshot, known: DataFrame, others: DataFrame, count: int) -> DataFrame:
+    """What the rules of the wide jobs would add to the `others` candidates and to any skill that could beat them.
+
+    Twins all get the same, so beyond the other candidates only the first few of each set can win.
+    """
+    skills, jobs = tables.read(WIDE_SKILLS), tables.read(WIDE_JOBS)
+    weight = F.sum("weight").alias("weight")
+    sent = known.join(skills, "skill").groupBy("job_id", "twin").agg(weight)
+    passing = sent.join(jobs, "twin").groupBy("job_id", "basket").agg(weight)
+    received = passing.join(jobs, "basket").groupBy("job_id", "twin", "first", "last").agg(weight)
+
+    places = F.explode(F.sequence("first", F.least("last", F.col("first") + F.col("count") + count))).alias("position")
+    offered = received.join(known.groupBy("job_id").count(), "job_id").select("job_id", places).join(skills, "position")
+    candidates = stack(offered, others.join(skills, "skill")).select("job_id", "skill", "twin").distinct()
+    return candidates.join(received, ["job_id", "twin"]).select("job_id", "skill", F.col("weight").alias("confidence"))
+
+
 def recommend(tables: Snapshot, known: DataFrame, count: int = 5, use_rules: bool = True) -> DataFrame:
     """The `count` skills `recommended` by the stored model for each job of `(job_id, skill)` rows, best first.
 
@@ -66,6 +95,8 @@ def recommend(tables: Snapshot, known: DataFrame, count: int = 5, use_rules: boo
     if use_rules:
         suggested = known.join(tables.read(RULES), "skill")
         votes.append(suggested.select("job_id", F.col("partner").alias("skill"), "confidence"))
+        if tables.notes[WIDE_JOBS]["any"]:
+            votes.append(_wide_job_votes(tables, known, stack(*votes).select("job_id", "skill"), count))
     candidates = stack(*votes).groupBy("job_id", "skill").agg(
         F.round(F.sum("confidence"), 9).alias("score"),
         F.min("position").alias("popularity"),

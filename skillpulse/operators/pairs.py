@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from skillpulse.operators.graphs import both_directions
 from skillpulse.operators.records import stack
+from skillpulse.operators.skew import HotKeys
 from skillpulse.runtime.scratch import materialize
 
 # The most items of one basket that are ever gathered in one row.
@@ -25,6 +26,17 @@ def split_by_width(members: DataFrame, narrow: int = NARROW_WIDTH) -> tuple[Data
     return _narrow_counts(members.join(wide, "basket", "left_anti")), members.join(wide, "basket")
 
 
+def twin_items(members: DataFrame) -> DataFrame:
+    """A stored row per `item` with its number of `baskets` and its `twin`: the first item in exactly the same ones.
+
+    Twins relate alike to every other item, so one can stand for all. Baskets are compared by two 64-bit digests.
+    """
+    digests = [F.bit_xor(F.xxhash64(F.lit(seed), "basket")) for seed in (1, 2)]
+    items = materialize(members.groupBy("item").agg(F.count("*").alias("baskets"), F.concat_ws(" ", *digests).alias("set")))
+    firsts = items.groupBy("set").agg(F.min("item").alias("twin"))
+    return materialize(HotKeys.find(items, "set").join(items, firsts).drop("set"))
+
+
 def pair_counts(members: DataFrame, min_count: int, narrow: int = NARROW_WIDTH) -> DataFrame:
     """Count the baskets that hold both `item_a` and `item_b`, for pairs found `together` in `min_count` or more.
 

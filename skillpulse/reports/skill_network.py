@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skillpulse.operators.graphs import connected_components
-from skillpulse.operators.pairs import pair_counts
+from skillpulse.operators.pairs import pair_counts, twin_items
 from skillpulse.operators.postings import job_skills, skill_counts
 from skillpulse.operators.skew import HotKeys
 from skillpulse.runtime.scratch import materialize
@@ -17,7 +17,7 @@ MIN_SHARED_JOBS = 2
 
 def skill_pairs(skills: DataFrame, min_jobs: int = MIN_SHARED_JOBS) -> DataFrame:
     """The pairs that at least `min_jobs` of the stored `job_skills` share, with each skill's own count."""
-    counts = skill_counts(skills)
+    counts = materialize(skill_counts(skills))
     members = skills.select(F.col("job_id").alias("basket"), F.col("skill").alias("item"))
     pairs = pair_counts(members, min_jobs).toDF("skill_a", "skill_b", "jobs_both")
     counted = pairs.join(counts.toDF("skill_a", "jobs_a"), "skill_a").join(counts.toDF("skill_b", "jobs_b"), "skill_b")
@@ -39,19 +39,21 @@ def technology_stacks(
 ) -> DataFrame:
     """Group skills into stacks, each named after its first skill.
 
-    Two skills are linked if enough of the jobs with either have both. A stack is whatever links connect.
+    Two skills are linked if enough of the jobs with either have both. A stack is whatever links connect. Skills of
+    exactly the same jobs are linked without being paired, so jobs that share a long list cost no more than its length.
     """
     skills = _stored_skills(spark, data_dir)
-    links = skill_pairs(skills, min_jobs).where(F.col("jobs_both") * 100 >= F.col("jobs_either") * min_overlap_percent)
-    components = connected_components(links.select("skill_a", "skill_b").toDF("item_a", "item_b"))
-    sizes = components.groupBy("component").agg(F.count("*").alias("size"))
-    linked = HotKeys.find(components, "component").join(components, sizes).withColumnRenamed("node", "skill")
-    return skill_counts(skills).join(linked, "skill", "left").select(
-        "skill",
-        F.coalesce("component", "skill").alias("stack_name"),
-        F.coalesce("size", F.lit(1)).alias("stack_size"),
-        "job_count",
-    )
+    twins = twin_items(skills.toDF("basket", "item")).toDF("skill", "job_count", "node")
+    can_link = (F.col("job_count") >= min_jobs) & F.lit(min_overlap_percent <= 100)
+    standing = materialize(skills.join(twins.where(can_link & (F.col("skill") == F.col("node"))), "skill", "left_semi"))
+    is_link = F.col("jobs_both") * 100 >= F.col("jobs_either") * min_overlap_percent
+    links = skill_pairs(standing, min_jobs).where(is_link).select("skill_a", "skill_b")
+    components = connected_components(links.toDF("item_a", "item_b"))
+
+    name = F.when(can_link, F.coalesce("component", "node")).otherwise(F.col("skill"))
+    named = materialize(twins.join(components, "node", "left").withColumn("stack_name", name))
+    sizes = named.groupBy("stack_name").agg(F.count("*").alias("stack_size"))
+    return HotKeys.find(named, "stack_name").join(named, sizes).select("skill", "stack_name", "stack_size", "job_count")
 
 
 def frequent_skill_sets(
