@@ -72,6 +72,7 @@ def _converge(
     links = stack(links, nodes.select("node", F.col("node").alias("neighbour"), F.lit(0).alias("weight")))
     sweeps_per_pass = _SWEEPS_PER_PASS if wide is None else 1
     hubs = HotKeys.from_counts(nodes, "node", "neighbours")
+    widest = None if wide is None else HotKeys.find(wide, "basket")
 
     start = F.lit(1 / total_strength)
     state = nodes.select("node", start.alias("value"), start.alias("previous"))
@@ -80,7 +81,7 @@ def _converge(
         for stretch in islice(stretches, sweeps_per_pass):
             messages = hubs.join(links, state.select("node", "value", "previous").hint("shuffle_hash"))
             if wide is not None:
-                messages = stack(messages, _basket_messages(wide, state))
+                messages = stack(messages, _basket_messages(wide, state, widest))
             state = _sweep(messages, (1 - damping) / size, damping, stretch)
         check = Observation()
         state = scratch.keep(state.observe(check, _is_within(tolerance, damping).alias("converged")))
@@ -88,11 +89,11 @@ def _converge(
             return state
 
 
-def _basket_messages(wide: DataFrame, state: DataFrame) -> DataFrame:
+def _basket_messages(wide: DataFrame, state: DataFrame, widest: HotKeys) -> DataFrame:
     valued = wide.join(state, "node")
     totals = valued.groupBy("basket").agg(F.sum("value").alias("total"))
     mean_of_others = (F.col("total") - F.col("value")) / F.col("weight")
-    return valued.join(totals, "basket").select(
+    return widest.join(valued, totals).select(
         F.col("node").alias("neighbour"), "weight", mean_of_others.alias("value")
     )
 

@@ -36,8 +36,9 @@ def ranked_by_count(frame: DataFrame, groups: Sequence[str], count: str) -> Data
     """Add `rank`: 1 plus the number of rows in the group with a greater count, so that ties share a rank.
 
     Only the different counts are sorted. Counts that add up to n take fewer than sqrt(2n) different values.
+    Their ranks are written down, so that Spark can split the join for a count that most rows have.
     """
     ties = frame.groupBy(*groups, count).agg(F.count("*").alias("_tied"))
     descending = Window.partitionBy(*groups).orderBy(F.desc(count))
     rank = F.sum("_tied").over(descending) - F.col("_tied") + 1
-    return frame.join(ties.select(*groups, count, rank.cast("int").alias("rank")), [*groups, count])
+    return frame.join(materialize(ties.select(*groups, count, rank.cast("int").alias("rank"))), [*groups, count])

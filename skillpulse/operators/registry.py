@@ -36,11 +36,11 @@ class Registry:
     def __init__(self, table: DataFrame):
         self.table = table
         self._order = [F.asc("import_ts"), F.desc("posting_count"), F.asc("technology")]
-        head = table.orderBy(*self._order).select("technology").head(INLINE_LIMIT + 1)
+        head = table.orderBy(*self._order).select("technology", F.lower("technology")).head(INLINE_LIMIT + 1)
         self._is_inlined = len(head) <= INLINE_LIMIT
         self._all_names = [row.technology for row in head]
         self._technologies = [name for name in self._all_names if name]
-        self._keywords = list(dict.fromkeys(name.lower() for name in self._technologies))
+        self._keywords = list(dict.fromkeys(keyword for _, keyword in head if keyword))
 
     @cached_property
     def entries(self) -> DataFrame:

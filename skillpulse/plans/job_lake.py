@@ -1,5 +1,6 @@
 """Upkeep of the job lake, and the histories that are derived from its full daily snapshots."""
 
+from bisect import bisect_left
 from datetime import date
 from functools import reduce
 from operator import or_
@@ -94,8 +95,10 @@ def posting_validation(spark: SparkSession, data_dir: Folders, *, warehouse_dir:
 def snapshot_changes(postings: DataFrame) -> DataFrame:
     """What happened to each job from one snapshot day to the next. Days without a snapshot are skipped."""
     postings = with_day(postings)
-    days = F.lit(sorted(partition_values(postings, "day"))).cast("array<date>")
-    turns = _fact_turns(postings.withColumn("step", F.array_position(days, F.col("day")).cast("int") - 1))
+    calendar = sorted(partition_values(postings, "day")) or [date.min]
+    days, elapsed = F.lit(calendar), [(day - calendar[0]).days for day in calendar]
+    steps = F.lit([bisect_left(elapsed, distance) for distance in range(elapsed[-1] + 1)])
+    turns = _fact_turns(postings.withColumn("step", F.get(steps, F.datediff("day", days[0]))))
 
     kind, starts, step, is_online = F.col("kind"), F.col("starts"), F.col("step"), F.col("is_online")
     changes = turns.where(step.between(1, F.size(days) - 1)).groupBy("job_id", "step").agg(

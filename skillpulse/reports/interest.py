@@ -38,7 +38,6 @@ CHART_KEYWORDS = (
 )
 # How many of them the first of the two charts shows.
 FIRST_PANEL_SIZE = 5
-MAX_COLUMNS = 1000
 
 
 def keyword_column(keyword: str) -> str:
@@ -61,10 +60,9 @@ def chart_keywords(keywords: Sequence[str], registry: Registry) -> Sequence[str]
     """The keywords given, or without any, all tracked ones in alphabetical order."""
     if keywords:
         return keywords
-    tracked = registry.keywords().orderBy("keyword").head(MAX_COLUMNS + 1)
-    if not 0 < len(tracked) <= MAX_COLUMNS:
-        raise ValueError(f"A matrix needs 1 to {MAX_COLUMNS} keywords. Name those that it should show.")
-    return [row.keyword for row in tracked]
+    if not registry.has_keywords():
+        raise ValueError("The registry has no keywords. Name those that the matrix should show.")
+    return sorted(row.keyword for row in registry.keywords().collect())
 
 
 def publish_matrix(warehouse: Warehouse, name: str, matrix: DataFrame) -> DataFrame:
