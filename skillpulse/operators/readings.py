@@ -44,11 +44,15 @@ def melt_responses(responses: DataFrame, *columns: str) -> DataFrame:
     return readings.where(F.col("ts").isNotNull() & F.col("score").isNotNull())
 
 
-def tag_readings(responses: DataFrame, registry: Registry) -> DataFrame:
-    """The readings `(tag, ts, score)` of the responses about one tracked keyword, in whatever case."""
-    tag = F.lower(keyword_at(0))
-    singles = responses.where(is_single() & registry.is_keyword(tag)).withColumn("keywords", F.array(tag))
-    return melt_responses(singles).withColumnRenamed("keyword", "tag")
+def single_readings(responses: DataFrame, *columns: str) -> DataFrame:
+    """The readings `(tag, ts, score)` of the responses about one keyword, which in lower case is the tag."""
+    singles = responses.where(is_single()).withColumn("keywords", F.array(F.lower(keyword_at(0))))
+    return melt_responses(singles, *columns).withColumnRenamed("keyword", "tag")
+
+
+def tag_readings(responses: DataFrame, registry: Registry, *columns: str) -> DataFrame:
+    """The `single_readings` of the tracked keywords."""
+    return single_readings(responses.where(registry.is_keyword(F.lower(keyword_at(0)))), *columns)
 
 
 def pairwise_scores(responses: DataFrame, registry: Registry) -> DataFrame:

@@ -30,6 +30,8 @@ def widened(stored: StructType, arriving: StructType) -> StructType:
 
 def conform(frame: DataFrame, schema: StructType) -> DataFrame:
     """Exactly the columns of `schema`. Absent columns and values that cannot take their type become null."""
+    if frame.schema.simpleString() == schema.simpleString():
+        return frame
     types = {field.name.lower(): field.dataType.simpleString() for field in frame.schema}
 
     def fitted(name: str, data_type: DataType) -> Column:

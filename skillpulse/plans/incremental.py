@@ -1,30 +1,86 @@
 """Steps that bring a stored table up to date at a cost that follows the change rather than the table."""
 
 from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skillpulse.functions.dates import month_start
+from skillpulse.operators.lookup import Lookup
 from skillpulse.operators.postings import with_day
 from skillpulse.operators.posts import VERSION, latest_posts
-from skillpulse.operators.records import stack
-from skillpulse.operators.versions import compare_versions, signed_changes
+from skillpulse.operators.records import conform, empty_frame, stack
+from skillpulse.operators.versions import compare_versions, latest_versions, signed_changes
 from skillpulse.sources.inputs import Inputs
-from skillpulse.sources.warehouse import Transaction
+from skillpulse.sources.warehouse import Snapshot, Transaction
 
-ID_BLOCK = "id_block"
-# How many appends a block of versions takes before it is rewritten without the displaced ones.
+# How many appends the changes of a keyed table take before they are gathered in one write.
 MAX_APPENDS = 16
+# The changes are merged into the table once they are this share of its rows, so a row is rewritten rarely.
+MERGE_SHARE = 0.25
 
 
-def id_block(key: str) -> Column:
-    """The partition of a table that is updated by post id.
+@dataclass(frozen=True)
+class KeyedTable:
+    """A table with one row per key, of which an update writes only the rows that change.
 
-    Ids grow with time, so runs of a million ids share a partition and fresh posts touch few of them. The runs
-    are dealt out to 256 partitions, which bounds the number of folders whatever the ids are.
+    They are appended to the table `<name>_changes`, sorted by key, and take effect when the table is read.
     """
-    return F.pmod(F.shiftright(key, 20), F.lit(256)).cast("int")
+
+    name: str
+    keys: tuple[str, ...]
+
+    @property
+    def _changes(self) -> str:
+        return f"{self.name}_changes"
+
+    def read(self, tables: Snapshot, lookup: Lookup | None = None) -> DataFrame:
+        """The current rows, or those of them that a lookup finds."""
+        narrow = lookup.among if lookup else lambda rows: rows
+        merged = narrow(tables.read(self.name))
+        if not tables.notes[self._changes]["changed_rows"]:
+            return merged
+        changes = tables.read(self._changes)
+        latest = narrow(latest_versions(changes, self.keys, ["_turn"])).where(~F.col("_is_removal"))
+        return stack(merged.join(changes, list(self.keys), "left_anti"), latest.drop("_turn", "_is_removal"))
+
+    def find(self, tables: Snapshot, wanted: DataFrame) -> DataFrame:
+        """The current rows, if any, with the keys of the stored table `wanted`, in its columns."""
+        if not tables.has(self.name):
+            return empty_frame(tables.spark, wanted.schema)
+        return conform(self.read(tables, Lookup(wanted, *self.keys)), wanted.schema)
+
+    def replace(self, transaction: Transaction, rows: DataFrame) -> None:
+        written = transaction.replace(self.name, rows.sortWithinPartitions(*self.keys))
+        transaction.record(self._changes, keys=self.keys, merged_rows=written.rows, changed_rows=0, turns=0)
+
+    def update(self, transaction: Transaction, rows: DataFrame, removed: DataFrame | None = None) -> None:
+        """Put `rows` in the place of those with their keys, and drop the keys of `removed`, which are others."""
+        if not transaction.has(self.name):
+            return self.replace(transaction, rows)
+        state = transaction.notes[self._changes]
+        changes = rows.withColumn("_is_removal", F.lit(False))
+        if removed is not None:
+            changes = stack(changes, removed.select(*self.keys, F.lit(True).alias("_is_removal")))
+        changes = changes.withColumn("_turn", F.lit(state["turns"]))
+
+        if state["turns"] % MAX_APPENDS:
+            held, write = state["changed_rows"], transaction.append
+        else:
+            held, write = 0, transaction.replace
+            if state["changed_rows"]:
+                changes = latest_versions(stack(transaction.read(self._changes), changes), self.keys, ["_turn"])
+        changed_rows = held + write(self._changes, changes.sortWithinPartitions(*self.keys)).rows
+        transaction.record(self._changes, **state | {"changed_rows": changed_rows, "turns": state["turns"] + 1})
+        if changed_rows > MERGE_SHARE * state["merged_rows"]:
+            self.replace(transaction, self.read(transaction))
+
+
+def read_current(tables: Snapshot, name: str) -> DataFrame:
+    """Any table of a warehouse, with its pending changes if it is a keyed one."""
+    state = tables.notes.get(f"{name}_changes")
+    return KeyedTable(name, tuple(state["keys"])).read(tables) if state else tables.read(name)
 
 
 def partition_values(frame: DataFrame, partition_by: str) -> list:
@@ -49,12 +105,12 @@ def take_over(transaction: Transaction, inputs: Inputs, name: str) -> None:
 
 
 def not_yet_loaded(transaction: Transaction, ledger: str, payloads: DataFrame, key: str) -> DataFrame:
-    """The payloads whose id is not in the ledger table, of which only their range of ids is read."""
+    """The payloads whose id is not in the ledger table. Only ids are compared; bodies are read for new ones alone."""
     if not transaction.has(ledger):
         return payloads
-    lowest, highest = payloads.agg(F.min(key), F.max(key)).first()
-    loaded = transaction.read(ledger).select(key).where(F.col(key).between(F.lit(lowest), F.lit(highest)))
-    return payloads.join(loaded, key, "left_anti")
+    landed = transaction.stage(payloads.select(key).distinct())
+    loaded = Lookup(landed, key).in_range(transaction.read(ledger))
+    return Lookup(transaction.stage(landed.join(loaded, key, "left_anti")), key).among(payloads)
 
 
 def refresh_daily_summary(
@@ -96,22 +152,30 @@ def remember_new_rows(transaction: Transaction, name: str, rows: DataFrame) -> D
     return transaction.append(name, fresh, "month").read().drop("month")
 
 
+def version_changes(transaction: Transaction, table: KeyedTable, arrivals: DataFrame) -> DataFrame:
+    """The arriving post versions that are later than the table's, with `sign` 1, and those they displace, with -1."""
+    [key] = table.keys
+    arrived = transaction.stage(latest_posts(arrivals, key))
+    return transaction.stage(signed_changes(compare_versions(table.find(transaction, arrived), arrived, key, VERSION)))
+
+
 def track_versions(transaction: Transaction, name: str, arrivals: DataFrame, key: str) -> DataFrame:
-    """Find the arriving post versions that are later than any that a table holds, and add them to it.
+    """Keep the latest version of each post in a keyed table, and return the `version_changes` that arrivals cause."""
+    table = KeyedTable(name, (key,))
+    changes = version_changes(transaction, table, arrivals)
+    table.update(transaction, changes.where(F.col("sign") > 0).drop("sign"))
+    return changes
 
-    Returns those with `sign` 1, and the versions that they displace with `sign` -1. Displaced versions stay in
-    the table until their block has gathered many appends, so most calls write no more than what changed.
-    """
-    arrived = transaction.stage(latest_posts(arrivals, key).withColumn(ID_BLOCK, id_block(key)))
-    stored = transaction.read_or_empty(name, arrived.schema, partition_values(arrived, ID_BLOCK))
-    current = latest_posts(stored.join(arrived, key, "left_semi"), key)
-    changes = transaction.stage(signed_changes(compare_versions(current, arrived, key, VERSION)))
-    transaction.append(name, changes.where(F.col("sign") > 0).drop("sign"), ID_BLOCK)
 
-    crowded = [block for block, appends in transaction.partitions(name).items() if len(appends) > MAX_APPENDS]
-    if crowded:
-        transaction.replace_partitions(name, latest_posts(transaction.read(name, crowded), key), ID_BLOCK, crowded)
-    return changes.drop(ID_BLOCK)
+def summed(rows: DataFrame, counts: Sequence[str]) -> DataFrame:
+    """The totals of `counts` for each combination of the other columns."""
+    keys = [column for column in rows.columns if column not in counts]
+    return rows.groupBy(*keys).agg(*(F.sum(count).alias(count) for count in counts))
+
+
+def net_changes(changes: DataFrame, counts: Sequence[str]) -> DataFrame:
+    """The `summed` signed counts that do not cancel out."""
+    return summed(changes, counts).where(F.exists(F.array(*counts), lambda count: count != 0))
 
 
 def add_to_counts(
@@ -121,13 +185,8 @@ def add_to_counts(
 
     A row whose first count falls to zero is removed.
     """
-    keys = [column for column in changes.columns if column not in counts]
-
-    def summed(rows: DataFrame) -> DataFrame:
-        return rows.groupBy(*keys).agg(*(F.sum(count).alias(count) for count in counts))
-
-    net = transaction.stage(summed(changes).where(F.exists(F.array(*counts), lambda count: count != 0)))
+    net = transaction.stage(net_changes(changes, counts))
     touched = partition_values(net, partition_by)
-    updated = summed(stack(transaction.read_or_empty(name, net.schema, touched), net))
+    updated = summed(stack(transaction.read_or_empty(name, net.schema, touched), net), counts)
     transaction.replace_partitions(name, updated.where(F.col(counts[0]) != 0), partition_by, touched)
     return touched

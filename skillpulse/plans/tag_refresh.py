@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from skillpulse.defaults import RUN_DAY, START_DAY
 from skillpulse.functions.dates import Period, timestamp_literal
 from skillpulse.operators.posts import VERSION, latest_questions
-from skillpulse.plans.incremental import ID_BLOCK, add_to_counts, id_block, track_versions
+from skillpulse.plans.incremental import KeyedTable, add_to_counts, read_current, track_versions
 from skillpulse.plans.staging import mention_counts, with_each_mention
 from skillpulse.sources.inputs import Folders, Inputs
 from skillpulse.sources.warehouse import Transaction, Warehouse
@@ -28,13 +28,12 @@ def stage_mentions(transaction: Transaction, questions: DataFrame, period: Perio
     if covered == wanted:
         return
     if covered is None:
-        versions = latest_questions(questions).withColumn(ID_BLOCK, id_block("question_id"))
-        stored = transaction.replace(COUNTED_VERSIONS, versions, ID_BLOCK).read()
-        transaction.replace(TAG_MENTIONS, mention_counts(stored, period), "day")
+        KeyedTable(COUNTED_VERSIONS, ("question_id",)).replace(transaction, latest_questions(questions))
+        transaction.replace(TAG_MENTIONS, mention_counts(read_current(transaction, COUNTED_VERSIONS), period), "day")
     else:
         earlier = Period(**{end: date.fromisoformat(day) for end, day in covered.items()})
         is_wanted = period.holds_epoch("creation_date")
-        moved = transaction.read(COUNTED_VERSIONS).where(is_wanted != earlier.holds_epoch("creation_date"))
+        moved = read_current(transaction, COUNTED_VERSIONS).where(is_wanted != earlier.holds_epoch("creation_date"))
         _count_changes(transaction, moved.withColumn("sign", F.when(is_wanted, 1).otherwise(-1)))
     transaction.record(TAG_MENTIONS, **wanted)
 

@@ -13,7 +13,7 @@ from skillpulse.functions.dates import Period, week_start
 from skillpulse.operators.records import stack
 from skillpulse.operators.series import days_around, forward_fill
 from skillpulse.plans.mart import align_series, combine_series
-from skillpulse.plans.staging import daily_series
+from skillpulse.plans.staging import daily_offers, daily_series
 from skillpulse.runtime.session import run_together
 from skillpulse.sources.inputs import Folders, Inputs
 from skillpulse.sources.warehouse import Warehouse
@@ -54,14 +54,14 @@ def mart_fill_audit(
     return forward_fill(aligned.withColumns(observed), list(observed)).select("day", "tag", *ages)
 
 
-def weekly_totals(interest: DataFrame, demand: DataFrame, activity: DataFrame) -> DataFrame:
+def weekly_totals(interest: DataFrame, offers: DataFrame, activity: DataFrame) -> DataFrame:
     """The three unfilled series per `week_start` and `tag`.
 
     `open_ads` is the mean over the days on which the job feed was loaded, so a missed load does not lower it.
+    `salary_avg` is the mean over the week's `daily_offers` that state a salary.
     """
-    days = stack(interest, demand, activity).withColumn("week_start", week_start("day"))
+    days = stack(interest, offers, activity).withColumn("week_start", week_start("day"))
     job_day = F.when(F.col("job_count").isNotNull(), F.col("day"))
-    salaried_ads = F.sum(F.when(F.col("salary_avg").isNotNull(), F.col("job_count")))
     return (
         days.withColumn("snapshot_days", F.size(F.collect_set(job_day).over(Window.partitionBy("week_start"))))
         .groupBy("week_start", "tag")
@@ -69,7 +69,7 @@ def weekly_totals(interest: DataFrame, demand: DataFrame, activity: DataFrame) -
             F.avg("interest").alias("search_interest"),
             F.coalesce(F.sum("qa_count"), F.lit(0)).alias("mentions"),
             F.try_divide(F.coalesce(F.sum("job_count"), F.lit(0)), F.max("snapshot_days")).alias("open_ads"),
-            (F.sum(F.col("salary_avg") * F.col("job_count")) / salaried_ads).alias("salary_avg"),
+            F.try_divide(F.sum(F.col("salary_avg") * F.col("salaries")), F.sum("salaries")).alias("salary_avg"),
         )
     )
 
@@ -100,9 +100,11 @@ def dashboard_extracts(
             .withColumn(f"{prefix}_share_change", share - F.max(share).over(week_before))
         )
 
-    series = daily_series(Inputs(spark, data_dir), Period.until(start_day, run_day))
+    inputs, period = Inputs(spark, data_dir), Period.until(start_day, run_day)
+    interest, _, activity = daily_series(inputs, period)
+    offers = daily_offers(inputs["job_postings"], inputs.registry).where(period.holds_day("day"))
     with Warehouse(spark, warehouse_dir).transaction() as transaction:
-        weekly = transaction.stage(weekly_totals(*series))
+        weekly = transaction.stage(weekly_totals(interest, offers, activity))
         community, job_market = run_together(
             spark,
             lambda: transaction.replace(COMMUNITY_EXTRACT, extract(weekly, "community", "mentions", "search_interest")),

@@ -9,7 +9,7 @@ from skillpulse.defaults import RUN_TIME
 from skillpulse.functions.dates import day_of, epoch_day, timestamp_literal
 from skillpulse.operators.posts import tag_question_counts
 from skillpulse.operators.records import stack
-from skillpulse.plans.qa_curation import curation_figures, summarise_threads
+from skillpulse.plans.qa_curation import counted_latest, curation_figures, summarise_threads
 from skillpulse.plans.qa_ingest import (
     POST_LOGS,
     item_defect,
@@ -30,7 +30,9 @@ def qa_load_audit(
 ) -> DataFrame:
     """Account for every row of both logs as a duplicate, pruned or kept, and add the figures to the audit table."""
     inputs = Inputs(spark, data_dir)
-    threads = summarise_threads(inputs["questions"], inputs["answers"], inputs.registry)
+    questions = counted_latest(inputs["questions"], "question_id", "tags")
+    answers = counted_latest(inputs["answers"], "answer_id", "question_id")
+    threads = summarise_threads(questions, answers, inputs.registry)
     figures = curation_figures(threads).drop("posts_backfilled")
     with Warehouse(spark, warehouse_dir).transaction() as transaction:
         written = transaction.append(LOAD_AUDIT, figures.withColumn("run_time", timestamp_literal(run_time)))

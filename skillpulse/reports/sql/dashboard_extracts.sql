@@ -1,19 +1,26 @@
 WITH days AS (
          SELECT *, date_trunc('week', day)::DATE AS week_start
          FROM $interest_daily_index
-         FULL JOIN (SELECT day, tag, job_count, salary_avg FROM $job_demand_index) USING (day, tag)
+         FULL JOIN (SELECT day, tag, job_count FROM $job_demand_index) USING (day, tag)
          FULL JOIN (SELECT day, tag, qa_count FROM $qa_activity_index) USING (day, tag)
      ),
      loads AS (SELECT week_start, count(DISTINCT day) AS snapshot_days FROM days WHERE job_count > 0 GROUP BY 1),
+     salaries AS (
+         SELECT date_trunc('week', day)::DATE AS week_start, tag, avg(salary) AS salary_avg
+         FROM $tracked_offers
+         JOIN $reporting_period ON day BETWEEN first_day AND last_day
+         GROUP BY ALL
+     ),
      weekly AS (
          SELECT week_start,
                 tag,
                 coalesce(sum(qa_count), 0)::BIGINT AS mentions,
                 avg(interest) AS search_interest,
                 coalesce(sum(job_count), 0) / any_value(snapshot_days) AS open_ads,
-                sum(salary_avg * job_count) / sum(job_count) FILTER (salary_avg IS NOT NULL) AS salary_avg
+                any_value(salary_avg) AS salary_avg
          FROM days
          LEFT JOIN loads USING (week_start)
+         LEFT JOIN salaries USING (week_start, tag)
          GROUP BY week_start, tag
      ),
      shares AS (

@@ -1,5 +1,6 @@
 """Small-file operations on whatever storage the session is configured for: HDFS, object stores, disk."""
 
+from pathlib import Path
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -39,12 +40,8 @@ class Location:
 
     def names(self, pattern: str) -> list[str]:
         """The sorted names in this folder that match a glob pattern."""
-        return [match.getPath().getName() for match in self._matches(pattern)]
-
-    def last_name(self, pattern: str) -> str | None:
-        """The greatest name in this folder that matches a glob pattern."""
-        matches = self._matches(pattern)
-        return matches[len(matches) - 1].getPath().getName() if matches else None
+        file_system, path = (self / pattern)._resolve()
+        return [match.getPath().getName() for match in file_system.globStatus(path) or []]
 
     def read_text(self) -> str:
         file_system, path = self._resolve()
@@ -54,21 +51,27 @@ class Location:
         finally:
             stream.close()
 
-    def create_text(self, text: str) -> None:
-        """Create this file so that it appears with all of its text or not at all. It must not exist yet."""
+    def replace_text(self, text: str) -> None:
+        """Give this file a new text by renaming a draft over it, so that no reader sees it half written."""
         file_system, path = self._resolve()
         draft = path.suffix(f".{uuid4().hex}.draft")
+        if file_system.getUri().getScheme() == "file":
+            # On a disk, Hadoop would rename the file and its checksum in two steps.
+            local_draft, local_path = (Path(file_system.makeQualified(p).toUri().getPath()) for p in (draft, path))
+            local_draft.parent.mkdir(parents=True, exist_ok=True)
+            local_draft.write_text(text, encoding="utf-8")
+            local_draft.replace(local_path)
+            return
         stream = file_system.create(draft)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
-        if file_system.exists(path) or not file_system.rename(draft, path):
-            raise FileExistsError(self._text)
-
-    def _matches(self, pattern: str):
-        file_system, path = (self / pattern)._resolve()
-        return file_system.globStatus(path) or []
+        context = self._spark.sparkContext
+        hadoop = context._jvm.org.apache.hadoop.fs
+        options = context._gateway.new_array(hadoop.Options.Rename, 1)
+        options[0] = hadoop.Options.Rename.OVERWRITE
+        hadoop.FileContext.getFileContext(file_system.getUri(), file_system.getConf()).rename(draft, path, options)
 
     def _resolve(self):
         context = self._spark.sparkContext

@@ -54,8 +54,11 @@ LANDED_READERS = {
 
 
 def _whole_files(reader: Reader, folder: str, pattern: str) -> DataFrame:
-    files = reader.text(folder, wholetext=True, pathGlobFilter=pattern, recursiveFileLookup=True)
-    return files.select(F.col("_metadata.file_name").alias("file_name"), F.col("value").alias("body"))
+    """A file is opened only by queries that use its body, so finding the new ids costs no more than a listing."""
+    columns = "path string, modificationTime timestamp, length long, content binary"
+    files = reader.load(folder, "binaryFile", columns, pathGlobFilter=pattern, recursiveFileLookup=True)
+    body = F.regexp_replace(F.col("content").cast("string"), r"^\uFEFF", "")
+    return files.select(F.col("_metadata.file_name").alias("file_name"), body.alias("body"))
 
 
 def _name_part(pattern: str, group: int) -> Column:

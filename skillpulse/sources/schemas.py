@@ -89,6 +89,20 @@ ANSWERS = record(
     fetched_at=TIMESTAMP,
 )
 
+# Fields that some posts have. A log gets such a column, in this type, with the first post that has the field.
+OPTIONAL_POST_FIELDS = record(
+    tags=STRING,
+    title=STRING,
+    bounty_amount=LONG,
+    bounty_closes_date=LONG,
+    community_owned_date=LONG,
+    locked_date=LONG,
+    protected_date=LONG,
+    owner_accept_rate=LONG,
+    owner_link=STRING,
+    owner_profile_image=STRING,
+)
+
 # A dump of the Q&A site's questions, one nested row each.
 QUESTION_ARCHIVE = record(
     question_id=LONG,

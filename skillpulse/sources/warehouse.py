@@ -1,24 +1,23 @@
-"""The folder of Parquet tables that the jobs write.
+"""The folder of Parquet tables that the jobs write, and the one step that publishes them.
 
-Overwriting Parquet in place loses the table when the job stops midway. So Spark always writes to a new
-folder, and a small catalog file written last says which folders make up each table::
+Overwriting Parquet in place loses the table when the job stops midway. So Spark always writes to the next
+numbered folder, and one small file, replaced last, says which range of numbers is current::
 
-    <root>/_catalog/0000000007.json
-    <root>/job_postings/write=w3f.../day=2022-07-02/part-....parquet
+    <root>/_current.json
+    <root>/job_postings/write=7/day=2022-07-02/part-....parquet
 
-All changes of one transaction share one catalog file. Readers thus see all of them or none, and a job that
-stopped has published nothing and can simply run again. No published file is ever changed or removed.
-A warehouse takes one writing application at a time, and any number of readers.
+Readers thus see all of a job's writes or none, and a job that stopped can simply run again. The file holds two
+numbers per partition however often a table was written. A warehouse takes one writing application at a time.
 """
 
 import json
 import logging
 import threading
-from collections import defaultdict
 from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
-from dataclasses import asdict, dataclass, replace
-from uuid import uuid4
+from dataclasses import asdict, dataclass, field, replace
+from functools import cache
+from itertools import count
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -30,37 +29,52 @@ from skillpulse.runtime.scratch import Scratch, shared_folder
 
 log = logging.getLogger(__name__)
 
+POINTER = "_current.json"
+
 _PUBLISHING = threading.Lock()
 # How Spark writes a null partition value in a folder name.
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
 class WriteConflict(RuntimeError):
-    """Another transaction changed a table between the start and the end of this one."""
+    """Another job published a table between the start and the end of this one."""
 
 
 @dataclass(frozen=True)
 class _Table:
-    """A catalog entry. Folders are relative to the table's own."""
+    """`spans` has the first and last write of each partition, and `version` the last write that changed any.
+
+    `abandoned` writes are those of jobs that stopped before they published.
+    """
 
     schema: dict
     partition_by: str | None
-    folders: list[str]
-
-    def folders_of(self, partitions: Iterable) -> list[str]:
-        wanted = {_NULL_PARTITION if value is None else str(value) for value in partitions}
-        return [folder for folder in self.folders if _partition_of(folder) in wanted]
-
-    def scan(self, spark: SparkSession, base: Location) -> DataFrame:
+    spans: dict[str, list[int]] = field(default_factory=dict)
+    version: int = -1
+    next_write: int = 0
+    abandoned: list[int] = field(default_factory=list)
+
+    def scan(self, spark: SparkSession, base: Location, after: int = -1) -> DataFrame:
+        held_by = cache(lambda write: self.partitions_in(base / f"write={write}"))
+        folders = [
+            f"{base}/write={write}/{self.partition_by}={partition}" if self.partition_by else f"{base}/write={write}"
+            for partition, (first, last) in self.spans.items()
+            for write in range(max(first, after + 1), last + 1)
+            if write not in self.abandoned and (write in (first, last) or partition in held_by(write))
+        ]
         schema = StructType.fromJson(self.schema)
-        if not self.folders:
+        if not folders:
             return empty_frame(spark, schema)
-        reader = spark.read.schema(schema).option("basePath", str(base))
-        return conform(reader.parquet(*(str(base / folder) for folder in self.folders)), schema)
+        if not self.partition_by:
+            return spark.read.schema(schema).parquet(*folders)
+        return conform(spark.read.schema(schema).option("basePath", str(base)).parquet(*folders), schema)
+
+    def partitions_in(self, write: Location) -> list[str]:
+        return [name.partition("=")[2] for name in write.names("*=*")] if self.partition_by else [""]
 
 
-def _partition_of(folder: str) -> str:
-    return folder.rpartition("=")[2]
+def _folder_names(partitions: Iterable) -> set[str]:
+    return {_NULL_PARTITION if value is None else str(value) for value in partitions}
 
 
 @dataclass(frozen=True)
@@ -77,11 +91,9 @@ class Snapshot:
     def __init__(self, spark: SparkSession, root: Location):
         self.spark = spark
         self.root = root
-        newest = (root / "_catalog").last_name("*.json")
-        catalog = json.loads((root / "_catalog" / newest).read_text()) if newest else {}
-        self._version = catalog.get("version", 0)
-        self._tables = {name: _Table(**entry) for name, entry in catalog.get("tables", {}).items()}
-        self.notes: dict[str, dict] = catalog.get("notes", {})
+        current = json.loads((root / POINTER).read_text()) if (root / POINTER).exists() else {}
+        self._tables = {name: _Table(**entry) for name, entry in current.get("tables", {}).items()}
+        self.notes: dict[str, dict] = current.get("notes", {})
 
     def table_names(self) -> list[str]:
         return sorted(self._tables)
@@ -92,28 +104,24 @@ class Snapshot:
     def schema(self, name: str) -> StructType:
         return StructType.fromJson(self._table(name).schema)
 
-    def unused_folders(self, name: str) -> list[Location]:
-        """The folders of a table that hold replaced rows or the output of a job that has not published."""
-        table, base = self._table(name), self.root / name
-        unused = []
-        for write in base.names("write=*"):
-            parts = [f"{write}/{partition}" for partition in (base / write).names("*=*")] or [write]
-            unused += [base / part for part in parts if part not in table.folders]
-        return unused
-
-    def partitions(self, name: str) -> dict[str, list[str]]:
-        """The folders of each partition that has rows. As long as those stay the same, so do its rows."""
-        folders = defaultdict(list)
-        for folder in self._table(name).folders:
-            folders[_partition_of(folder)].append(folder)
-        return dict(folders)
-
-    def read(self, name: str, partitions: Iterable | None = None) -> DataFrame:
-        """Scan a table, or only some of its partitions. Later writes do not change what the scan gives."""
+    def version(self, name: str) -> int:
+        """A number that rises whenever the table's rows change. It is -1 before the first write."""
+        return self._tables[name].version if self.has(name) else -1
+
+    def partitions(self, name: str) -> dict[str, list[int]]:
+        """The first and last write of each partition that has rows. While those stay the same, so do its rows."""
+        return self._table(name).spans
+
+    def read(self, name: str, partitions: Iterable | None = None, after: int = -1) -> DataFrame:
+        """Scan a table, some of its partitions, or the rows written `after` a version.
+
+        Later writes do not change what the scan gives.
+        """
         table = self._table(name)
         if partitions is not None:
-            table = replace(table, folders=table.folders_of(partitions))
-        return table.scan(self.spark, self.root / name)
+            wanted = _folder_names(partitions)
+            table = replace(table, spans={value: span for value, span in table.spans.items() if value in wanted})
+        return table.scan(self.spark, self.root / name, after)
 
     def read_or_empty(self, name: str, schema: StructType, partitions: Iterable | None = None) -> DataFrame:
         """Like `read`, but a table that does not exist yet has no rows and the given schema."""
@@ -126,10 +134,7 @@ class Snapshot:
 
 
 class Transaction(Snapshot):
-    """Changes that are published together. Reads see the transaction's own writes.
-
-    Different tables may be written from different threads.
-    """
+    """Writes that are published together. Reads see them, and different tables may be written by different threads."""
 
     def __init__(self, spark: SparkSession, root: Location, scratch: Scratch):
         super().__init__(spark, root)
@@ -142,13 +147,13 @@ class Transaction(Snapshot):
         """Compute `frame` once for several uses. The result can be read until the transaction ends."""
         return self._scratch.keep(frame)
 
-    def record(self, key: str, **facts) -> None:
-        """Publish a note with the tables, such as the fact that a step is complete."""
+    def record(self, key: str, /, **facts) -> None:
+        """Publish a note with the tables, in place of the earlier note with that key."""
         self.notes[key] = self._new_notes[key] = facts
 
     def replace(self, name: str, frame: DataFrame, partition_by: str | None = None) -> Written:
         """Make `frame` the whole content of a table. It may read the table that it replaces."""
-        return self._write(name, frame, partition_by, kept=[])
+        return self._write(name, frame, partition_by, kept={})
 
     def create_if_absent(self, name: str, frame: DataFrame, partition_by: str | None = None) -> None:
         """Write `frame` as a new table. If the table exists, `frame` is not computed."""
@@ -168,39 +173,32 @@ class Transaction(Snapshot):
         """Drop the listed partitions, then append `frame`. All other partitions keep their files."""
         if not self.has(name):
             return self.replace(name, frame, partition_by)
-        table = self._tables[name]
+        table, dropped = self._tables[name], _folder_names(partitions)
         if partition_by != table.partition_by:
             raise ValueError(f"Table {name} is partitioned by {table.partition_by}, not by {partition_by}.")
-        dropped = set(table.folders_of(partitions))
-        kept = [folder for folder in table.folders if folder not in dropped]
+        kept = {value: span for value, span in table.spans.items() if value not in dropped}
         return self._write(name, conform(frame, widened(self.schema(name), frame.schema)), partition_by, kept)
 
-    def compact(self, name: str) -> None:
-        """Rewrite the partitions that many appends have scattered over several folders. No row changes."""
-        table = self._table(name)
-        if table.partition_by is None:
-            self.replace(name, self.read(name).hint("rebalance"))
-        else:
-            scattered = [value for value, folders in self.partitions(name).items() if len(folders) > 1]
-            self.replace_partitions(name, self.read(name, scattered), table.partition_by, scattered)
-
-    def _write(self, name: str, frame: DataFrame, partition_by: str | None, kept: list[str]) -> Written:
-        folder = f"write=w{uuid4().hex}"
-        target = self.root / name / folder
+    def _write(self, name: str, frame: DataFrame, partition_by: str | None, kept: dict[str, list[int]]) -> Written:
+        base, layout = self.root / name, {"schema": frame.schema.jsonValue(), "partition_by": partition_by}
+        table = replace(self._tables[name], **layout) if self.has(name) else _Table(**layout)
+        write = next(number for number in count(table.next_write) if not (base / f"write={number}").exists())
         # Rebalancing gives a small partition one file and shares a huge one among many tasks.
         arranged = frame.hint("rebalance", partition_by) if partition_by else frame
-        counter = Observation()
+        counter, target = Observation(), base / f"write={write}"
         arranged.observe(counter, F.count("*").alias("rows")).write.parquet(str(target), partitionBy=partition_by)
         rows = counter.get["rows"]
 
-        if partition_by:
-            folders = [f"{folder}/{partition}" for partition in target.names(f"{partition_by}=*")]
-        else:
-            folders = [folder] if rows or not kept else []
-        files = _Table(frame.schema.jsonValue(), partition_by, folders)
-        self._tables[name] = replace(files, folders=kept + folders)
+        spans = kept | {value: [kept.get(value, [write])[0], write] for value in table.partitions_in(target) if rows}
+        table = self._tables[name] = replace(
+            table,
+            spans=spans,
+            version=table.version if spans == table.spans else write,
+            next_write=write + 1,
+            abandoned=[*table.abandoned, *range(table.next_write, write)] if kept else [],
+        )
         self.rows_written[name] = self.rows_written.get(name, 0) + rows
-        return Written(rows, lambda: files.scan(self.spark, self.root / name))
+        return Written(rows, lambda: table.scan(self.spark, base, after=write - 1))
 
     def _publish(self) -> None:
         changed = {name: new for name, new in self._tables.items() if new != self._tables_at_start.get(name)}
@@ -208,14 +206,11 @@ class Transaction(Snapshot):
             return
         with _PUBLISHING:
             current = Snapshot(self.spark, self.root)
-            for name in changed:
-                if current._tables.get(name) != self._tables_at_start.get(name):
-                    raise WriteConflict(f"Table {name} changed meanwhile. Run the job again.")
-            version = current._version + 1
+            if any(current._tables.get(name) != self._tables_at_start.get(name) for name in changed):
+                raise WriteConflict(f"One of the tables {sorted(changed)} changed meanwhile. Run the job again.")
             tables = {name: asdict(table) for name, table in (current._tables | changed).items()}
-            catalog = {"version": version, "tables": tables, "notes": current.notes | self._new_notes}
-            (self.root / "_catalog" / f"{version:010d}.json").create_text(json.dumps(catalog))
-        log.info("Published version %d of %s. Rows written: %s", version, self.root, self.rows_written)
+            (self.root / POINTER).replace_text(json.dumps({"tables": tables, "notes": current.notes | self._new_notes}))
+        log.info("Published %s. Rows written: %s", self.root, self.rows_written)
 
 
 class Warehouse:

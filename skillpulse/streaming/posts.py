@@ -1,21 +1,20 @@
 """Streams of Q&A responses and post versions.
 
 A post can be edited years after it was written, so no watermark could ever release it from executor state.
-The versions therefore live in warehouse tables, of which a batch reads only the id blocks that it touches.
+The versions therefore live in keyed warehouse tables, in which a batch looks up its ids and appends what it changes.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skillpulse.functions.dates import epoch_day
-from skillpulse.functions.json_values import json_field
-from skillpulse.functions.text import tag_text
-from skillpulse.operators.posts import LINEAGE, VERSION, latest_questions, with_each_tag
+from skillpulse.operators.lookup import Lookup
+from skillpulse.operators.posts import LINEAGE, VERSION, with_each_tag
 from skillpulse.operators.records import stack
 from skillpulse.operators.skew import HotKeys
 from skillpulse.operators.versions import latest_versions
-from skillpulse.plans.incremental import ID_BLOCK, add_to_counts, id_block, partition_values, track_versions
-from skillpulse.plans.qa_ingest import load_responses
+from skillpulse.plans.incremental import KeyedTable, net_changes, read_current, summed, track_versions, version_changes
+from skillpulse.plans.qa_ingest import POST_IDS, load_responses
 from skillpulse.runtime.session import run_together
 from skillpulse.sources.inputs import Folders
 from skillpulse.sources.warehouse import Transaction
@@ -25,81 +24,72 @@ POSTS = "live_posts"
 COUNTED_QUESTIONS = "live_counted_questions"
 TAG_ACTIVITY = "live_tag_activity"
 KNOWN_QUESTIONS = "live_known_questions"
-KNOWN_ANSWERS = "live_known_answers"
 MATCHED_ANSWERS = "live_matched_answers"
 
+_POST = ("object_type", "post_id", "question_id", "tags", "last_activity_date", "score", "fetched_at", "copies")
 _QUESTION = ("question_id", "tags", "creation_date", *VERSION)
 _ANSWER = ("answer_id", "question_id", "creation_date", *VERSION)
 
 
 def upsert_posts(transaction: Transaction, responses: DataFrame) -> None:
-    """Append the new responses to the logs, and merge their items into the table of latest versions."""
-    item = F.col("item")
-
-    def number(name: str) -> Column:
-        return json_field(item, [name], "long")
-
-    own_id = F.when(F.col("object_type") == "answers", number("answer_id")).otherwise(number("question_id"))
-    items = load_responses(transaction, responses).select(
-        "object_type",
-        own_id.alias("post_id"),
-        number("question_id").alias("question_id"),
-        tag_text(json_field(item, ["tags"], "array<string>")).alias("tags"),
-        number("last_activity_date").alias("last_activity_date"),
-        number("score").alias("score"),
-        "fetched_at",
-        *LINEAGE,
-        F.lit(1).cast("long").alias("copies"),
-    )
-    items = items.withColumn(ID_BLOCK, id_block("post_id"))
-    blocks = partition_values(items, ID_BLOCK)
-    versions = stack(transaction.read_or_empty(POSTS, items.schema, blocks), items)
-    latest = latest_versions(versions, ["object_type", "post_id"], VERSION + LINEAGE, copies=F.sum("copies"))
-    transaction.replace_partitions(POSTS, latest, ID_BLOCK, blocks)
+    """Append the new responses to the logs, and merge the logs' new items into the table of latest versions.
+
+    That table has its own place in the logs, so it also gets the items that other jobs have loaded.
+    """
+    load_responses(transaction, responses)
+    note = f"merged/{POSTS}"
+    logs = [
+        transaction.read(name, after=transaction.notes.get(note, {}).get(name, -1)).withColumns(
+            {"object_type": F.lit(name), "post_id": F.col(own_id), "copies": F.lit(1)}
+        )
+        for name, own_id in POST_IDS.items()
+    ]
+    items = stack(*(log.select(*(name for name in _POST + LINEAGE if name in log.columns)) for log in logs))
+    posts = KeyedTable(POSTS, ("post_id", "object_type"))
+
+    def latest(versions: DataFrame) -> DataFrame:
+        return latest_versions(versions, posts.keys, VERSION + LINEAGE, copies=F.sum("copies"))
+
+    arrived = transaction.stage(latest(items.where(F.col("response_id").isNotNull())))
+    posts.update(transaction, latest(stack(posts.find(transaction, arrived), arrived)))
+    transaction.record(note, **{name: transaction.version(name) for name in POST_IDS})
 
 
 def count_questions(transaction: Transaction, questions: DataFrame) -> None:
     """Add the versions that take effect to the daily tag counts, and withdraw the ones that they displace."""
-    sign, day = F.col("sign"), epoch_day("creation_date")
+    sign, counts = F.col("sign"), ["question_count", "view_sum"]
     changes = with_each_tag(track_versions(transaction, COUNTED_QUESTIONS, questions, "question_id")).select(
-        day.alias("day"),
+        epoch_day("creation_date").alias("day"),
         "tag",
-        F.year(day).alias("year"),
         sign.alias("question_count"),
         (sign * F.coalesce("view_count", F.lit(0))).alias("view_sum"),
     )
-    add_to_counts(transaction, TAG_ACTIVITY, changes, ["question_count", "view_sum"], "year")
+    activity, net = KeyedTable(TAG_ACTIVITY, ("day", "tag")), transaction.stage(net_changes(changes, counts))
+    totals = summed(stack(activity.find(transaction, net), net), counts)
+    activity.update(transaction, totals.where("question_count > 0"), removed=totals.where("question_count = 0"))
 
 
 def match_answers(transaction: Transaction, posts: DataFrame) -> None:
-    """Store the arriving versions, then match anew the blocks of question ids in which anything changed.
-
-    Matched answers are partitioned by their question's id, so that a question finds its answers, waiting or
-    already matched, without a search of the whole table.
-    """
-    is_answer = F.col("answer_id").isNotNull()
+    """Match the answers that are new or edited, and anew those whose question is."""
+    is_answer, matched = F.col("answer_id").isNotNull(), KeyedTable(MATCHED_ANSWERS, ("answer_id",))
     new_questions, new_answers = posts.where(~is_answer).select(*_QUESTION), posts.where(is_answer).select(*_ANSWER)
     asked, answered = run_together(
         transaction.spark,
         lambda: track_versions(transaction, KNOWN_QUESTIONS, new_questions, "question_id"),
-        lambda: track_versions(transaction, KNOWN_ANSWERS, new_answers, "answer_id"),
+        lambda: version_changes(transaction, matched, new_answers),
     )
-    block = id_block("question_id")
-    blocks = partition_values(stack(asked, answered).withColumn(ID_BLOCK, block), ID_BLOCK)
-    stored = transaction.read_or_empty(MATCHED_ANSWERS, answered.schema, blocks).select(*_ANSWER)
-    answers = stack(stored.join(answered, "answer_id", "left_anti"), answered.where(F.col("sign") > 0))
-    questions = latest_questions(transaction.read(KNOWN_QUESTIONS, blocks))
+    answers = answered.where(F.col("sign") > 0).select(*_ANSWER)
+    if transaction.has(MATCHED_ANSWERS):
+        # Most new versions of a question change nothing that its answers show.
+        altered = transaction.stage(net_changes(asked.drop(*VERSION), ["sign"]))
+        stale = matched.read(transaction, Lookup(altered, "question_id")).select(*_ANSWER)
+        answers = transaction.stage(stack(answers, stale.join(answers, "answer_id", "left_anti")))
+
+    questions = KeyedTable(KNOWN_QUESTIONS, ("question_id",)).read(transaction, Lookup(answers, "question_id"))
     questions = questions.select("question_id", "tags", F.col("creation_date").alias("asked_at"))
-
-    hot, asked_at = HotKeys.find(stack(stored, answered), "question_id"), F.col("asked_at")
-    matched = hot.join(answers, questions, "left").select(
-        *_ANSWER,
-        "tags",
-        F.try_subtract("creation_date", asked_at).alias("delay_seconds"),
-        asked_at.isNull().alias("is_orphan"),
-        block.alias(ID_BLOCK),
-    )
-    transaction.replace_partitions(MATCHED_ANSWERS, matched, ID_BLOCK, blocks)
+    joined, asked_at = HotKeys.find(answers, "question_id").join(answers, questions, "left"), F.col("asked_at")
+    delay = F.try_subtract("creation_date", asked_at).alias("delay_seconds")
+    matched.update(transaction, joined.select(*_ANSWER, "tags", delay, asked_at.isNull().alias("is_orphan")))
 
 
 def stream_post_upsert(
@@ -112,7 +102,7 @@ def stream_post_upsert(
 ) -> DataFrame:
     """Ingest Q&A responses as they land, and keep the latest version of every post with its number of copies."""
     runner = StreamRunner(spark, data_dir, warehouse_dir, batches, every)
-    return runner.run("posts", runner.follow("qa_responses"), upsert_posts).read(POSTS).drop(*LINEAGE, ID_BLOCK)
+    return read_current(runner.run("posts", runner.follow("qa_responses"), upsert_posts), POSTS).select(*_POST)
 
 
 def stream_tag_activity(
@@ -126,7 +116,7 @@ def stream_tag_activity(
     """Keep the questions and views per creation day and tag up to date, also when a question is retagged."""
     runner = StreamRunner(spark, data_dir, warehouse_dir, batches, every)
     questions = runner.follow("questions").select(*_QUESTION, "view_count")
-    return runner.run("tag_activity", questions, count_questions).read(TAG_ACTIVITY).drop("year")
+    return read_current(runner.run("tag_activity", questions, count_questions), TAG_ACTIVITY)
 
 
 def stream_answer_matching(
@@ -140,5 +130,5 @@ def stream_answer_matching(
     """Give arriving answers the tags of their question, holding them as orphans until that question arrives."""
     runner = StreamRunner(spark, data_dir, warehouse_dir, batches, every)
     posts = stack(runner.follow("questions").select(*_QUESTION), runner.follow("answers").select(*_ANSWER))
-    tables = runner.run("answer_matching", posts, match_answers)
-    return tables.read(MATCHED_ANSWERS).select("answer_id", "question_id", "tags", "delay_seconds", "is_orphan")
+    matched = read_current(runner.run("answer_matching", posts, match_answers), MATCHED_ANSWERS)
+    return matched.select("answer_id", "question_id", "tags", "delay_seconds", "is_orphan")

@@ -4,7 +4,8 @@ from datetime import date
 
 import pytest
 
-from skillpulse.plans.qa_archive import parent_backfill, select_questions
+from skillpulse.plans.incremental import read_current
+from skillpulse.plans.qa_archive import parent_backfill, select_answers, select_questions
 from skillpulse.plans.qa_curation import (
     CURATED_ANSWERS,
     CURATED_QUESTIONS,
@@ -15,6 +16,7 @@ from skillpulse.plans.qa_curation import (
 from skillpulse.plans.qa_ingest import QUARANTINE, question_ingest
 from skillpulse.plans.qa_versions import CURRENT_QUESTIONS, question_dedup, question_upsert
 from skillpulse.reports.qa_audits import LOAD_AUDIT, qa_load_audit, qa_response_audit
+from skillpulse.sources.warehouse import Warehouse
 from tests.samples import answer, at, epoch, item, question, registry_of, response
 from tests.support import assert_rows, land, sql_rows, write_lake
 
@@ -40,6 +42,66 @@ def test_the_log_widens_with_new_fields_and_loads_each_response_once(spark, tmp_
     )
 
 
+def test_no_odd_item_blocks_a_load_or_loses_a_value(spark, tmp_path, warehouse, warehouse_dir):
+    plain_session = spark.newSession()
+    wide = item(1, extra={f"k{number}": number for number in range(2001)})
+    variants = [item(2, bounty_amount=50, rating=1), item(3, Bounty_Amount=7, owner_user_id=8, **{"bounty-amount": 9})]
+    *envelope, body = response(3, item(4, score=1, title="t"), has_more=True)
+    land(tmp_path, "qa_responses", [response(1, wide), response(2, *variants), (*envelope, body.replace('"title": "t"', '"score": 2'))])
+    loaded = question_ingest(plain_session, tmp_path, warehouse_dir=warehouse_dir)
+    assert_rows(
+        loaded.select("question_id", "bounty_amount", "owner_user_id", "score"),
+        [(1, None, None, None), (2, 50, None, None), (3, None, None, None), (4, None, None, 2)],
+    )
+    assert qa_response_audit(plain_session, tmp_path).where("status = 'ok' AND has_more").count() == 1
+    assert warehouse.read("questions").where("extra_k2000 = 2000").count() == 1
+
+
+def test_a_value_that_its_column_cannot_hold_is_kept_only_as_json(spark, tmp_path, warehouse, warehouse_dir):
+    for number, fields in enumerate([{"rating": 1, "hot": True}, {"rating": 4.9, "hot": 2}, {"rating": 5.0}]):
+        land(tmp_path, "qa_responses", [response(number, item(number, **fields))])
+        question_ingest(spark, tmp_path, warehouse_dir=warehouse_dir)
+    log = warehouse.read("questions").selectExpr("rating", "hot", "double(get_json_object(raw_item, '$.rating'))")
+    assert_rows(log, [(1, True, 1.0), (None, None, 4.9), (5, None, 5.0)])
+
+
+def test_backfilled_questions_keep_their_origin(spark, tmp_path, warehouse_dir):
+    lake = write_lake(tmp_path / "lake", answers=[answer(10, 2)], question_archive=[item(2)])
+    parent_backfill(spark, lake, warehouse_dir=warehouse_dir)
+    posts = qa_lake_refresh(spark, lake, warehouse_dir=warehouse_dir)
+    assert_rows(posts.select("post_id", "origin"), [(2, "archive"), (10, "lake")])
+
+
+def test_a_later_refresh_curates_only_touched_threads_and_equals_a_rebuild(spark, tmp_path, warehouse, warehouse_dir):
+    land(tmp_path, "tech_registry", registry_of("Go"))
+    land(tmp_path, "questions", [question(n, "{css}" if n < 3 else "{go}") for n in range(60)])
+    land(tmp_path, "answers", [answer(100 + n, n) for n in range(62)])
+    land(tmp_path, "question_archive", [item(n, tags=["go"]) for n in (60, 61, 70)])
+    land(tmp_path, "qa_responses", [])
+    qa_lake_refresh(spark, tmp_path, warehouse_dir=warehouse_dir)
+
+    retagged = [item(0, tags=["go"], locked_date=5), item(5, tags=["css"]), item(61, tags=["css"])]
+    moved = [item(7, answer_id=101), item(2, answer_id=108), item(70, answer_id=160)]
+    land(tmp_path, "qa_responses", [response(1, *retagged), response(2, *moved, object_type="answers")])
+    refreshed = qa_lake_refresh(spark, tmp_path, warehouse_dir=warehouse_dir)
+    assert_rows(refreshed, sql_rows(tmp_path, "SELECT * FROM $qa_lake_refresh"))
+    assert warehouse.snapshot().version(CURATED_QUESTIONS) == warehouse.snapshot().version(CURATED_ANSWERS) == 0
+
+    rebuilt = Warehouse(spark, str(tmp_path / "rebuilt"))
+    qa_lake_refresh(spark, tmp_path, warehouse_dir=str(rebuilt.root))
+    for table in (CURATED_QUESTIONS, CURATED_ANSWERS, CURATION_FIGURES):
+        assert_rows(read_current(warehouse.snapshot(), table).select(rebuilt.read(table).columns), rebuilt.read(table))
+
+    land(tmp_path, "tech_registry", registry_of("CSS"))
+    widened = qa_lake_refresh(spark, tmp_path, warehouse_dir=warehouse_dir)
+    assert_rows(widened, sql_rows(tmp_path, "SELECT * FROM $qa_lake_refresh"))
+
+
+def test_answers_are_selected_by_id_whatever_their_date(spark, tmp_path):
+    lake = write_lake(tmp_path, answers=[answer(1, 9, "01-01"), answer(2, 9)])
+    assert [row.answer_id for row in select_answers(spark, lake, ids=(1, 3)).collect()] == [1]
+
+
 def test_rejects_are_quarantined_with_their_reason(spark, tmp_path, warehouse, warehouse_dir):
     # The cut-off and error bodies are made up for the test.
     bodies = [(2, "questions", at("07-02"), '{"items":[{"que'), (3, "questions", at("07-02"), '{"error_id":502}')]

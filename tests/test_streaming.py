@@ -4,11 +4,13 @@ import time
 from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from skillpulse.plans import incremental
+from skillpulse.plans.qa_ingest import question_ingest
 from skillpulse.sources.schemas import QUESTIONS
-from skillpulse.sources.warehouse import Transaction
+from skillpulse.sources.warehouse import POINTER, Transaction
 from skillpulse.streaming.interest import stream_trailing_interest
 from skillpulse.streaming.postings import SPELLS, stream_ad_spells, stream_daily_demand
 from skillpulse.streaming.posts import (
@@ -85,9 +87,37 @@ def test_posts_are_logged_once_and_a_run_without_new_files_changes_nothing(run,
     assert_rows(posts.select("score", "copies"), [(9, 2)])
     assert warehouse.read("questions").count() == 2
 
-    versions = set(Path(warehouse_dir, "_catalog").iterdir())
+    published = Path(warehouse_dir, POINTER).read_text()
     run(stream_post_upsert)
-    assert set(Path(warehouse_dir, "_catalog").iterdir()) == versions
+    assert Path(warehouse_dir, POINTER).read_text() == published
+
+
+def test_the_latest_versions_include_what_a_batch_job_loaded(run):
+    run(question_ingest, questions=[question(9, "{stored}")], qa_responses=[response(1, item(1, score=4))])
+    assert_rows(run(stream_post_upsert).select("post_id", "score", "copies"), [(1, 4, 1)])
+
+
+def test_a_batch_writes_only_the_rows_that_it_changes(run, tmp_path, warehouse_dir):
+    def rows_on_disk() -> int:
+        return sum(pq.read_metadata(path).num_rows for path in Path(warehouse_dir).glob("live_*/**/*.parquet"))
+
+    def run_all(**tables) -> list:
+        return [run(stream_answer_matching, **tables), run(stream_tag_activity), run(stream_post_upsert)]
+
+    run_all(
+        questions=[question(n, f"{{tag{n}}}") for n in range(200)],
+        answers=[answer(n, n // 2) for n in range(400)],
+        qa_responses=[response(1, *map(item, range(200)))],
+    )
+    before = rows_on_disk()
+    results = run_all(
+        questions=[question(5, "{retagged}", activity=1)],
+        answers=[answer(400, 7)],
+        qa_responses=[response(2, item(3, activity=1))],
+    )
+    assert rows_on_disk() - before == (1 + 3) + (1 + 2) + 1
+    for result, name in zip(results, ["answer_matching", "tag_activity", "post_upsert"]):
+        assert_rows(result, sql_rows(tmp_path, f"SELECT * FROM $stream_{name}"))
 
 
 def test_a_stop_between_publishing_and_checkpointing_repeats_nothing(run, tmp_path, monkeypatch):

@@ -8,11 +8,12 @@ import pytest
 from pyspark import TaskContext
 from pyspark.sql import functions as F
 
-from skillpulse.plans.incremental import refresh_daily_summary, take_over
-from skillpulse.plans.upkeep import compact_table, unused_folders, warehouse_notes
+from skillpulse.operators import lookup
+from skillpulse.plans import incremental
+from skillpulse.plans.incremental import KeyedTable, read_current, refresh_daily_summary, take_over
 from skillpulse.runtime.scratch import Scratch, shared_folder
 from skillpulse.sources.inputs import Inputs
-from skillpulse.sources.warehouse import WriteConflict
+from skillpulse.sources.warehouse import POINTER, Warehouse, WriteConflict
 from tests.samples import registry_of
 from tests.support import Stop, assert_rows, frame, write_lake
 
@@ -86,16 +87,44 @@ def test_rows_without_a_partition_value_can_be_replaced_too(spark, warehouse):
     assert_rows(warehouse.read("days"), [(MONDAY, 1), (None, 3)])
 
 
-def test_compaction_keeps_the_rows_and_frees_the_old_folders(spark, warehouse, warehouse_dir):
-    for rows in ([(MONDAY, 1), (TUESDAY, 2)], [(TUESDAY, 3)]):
+def test_the_pointer_stays_small_and_passes_over_stopped_writes(spark, warehouse, warehouse_dir, stopping_at):
+    def append(day, number):
         with warehouse.transaction() as transaction:
-            transaction.append("days", frame(spark, rows, "day date, n int"), "day")
-    assert unused_folders(spark, warehouse_dir=warehouse_dir).isEmpty()
-    compacted = compact_table(spark, warehouse_dir=warehouse_dir, table="days")
-    assert_rows(compacted, [(MONDAY, 1), (TUESDAY, 2), (TUESDAY, 3)])
-    assert len(compacted.inputFiles()) == 2
-    unused = unused_folders(spark, warehouse_dir=warehouse_dir).collect()
-    assert [Path(row.folder).name for row in unused] == [f"day={TUESDAY}"] * 2
+            transaction.append("days", frame(spark, [(day, number)], "day date, n int"), "day")
+        return Path(warehouse_dir, POINTER).stat().st_size
+
+    append(MONDAY, 0)
+    with stopping_at("days"):
+        append(MONDAY, -1)
+    rows = [(TUESDAY, 1), (MONDAY, 2), (TUESDAY, 3), (TUESDAY, 4), (MONDAY, 5)]
+    assert len({append(*row) for row in rows}) == 1
+    assert_rows(warehouse.read("days"), [(MONDAY, 0), *rows])
+    assert_rows(warehouse.snapshot().read("days", after=0), rows)
+
+
+def test_the_pointer_is_replaced_on_other_file_systems_too(spark, tmp_path):
+    spark.sparkContext._jsc.hadoopConfiguration().set("fs.viewfs.mounttable.lake.link./data", tmp_path.as_uri())
+    warehouse = Warehouse(spark, "viewfs://lake/data/warehouse")
+    for size in (1, 2):
+        warehouse.publish("numbers", spark.range(size))
+    assert warehouse.read("numbers").count() == 2
+
+
+@pytest.mark.parametrize("broadcast_keys", [0, 100])
+def test_a_keyed_table_is_rewritten_only_once_much_has_changed(spark, warehouse, monkeypatch, broadcast_keys):
+    monkeypatch.setattr(incremental, "MAX_APPENDS", 2)
+    monkeypatch.setattr(lookup, "BROADCAST_KEYS", broadcast_keys)
+    table, schema, expected = KeyedTable("keyed", ("key",)), "key long, value long", dict.fromkeys(range(28), 0)
+    with warehouse.transaction() as transaction:
+        table.update(transaction, frame(spark, expected.items(), schema))
+        for turn, (changed, removed) in enumerate([(1, 2), (2, 1), (40, 3), (2, 40), (7, 8), (9, 10)], 1):
+            assert transaction.version("keyed") == 0
+            table.update(transaction, frame(spark, [(changed, turn)], schema), frame(spark, [(removed, 0)], schema))
+            expected[changed] = turn
+            del expected[removed]
+            assert_rows(read_current(transaction, "keyed"), expected.items())
+        assert transaction.version("keyed") == 1
+        assert_rows(table.find(transaction, frame(spark, [(1, 0), (2, 0)], schema)), [(2, 4)])
 
 
 def test_a_daily_summary_reads_only_the_days_that_changed(spark, warehouse):
@@ -127,12 +156,6 @@ def test_a_warehouse_never_takes_over_its_own_table(spark, warehouse, warehouse_
     assert warehouse.read("answers").count() == 1
 
 
-def test_notes_can_be_listed(spark, warehouse, warehouse_dir):
-    with warehouse.transaction() as transaction:
-        transaction.record("step", rows=3)
-    assert_rows(warehouse_notes(spark, warehouse_dir=warehouse_dir), [("step", '{"rows": 3}')])
-
-
 def test_overlapping_transactions_conflict_only_over_the_same_table(spark, warehouse):
     with warehouse.transaction() as transaction:
         transaction.replace("mine", spark.range(1))
