@@ -34,14 +34,20 @@ def spark(tmp_path_factory):
     return session
 
 
+def sample_lake(name: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail(f"Set TEST_DATA_DIR to the folder that holds the sample lake {name}.", pytrace=False)
+    return str(Path(os.environ["TEST_DATA_DIR"]) / name)
+
+
 @pytest.fixture(scope="session")
 def small_lake() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001")
+    return sample_lake("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def medium_lake() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+    return sample_lake("sf0.01")
 
 
 @pytest.fixture(scope="session")

@@ -65,7 +65,7 @@ def sql_rows(lake: str | Path, sql: str, **replacements: str) -> list[tuple]:
 
 
 def assert_rows(actual: DataFrame | Iterable, expected: DataFrame | Iterable) -> None:
-    """The same rows equally often, in any order, with floats equal to nine digits."""
+    """The same rows equally often, in any order, with floats equal to nine digits and to no integer."""
     actual, expected = _sorted_rows(actual), _sorted_rows(expected)
     for found, wanted in zip(actual, expected):
         assert len(found) == len(wanted) and all(map(_is_same, found, wanted)), f"{found} is not {wanted}"
@@ -87,6 +87,8 @@ def _sorted_rows(rows: DataFrame | Iterable) -> list[tuple]:
 
 
 def _is_same(found, wanted) -> bool:
-    if isinstance(found, float) and isinstance(wanted, (int, float)):
+    if isinstance(found, float) != isinstance(wanted, float):
+        return False
+    if isinstance(found, float):
         return math.isclose(found, wanted, rel_tol=1e-9, abs_tol=1e-9) or (math.isnan(found) and math.isnan(wanted))
     return found == wanted
