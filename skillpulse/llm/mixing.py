@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from skillpulse.llm.quota_flow import Pattern, Source, capped_targets, route_tokens
-from skillpulse.llm.rows import Carried, named
+from skillpulse.llm.rows import Carried, named, row_hash
 from skillpulse.runtime.scratch import Scratch, materialize
 from skillpulse.runtime.session import shuffle_partitions
 
@@ -73,6 +73,7 @@ def mix_sources(
         pattern=F.array_sort(F.array_distinct(F.coalesce(sources.cast("array<string>"), F.array()))),
         size=F.greatest(size.cast("long"), F.lit(0)),
         lot=lot,
+        tie=row_hash(),
         drum=F.shiftright(lot, 60 - shuffle_partitions(spark).bit_length()),
     )
     with Scratch(spark) as scratch:
@@ -83,8 +84,7 @@ def mix_sources(
         offsets = drums.select("pattern", "drum", _size_before(["pattern"], ["drum"]).alias("offset"))
         offsets = materialize(offsets.join(spark.createDataFrame(routes), "pattern"))
 
-    ties = F.xxhash64(F.to_json(F.struct(*carried.numbered)))
-    start = F.col("offset") + _size_before(["pattern", "drum"], ["lot", ties])
+    start = F.col("offset") + _size_before(["pattern", "drum"], ["lot", "tie"])
     placed = carried.rows.join(offsets, ["pattern", "drum"]).withColumn("middle", start + F.shiftright("size", 1))
     drawn = carried.restore(placed, {"size": F.col("size"), "draws": _draws(max_epochs)})
     return Mix(drawn, spark.createDataFrame(summary))

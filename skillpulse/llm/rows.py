@@ -27,6 +27,11 @@ def document_key(id_col: str, text_col: str) -> dict[str, Column]:
     return {"doc": F.coalesce(named(id_col).cast("long"), F.lit(_LAST_ID)), "variant": F.hash(named(text_col))}
 
 
+def row_hash() -> Column:
+    """A hash of all columns, of whatever type, that orders tied rows the same way in every run."""
+    return F.xxhash64(F.struct("*").cast("string"))
+
+
 def bind(value: Column, body: Callable[[Column], Column]) -> Column:
     """`body(value)` with `value` computed once, even where `body` uses it for each element of an array."""
     return F.transform(F.array(value), lambda bound: body(bound))[0]

@@ -5,9 +5,9 @@ lets a real secret go, so their rate is controlled over the whole corpus by the
 (1995). The tests gain power with a token's length, so each encoding and range of lengths is a family of its own.
 """
 
+import hashlib
 import math
 import re
-import zlib
 from collections import defaultdict
 
 import pyarrow as pa
@@ -105,13 +105,15 @@ def _test(token: str) -> tuple[str, int, int]:
     """A token's family, in which lengths differ by less than a factor of 1.42, its level and a checksum."""
     encoding = infer_encoding(token)
     level = int(-_LEVELS_PER_DECADE * math.log10(max(battery(token, encoding), 1e-300)))
-    return f"{encoding}/{int(2 * math.log2(len(token)))}", min(level, _TOP_LEVEL), zlib.crc32(token.encode())
+    checksum = int.from_bytes(hashlib.sha256(token.encode()).digest()[:8], signed=True)
+    return f"{encoding}/{int(2 * math.log2(len(token)))}", min(level, _TOP_LEVEL), checksum
 
 
 def _spans(cutoffs: dict[str, int]) -> Column:
     cutoff = F.create_map(*(F.lit(part) for entry in cutoffs.items() for part in entry)).cast("map<string, int>")
     random = F.filter("tokens", lambda token: token.level < cutoff[token.family])
-    added = F.transform(random, lambda token: token.dropFields("family", "level", "checksum").withField("kind", F.lit("random")))
+    places = F.transform(random, lambda token: token.dropFields("family", "level", "checksum"))
+    added = F.transform(places, lambda place: place.withField("kind", F.lit("random")))
 
     def order(span: Column) -> Column:
         return span.start * len(KINDS) + F.array_position(F.lit(list(KINDS)), span.kind)
