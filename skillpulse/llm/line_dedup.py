@@ -66,8 +66,8 @@ def widespread_lines(lines: DataFrame, min_sites: int, sketch_bits: int, scratch
     plausible = scratch.keep(lines.groupBy("line_hash").agg(estimate).where(sites >= min_sites - margin))
 
     is_certain = sites > min_sites + margin
-    doubtful = lines.join(plausible.where(~is_certain), "line_hash", "left_semi")
-    counted = doubtful.groupBy("line_hash").agg(F.count_distinct("site").alias("sites")).where(sites >= min_sites)
+    doubtful = lines.select("line_hash", "site").distinct().join(plausible.where(~is_certain), "line_hash", "left_semi")
+    counted = doubtful.groupBy("line_hash").agg(F.count("*").alias("sites")).where(sites >= min_sites)
     certain = plausible.where(is_certain).withColumn("is_exact", F.lit(False))
     return scratch.keep(certain.unionByName(counted.withColumn("is_exact", F.lit(True))))
 
