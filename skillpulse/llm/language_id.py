@@ -20,6 +20,8 @@ from skillpulse.runtime.scratch import Scratch
 
 UNDETERMINED = "und"
 
+# The outputs for a known language add up to about 1. Far less, as for an unknown script, lowers the score.
+_LEAST_EVIDENCE = 0.1
 _BLOCK_TEXTS = 64
 _SLICE_CHARS = 1 << 20
 _HASH_RANGE = 1 << 53
@@ -114,7 +116,8 @@ class LanguageModel:
 
             @F.arrow_udf("array<float>")
             def similarities(texts: pa.Array) -> pa.Array:
-                return pa.array([row for block in _spectra_in_blocks(texts, longest_gram) for row in kernel(block, marks)])
+                blocks = _spectra_in_blocks(texts, longest_gram)
+                return pa.array([row for block in blocks for row in kernel(block, marks)])
 
             table = sample.select("lang", "turn", is_landmark.alias("is_landmark"), similarities("text").alias("row"))
             table = table.toArrow().sort_by([("lang", "ascending"), ("turn", "ascending")])
@@ -150,7 +153,7 @@ def _predictor(languages: tuple[str, ...], longest_gram: int, vocabulary: np.nda
         blocks = (presence(block, vocabulary) for block in _spectra_in_blocks(texts, longest_gram))
         outputs = np.concatenate([matrix @ weights[columns] for matrix, columns in blocks])
         votes = outputs.clip(min=0)
-        scores = votes.max(axis=1) / votes.sum(axis=1).clip(min=1e-12)
+        scores = votes.max(axis=1) / votes.sum(axis=1).clip(min=_LEAST_EVIDENCE)
         winners = pa.array(languages).take(outputs.argmax(axis=1))
         return pa.StructArray.from_arrays([winners, scores.round(9)], ["lang", "score"])
 

@@ -67,7 +67,7 @@ def mix_sources(
     result has their name. An empty table gives no rows.
     """
     spark = docs.sparkSession
-    lot = F.xxhash64(F.lit(seed), named(id_col))
+    lot = F.xxhash64(F.lit(seed), named(id_col), F.when(named(id_col).isNull(), row_hash()))
     carried = Carried(
         docs,
         pattern=F.array_sort(F.array_distinct(F.coalesce(sources.cast("array<string>"), F.array()))),

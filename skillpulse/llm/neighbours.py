@@ -42,7 +42,10 @@ def usable_vectors(table: DataFrame, id_col: str, vector_col: str) -> DataFrame:
 
 @dataclass(frozen=True)
 class ProjectionIndex:
-    """All usable vectors of a table, each in one `part` of a kd-tree cell. `cells` has at most one row per leaf."""
+    """All usable vectors of a table, each in one `part` of a kd-tree cell.
+
+    `cells` has each cell's number of parts. It is broadcast, since the bounded sample limits the number of cells.
+    """
 
     projection: np.ndarray
     top: KdTree
@@ -103,15 +106,17 @@ class ProjectionIndex:
         reachable = F.arrow_udf(lambda vectors, bounds: search.reachable(top, vectors, bounds), "array<long>")
         with Scratch(queries.sparkSession) as scratch:
             asked = usable_vectors(queries, id_col, vector_col).where(F.size("vector") == length)
-            asked = scratch.keep(_in_own_part(asked.withColumn("cell", _home_cell(self.projection, top)), self.cells, top))
+            placed = asked.withColumn("cell", _home_cell(self.projection, top))
+            asked = scratch.keep(_in_own_part(placed, self.cells, top))
             at_home = scratch.keep(self._visit(asked.withColumn("bound", F.lit(math.inf)), search))
 
             kth = F.when(F.count("*") == k, F.max("score")).alias("bound")
             bounded = asked.join(at_home.groupBy(F.col("query_id").alias("id")).agg(kth), "id", "left")
             bounded = bounded.select("id", "vector", "part", F.coalesce("bound", F.lit(math.inf)).alias("bound"))
-            cells = bounded.withColumn("cell", F.explode(reachable("vector", "bound"))).join(F.broadcast(self.cells), "cell")
-            parts = cells.withColumn("salt", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
-            abroad = parts.where(F.col("part") != _part(F.col("salt"), top)).withColumn("part", _part(F.col("salt"), top))
+            cells = bounded.withColumn("cell", F.explode(reachable("vector", "bound")))
+            salts, other_part = F.sequence(F.lit(0), F.col("parts") - 1), _part(F.col("salt"), top)
+            parts = cells.join(F.broadcast(self.cells), "cell").withColumn("salt", F.explode(salts))
+            abroad = parts.where(F.col("part") != other_part).withColumn("part", other_part)
 
             rank = F.row_number().over(Window.partitionBy("query_id").orderBy("score", "vec_id")).alias("rank")
             found = at_home.unionByName(self._visit(abroad, search))

@@ -40,7 +40,8 @@ def uniformity(token: str, encoding: str) -> float:
     by_symbol = sum(count**2 for count in counts.values()) * size / length - length
     classes = ENCODINGS[encoding]
     by_class = sum(sum(map(counts.__getitem__, chars)) ** 2 / len(chars) for chars in classes) * size / length - length
-    return min(1.0, 2 * chi_square.upper_tail(by_symbol, size - 1), 2 * chi_square.upper_tail(by_class, len(classes) - 1))
+    p_values = chi_square.upper_tail(by_symbol, size - 1), chi_square.upper_tail(by_class, len(classes) - 1)
+    return min(1.0, 2 * min(p_values))
 
 
 def runs(values: list[float]) -> float:

@@ -112,7 +112,7 @@ class _Cursor:
 
 def _align(our_terms: list[Term], their_terms: list[Term]) -> list[Term]:
     ending = []
-    while our_terms and their_terms and our_terms[-1].fixed is not None and our_terms[-1].fixed == their_terms[-1].fixed:
+    while our_terms and their_terms and our_terms[-1].fixed and our_terms[-1].fixed == their_terms[-1].fixed:
         ending.append(_unify(our_terms.pop(), their_terms.pop()))
 
     aligned, ours, theirs = [], _Cursor(our_terms), _Cursor(their_terms)

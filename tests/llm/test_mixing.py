@@ -35,7 +35,8 @@ def test_no_routing_moves_more_or_costs_less(sizes, amounts):
         for pattern, size in sizes.items()
     ]
     flows = route_tokens(sizes, quotas, max_epochs=2, steps_per_epoch=4)
-    assert rating(tuple(tuple(flow.values()) for flow in flows.values())) == min(filter(None, map(rating, product(*choices))))
+    best = min(filter(None, map(rating, product(*choices))))
+    assert rating(tuple(tuple(flow.values()) for flow in flows.values())) == best
 
 
 def test_shared_documents_go_where_they_save_repetition(spark):
@@ -59,7 +60,8 @@ def test_shared_documents_go_where_they_save_repetition(spark):
 
 def test_odd_rows(spark):
     def mix(table):
-        return mix_sources(table, F.array("source"), word_count(F.col("text")), lambda names: dict.fromkeys(names, 1), 2)
+        size = word_count(F.col("text"))
+        return mix_sources(table, F.array("source"), size, lambda names: dict.fromkeys(names, 1), share=2)
 
     rows = [
         (1, None, None, "a"),
@@ -70,7 +72,8 @@ def test_odd_rows(spark):
     ]
     mixed = mix(with_clashing_columns(documents(spark, rows)))
     found = mixed.docs.orderBy("doc_id").collect()
-    assert [(row.size, row.draws) for row in found] == [(300_000, ["b", "b"]), (0, []), (0, []), *[(2, [None, None])] * 2]
+    assert [row.size for row in found] == [300_000, 0, 0, 2, 2]
+    assert [row.draws for row in found] == [["b", "b"], [], [], [None, None], [None, None]]
     assert all(kept_clashing_columns(row, "size") for row in found)
     assert mixed.sources.collect() == [("a", 0, 0, 0), ("b", 300_000, 600_000, 600_000), (None, 4, 8, 8)]
     assert mix(documents(spark, [])).docs.collect() == []

@@ -54,7 +54,8 @@ def test_each_stage_drops_what_it_should_and_keeps_every_column(spark, folder):
     "stage, kept", [("line_dedup", [3]), ("near_dedup", [1, 3]), ("decontamination", [1, 2, 3]), ("source_mix", [3])]
 )
 def test_later_stages_take_null_and_empty_texts_too(spark, folder, stage, kept):
-    result = dict(corpus_pipeline.STAGES)[stage](spark, documents(spark, [(1, None), (2, ""), (3, "two words")]), folder)
+    docs = documents(spark, [(1, None), (2, ""), (3, "two words")])
+    result = dict(corpus_pipeline.STAGES)[stage](spark, docs, folder)
     assert sorted(row.doc_id for row in result.collect()) == kept
 
 

@@ -48,8 +48,8 @@ def test_the_histogram_gives_the_discoveries_of_the_step_up_procedure(counts):
 
 
 def test_random_tokens_are_added_and_structured_ones_are_not(spark):
-    draw = random.Random(1)
-    tokens = [random_token(name, draw.randint(24, 64), draw) for name in ["base62", "base64", "base32", "upper_hex"] * 50]
+    draw, encodings = random.Random(1), ["base62", "base64", "base32", "upper_hex"]
+    tokens = [random_token(name, draw.randint(24, 64), draw) for name in encodings * 50]
     found = secrets_of(spark, [f"see {token} here" for token in STRUCTURED + tokens])
     assert found[: len(STRUCTURED)] == [[]] * len(STRUCTURED)
     assert sum(spans == [("random", token)] for token, spans in zip(tokens, found[len(STRUCTURED) :])) >= 196

@@ -13,7 +13,8 @@ from skillpulse.llm.bucket_pointers import bucket_pointers
 from skillpulse.llm.suffix_dedup import remove_repeats
 from tests.llm.corpus import documents, kept_clashing_columns, prose, with_clashing_columns
 
-BYTE_STRINGS = st.lists(st.lists(st.sampled_from([b"a", b"\0", b"\xff", b"ab" * 9]), max_size=25).map(b"".join), min_size=1)
+PIECES = st.sampled_from([b"a", b"\0", b"\xff", b"ab" * 9])
+BYTE_STRINGS = st.lists(st.lists(PIECES, max_size=25).map(b"".join), min_size=1)
 
 
 def without_repeats(texts: list[str | None], window: int) -> list[tuple[list, bytes]]:
@@ -66,7 +67,7 @@ def test_spans_equal_those_of_remembering_every_window(spark, monkeypatch, sessi
 
 def test_odd_rows(spark):
     passage = prose(40, "passage")
-    rows = [(None, passage + "!"), (5, "?" + passage), (5, "?" + passage), (6, passage[:99]), (7, passage[:100]), (8, "")]
+    rows = [(None, passage + "!"), *[(5, "?" + passage)] * 2, (6, passage[:99]), (7, passage[:100]), (8, "")]
     found = remove_repeats(with_clashing_columns(documents(spark, rows))).collect()
     assert sorted((row.doc_id or 0, bytes(row.kept).decode()) for row in found) == [
         (0, "!"),
