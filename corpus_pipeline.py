@@ -55,7 +55,7 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One row for each time that the mix takes a document, numbered from 0 in `epoch`, which replaces any such column."""
+    """One row for each time that the mix takes a document, numbered from 0 in a new or replaced column `epoch`."""
     carried = _carry(docs, "doc_id", "text", "source")
     drawn = mix_by_source(carried.rows).docs.select("*", F.posexplode("draws").alias("epoch", "drawn_for"))
     return carried.restore(drawn, {"epoch": F.col("epoch")})
