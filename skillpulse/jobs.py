@@ -8,6 +8,7 @@ import inspect
 import pkgutil
 from collections.abc import Callable
 from importlib import import_module
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -15,12 +16,17 @@ from skillpulse import models, plans, reports, streaming
 
 
 def find_jobs() -> dict[str, Callable[..., DataFrame]]:
-    """Every public function of the job packages whose first parameter is the Spark session, by name."""
+    """The jobs of all job packages, by name."""
     modules = [
         import_module(module.name)
         for package in (plans, reports, models, streaming)
         for module in pkgutil.iter_modules(package.__path__, f"{package.__name__}.")
     ]
+    return jobs_in(*modules)
+
+
+def jobs_in(*modules: ModuleType) -> dict[str, Callable[..., DataFrame]]:
+    """Every public function of the modules whose first parameter is the Spark session, by name."""
     return {
         name: member
         for module in modules

@@ -51,9 +51,9 @@ def fit_recommender(transaction: Transaction, skills: DataFrame, min_rule_jobs:
         transaction.record(WIDE_JOBS, any=wide is not None)
         if wide is not None:
             twins = twin_items(wide).withColumnRenamed("item", "skill").join(counts, "skill")
-            placed = numbered(twins, ["twin", F.desc("job_count"), "skill"])
-            placed = transaction.replace(WIDE_SKILLS, placed.select("skill", "twin", "position", weight.alias("weight")))
-            spans = placed.read().groupBy("twin").agg(F.min("position").alias("first"), F.max("position").alias("last"))
+            placed = numbered(twins, ["twin", F.desc("job_count"), "skill"]).withColumn("weight", weight)
+            placed = transaction.replace(WIDE_SKILLS, placed.select("skill", "twin", "position", "weight")).read()
+            spans = placed.groupBy("twin").agg(F.min("position").alias("first"), F.max("position").alias("last"))
             transaction.replace(WIDE_JOBS, wide.select("basket", F.col("item").alias("twin")).join(spans, "twin"))
 
     run_together(

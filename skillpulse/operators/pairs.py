@@ -31,8 +31,8 @@ def twin_items(members: DataFrame) -> DataFrame:
 
     Twins relate alike to every other item, so one can stand for all. Baskets are compared by two 64-bit digests.
     """
-    digests = [F.bit_xor(F.xxhash64(F.lit(seed), "basket")) for seed in (1, 2)]
-    items = materialize(members.groupBy("item").agg(F.count("*").alias("baskets"), F.concat_ws(" ", *digests).alias("set")))
+    digest = F.concat_ws(" ", *(F.bit_xor(F.xxhash64(F.lit(seed), "basket")) for seed in (1, 2)))
+    items = materialize(members.groupBy("item").agg(F.count("*").alias("baskets"), digest.alias("set")))
     firsts = items.groupBy("set").agg(F.min("item").alias("twin"))
     return materialize(HotKeys.find(items, "set").join(items, firsts).drop("set"))
 

@@ -95,7 +95,7 @@ def posting_validation(spark: SparkSession, data_dir: Folders, *, warehouse_dir:
 def snapshot_changes(postings: DataFrame) -> DataFrame:
     """What happened to each job from one snapshot day to the next. Days without a snapshot are skipped."""
     postings = with_day(postings)
-    calendar = sorted(partition_values(postings, "day")) or [date.min]
+    calendar = sorted(partition_values(postings, "day")) or [date(1970, 1, 1)]
     days, elapsed = F.lit(calendar), [(day - calendar[0]).days for day in calendar]
     steps = F.lit([bisect_left(elapsed, distance) for distance in range(elapsed[-1] + 1)])
     turns = _fact_turns(postings.withColumn("step", F.get(steps, F.datediff("day", days[0]))))

@@ -47,7 +47,8 @@ def test_no_odd_item_blocks_a_load_or_loses_a_value(spark, tmp_path, warehouse,
     wide = item(1, extra={f"k{number}": number for number in range(2001)})
     variants = [item(2, bounty_amount=50, rating=1), item(3, Bounty_Amount=7, owner_user_id=8, **{"bounty-amount": 9})]
     *envelope, body = response(3, item(4, score=1, title="t"), has_more=True)
-    land(tmp_path, "qa_responses", [response(1, wide), response(2, *variants), (*envelope, body.replace('"title": "t"', '"score": 2'))])
+    repeated_key = (*envelope, body.replace('"title": "t"', '"score": 2'))
+    land(tmp_path, "qa_responses", [response(1, wide), response(2, *variants), repeated_key])
     loaded = question_ingest(plain_session, tmp_path, warehouse_dir=warehouse_dir)
     assert_rows(
         loaded.select("question_id", "bounty_amount", "owner_user_id", "score"),

@@ -11,7 +11,8 @@ from tests.support import assert_rows, frame, write_lake
 
 def test_two_jobs_may_share_fifty_thousand_skills(spark, tmp_path, warehouse, warehouse_dir):
     shared = [posting(job, f"s{number:05}", "05-01") for job in "ab" for number in range(50_000)]
-    others = [posting(job, "popular", "05-01") for job in "cde"] + [posting("new", s, "06-02") for s in ("s00000", "s40000")]
+    others = [posting(job, "popular", "05-01") for job in "cde"]
+    others += [posting("new", skill, "06-02") for skill in ("s00000", "s40000")]
     lake = write_lake(tmp_path / "lake", job_postings=shared + others)
 
     stacks = technology_stacks(spark, lake).groupBy("stack_name", "stack_size").count()
@@ -28,7 +29,8 @@ def test_votes_through_wide_jobs_equal_those_of_their_rules(spark, warehouse):
     popularity = Counter(skill for skills in jobs for skill in skills)
 
     def table(baskets: list[set]):
-        return frame(spark, [(n, str(s)) for n, skills in enumerate(baskets) for s in skills], "job_id long, skill string")
+        rows = [(job, str(skill)) for job, skills in enumerate(baskets) for skill in skills]
+        return frame(spark, rows, "job_id long, skill string")
 
     def score(known: set, partner: int) -> float:
         return round(sum(1 / (popularity[s] + 5) for skills in jobs if partner in skills for s in known & skills), 8)
