@@ -17,8 +17,14 @@ from skillpulse.llm.wrappers import Term, infer_wrapper
 from skillpulse.runtime.scratch import materialize
 
 _PROSE = HEADINGS | {"p", "pre", "blockquote"}
-# Fixed text is template once this many different pages show it, if they are at least half of all.
+_MARKED = {"article", "main"}
+_LAYOUT = _MARKED | {"center", "div", "form", "section", "table", "tbody", "td", "tr"}
+# Fixed text is template once this many different pages show it, if they are this share of all. Where the markup
+# calls it part of the article, nearly all must.
 _TEMPLATE_PAGES = 3
+_TEMPLATE_SHARE, _TEMPLATE_SHARE_IN_ARTICLE = 0.5, 0.9
+# A slot is a menu if more than this share of it is links. Paragraphs may have more, and in an article any share.
+_MENU_LINKS, _MENU_LINKS_IN_PROSE = 0.5, 0.9
 # In the search for the article, what the markup calls one counts this much more and a list of records this much less.
 _MARKUP_FACTOR = 4
 
@@ -81,9 +87,8 @@ class _Template:
                 texts.append(term)
         for slot in _data_slots(texts, pages):
             chars = sum(len(block.text) for block in slot.members)
-            is_menu = 2 * sum(block.linked_chars for block in slot.members) > chars
-            blocks = [block for block in slot.members if not is_menu or (block.in_article and block.tag in _PROSE)]
-            template.weights.update(dict.fromkeys(blocks, chars / len(slot.members)))
+            if not _is_menu(slot.members[0], sum(block.linked_chars for block in slot.members) / chars):
+                template.weights.update(dict.fromkeys(slot.members, chars / len(slot.members)))
         return template
 
     def article(self, page: Node) -> list[str]:
@@ -99,32 +104,31 @@ class _Template:
     def _weigh(self, node: Node) -> float:
         if node.children and not node.is_furniture:
             weight = sum(map(self._weigh, node.children))
-            if node.tag in ("article", "main"):
+            if node.tag in _MARKED:
                 weight *= _MARKUP_FACTOR
-            if node in self.repeated and _is_section(node):
+            if node in self.repeated and node.tag in _LAYOUT and len(node.children) > 1:
                 weight /= _MARKUP_FACTOR
             self.weights[node] = weight
         return self.weights.get(node, 0.0)
 
     def _dominant_section(self, region: Node) -> Node | None:
-        if region.tag == "article":
+        """The child that holds the whole article, unless the article is spread over several."""
+        weights = {child: self.weights[child] for child in region.children if self.weights.get(child)}
+        best = max(weights, key=weights.get, default=None)
+        if region.tag == "article" or best is None or best.text or best.tag not in _LAYOUT:
             return None
-        weights = {child: self.weights.get(child, 0.0) for child in region.children if not child.is_furniture}
-        sections = [child for child in weights if _is_section(child) and child not in self.repeated]
-        best = max(sections, key=weights.get, default=None)
-        if best is None:
-            return None
-        if best.tag in ("article", "main"):
-            rivals = sum(weight for child, weight in weights.items() if _is_section(child) or child.tag in _PROSE)
-            return best if 2 * weights[best] >= rivals else None
-        has_prose = any(weight and child.tag == "p" for child, weight in weights.items())
-        return best if 2 * weights[best] > sum(weights.values()) and not has_prose else None
+        others = weights.keys() - {best}
+        is_continued = any(other.label == best.label for other in others) and (
+            best in self.repeated or best.label not in ("div", "td", "tr")
+        )
+        has_own_prose = best.tag not in _MARKED and any(other.tag == "p" for other in others)
+        return best if 2 * weights[best] > sum(weights.values()) and not is_continued and not has_own_prose else None
 
 
-def _is_section(node: Node) -> bool:
-    """Whether a node is a part of the layout that holds further elements, and not a paragraph or a list."""
-    is_layout = node.tag in ("center", "div", "form", "section", "table", "tbody", "td", "tr")
-    return not node.text and (node.tag in ("article", "main") or (is_layout and any(c.children for c in node.children)))
+def _is_menu(block: Node, link_share: float) -> bool:
+    if block.tag in _PROSE:
+        return not block.in_article and link_share > _MENU_LINKS_IN_PROSE
+    return link_share > _MENU_LINKS
 
 
 def _data_slots(texts: list[Term], pages: list[Node]) -> list[Term]:
@@ -141,7 +145,8 @@ def _data_slots(texts: list[Term], pages: list[Node]) -> list[Term]:
 
     def is_template(term: Term) -> bool:
         showing = {story_of[block] for block in term.members if block in story_of}
-        return term.fixed is not None and len(showing) >= max(_TEMPLATE_PAGES, len(stories) / 2)
+        share = _TEMPLATE_SHARE_IN_ARTICLE if term.members[0].in_article else _TEMPLATE_SHARE
+        return term.fixed is not None and len(showing) >= max(_TEMPLATE_PAGES, share * len(stories))
 
     def article_chars(terms) -> int:
         return sum(len(block.text) for term in terms for block in term.members if block.in_article)

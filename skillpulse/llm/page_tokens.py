@@ -32,6 +32,8 @@ _FURNITURE_WORDS = frozenset(
     "contentinfo cookie cookies footer masthead menu modal nav navbar navigation newsletter notice pagination popup "
     "promo related replies share sidebar social sponsor sponsored subscribe toolbar widget".split()
 )
+# A class such as 'has-sidebar' describes an element and does not name it.
+_QUALIFIERS = ("category-", "has-", "no-", "tag-", "with-")
 # Deeper elements are read as part of their parent, as browsers do. Their text is kept.
 _DEEPEST = 100
 
@@ -149,7 +151,8 @@ def _element(tag: str, attributes: str, in_article: bool) -> Node:
         values = {name: "".join(value) for name, *value in _ATTRIBUTE.findall(attributes.lower())}
         names = " ".join(values.get(name, "") for name in ("class", "id", "role")).split()
         is_hidden = "hidden" in values or "display:none" in values.get("style", "").replace(" ", "")
-        is_furniture |= is_hidden or not _FURNITURE_WORDS.isdisjoint(re.findall("[a-z0-9]+", " ".join(names)))
+        words = set(re.findall("[a-z0-9]+", " ".join(name for name in names if not name.startswith(_QUALIFIERS))))
+        is_furniture |= is_hidden or bool(words & _FURNITURE_WORDS) or ("header" in words and not in_article)
         if names:
             label += "." + re.sub(r"[-_]\d+", "", names[0])
     return Node(tag, label, is_furniture, in_article or tag in ("article", "main"))
