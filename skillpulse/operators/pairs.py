@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from skillpulse.operators.graphs import both_directions
 from skillpulse.operators.records import stack
 from skillpulse.operators.skew import HotKeys
-from skillpulse.runtime.scratch import materialize
+from skillpulse.runtime.scratch import Scratch, materialize
 
 # The most items of one basket that are ever gathered in one row.
 NARROW_WIDTH = 64
@@ -32,9 +32,10 @@ def twin_items(members: DataFrame) -> DataFrame:
     Twins relate alike to every other item, so one can stand for all. Baskets are compared by two 64-bit digests.
     """
     digest = F.concat_ws(" ", *(F.bit_xor(F.xxhash64(F.lit(seed), "basket")) for seed in (1, 2)))
-    items = materialize(members.groupBy("item").agg(F.count("*").alias("baskets"), digest.alias("set")))
-    firsts = items.groupBy("set").agg(F.min("item").alias("twin"))
-    return materialize(HotKeys.find(items, "set").join(items, firsts).drop("set"))
+    with Scratch(members.sparkSession) as scratch:
+        items = scratch.keep(members.groupBy("item").agg(F.count("*").alias("baskets"), digest.alias("set")))
+        firsts = items.groupBy("set").agg(F.min("item").alias("twin"))
+        return materialize(HotKeys.find(items, "set").join(items, firsts).drop("set"))
 
 
 def pair_counts(members: DataFrame, min_count: int, narrow: int = NARROW_WIDTH) -> DataFrame:

@@ -68,8 +68,9 @@ def snapshot_load_log(spark: SparkSession, data_dir: Folders) -> DataFrame:
         F.count_distinct("job_id").alias("job_count"),
         F.sum(F.col("copies") - 1).alias("repeated_rows"),
     )
+    loads = materialize(loads)
     run_of_day = F.row_number().over(Window.partitionBy("day").orderBy("request_date"))
-    runs = with_day(loads).join(snapshot_calendar(postings), "day").withColumn("run_of_day", run_of_day)
+    runs = with_day(loads).join(snapshot_calendar(loads), "day").withColumn("run_of_day", run_of_day)
     days_since_previous = F.when(F.col("run_of_day") > 1, 0).otherwise(F.datediff("day", "previous_day"))
     return runs.select(
         "request_date",
