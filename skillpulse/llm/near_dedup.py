@@ -21,8 +21,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from skillpulse.llm.prob_minhash import Shingles, band_keys, probability_jaccard, shingle, signature
-from skillpulse.llm.rows import Carried, named, readable
+from skillpulse.llm.rows import Carried, named, readable, row_hash
 from skillpulse.operators.graphs import connected_components
+from skillpulse.operators.ranking import numbered
 from skillpulse.runtime.scratch import Scratch, materialize
 
 # A block holds at most this many texts, and less than this many shingles besides those of its last text.
@@ -95,9 +96,9 @@ def drop_near_duplicates(
 
     Of several rows with that id, a hash of their content picks one. Rows without an id all stay.
     """
-    carried = Carried(docs, doc=named(id_col).cast("long"))
+    carried = Carried(docs, doc=named(id_col).cast("long"), tie=row_hash())
     kept = near_duplicate_classes(docs, likeness, id_col, text_col).where("keep").select(F.col("doc_id").alias("doc"))
-    turn = F.row_number().over(Window.partitionBy("doc").orderBy(F.xxhash64(F.to_json(F.struct(*carried.numbered)))))
+    turn = F.row_number().over(Window.partitionBy("doc").orderBy("tie"))
     winners = carried.rows.join(kept, "doc", "left_semi").withColumn("turn", turn).where("turn = 1").drop("turn")
     return carried.restore(winners.unionByName(carried.rows.where(F.col("doc").isNull())), {})
 
@@ -149,19 +150,19 @@ def _unsettled_members(members: DataFrame, classes: DataFrame, scratch: Scratch)
     return scratch.keep(joined.select(*classed.columns, (F.col("class_id") != F.col("largest")).alias("is_stray")))
 
 
-def _blocks(members: DataFrame) -> DataFrame:
+def _blocks(members: DataFrame, scratch: Scratch) -> DataFrame:
     """Give each text one `block`. Texts around one pivot, and then of one class, lie side by side."""
     texts = members.groupBy("doc", "class_id").agg(F.min("pivot").alias("home"), F.max("size").alias("size"))
-    placed = texts.orderBy("home", "class_id", "doc").withColumn("place", F.monotonically_increasing_id())
-    shelved = placed.withColumn("shelf", F.col("place") - F.col("place") % BLOCK_TEXTS)
-    before = F.sum("size").over(Window.partitionBy("shelf").orderBy("place")) - F.col("size")
+    placed = numbered(scratch.keep(texts), ["home", "class_id", "doc"])
+    shelved = placed.withColumn("shelf", F.ceil(F.col("position") / BLOCK_TEXTS))
+    before = F.sum("size").over(Window.partitionBy("shelf").orderBy("position")) - F.col("size")
     sectioned = shelved.withColumn("section", F.floor(before / BLOCK_SHINGLES))
     return sectioned.select("doc", "class_id", F.min("doc").over(Window.partitionBy("shelf", "section")).alias("block"))
 
 
 def _block_links(members: DataFrame, texts: DataFrame, likeness: Likeness, scratch: Scratch) -> DataFrame:
     """Links between classes. A text travels once to each block that it must meet, however many buckets they share."""
-    blocks = scratch.keep(_blocks(members))
+    blocks = scratch.keep(_blocks(members, scratch))
     placed = scratch.keep(members.join(blocks.drop("class_id"), "doc").select("bucket", "doc", "is_stray", "block"))
     by_block = placed.groupBy("bucket", F.col("block").alias("other"))
     present = scratch.keep(by_block.agg(F.bool_or("is_stray").alias("has_strays")))
