@@ -77,10 +77,11 @@ def near_duplicate_classes(
         texts = scratch.keep(texts.join(involved, "doc", "left_semi").distinct())
 
         classes = connected_components(_pivot_links(members, texts, likeness))
-        unsettled = _unsettled_members(members, classes, scratch)
+        members = scratch.keep(_with_class(members, classes))
+        unsettled = scratch.keep(_unsettled_buckets(members))
         if not unsettled.isEmpty():
             known = classes.where("component < node").select(F.col("component").alias("item_a"), "node")
-            found = _block_links(unsettled, texts, likeness, scratch)
+            found = _block_links(_visits(members, unsettled, scratch), texts, likeness)
             classes = connected_components(known.withColumnRenamed("node", "item_b").unionByName(found))
 
         by_digest = scratch.keep(_with_class(originals, classes).select("digest", "class_id"))
@@ -141,37 +142,50 @@ def _with_class(rows: DataFrame, classes: DataFrame) -> DataFrame:
     return joined.withColumn("class_id", F.coalesce("component", "doc")).drop("component")
 
 
-def _unsettled_members(members: DataFrame, classes: DataFrame, scratch: Scratch) -> DataFrame:
-    """The members of buckets that hold several classes, with `class_id` and `is_stray`."""
-    classed = scratch.keep(_with_class(members, classes))
+def _unsettled_buckets(members: DataFrame) -> DataFrame:
+    """The buckets that hold several classes, each with the `largest` of them."""
     largest = F.max(F.struct("count", "class_id"))["class_id"].alias("largest")
-    buckets = classed.groupBy("bucket", "class_id").count().groupBy("bucket").agg(largest, F.count("*").alias("kinds"))
-    joined = classed.join(scratch.keep(buckets.where("kinds > 1")), "bucket")
-    return scratch.keep(joined.select(*classed.columns, (F.col("class_id") != F.col("largest")).alias("is_stray")))
+    buckets = members.groupBy("bucket", "class_id").count().groupBy("bucket").agg(largest, F.count("*").alias("kinds"))
+    return buckets.where("kinds > 1").drop("kinds")
 
 
 def _blocks(members: DataFrame, scratch: Scratch) -> DataFrame:
-    """Give each text one `block`. Texts around one pivot, and then of one class, lie side by side."""
+    """Give each text a `block` and a `seat` in it. Texts around one pivot, and then of one class, lie side by side."""
     texts = members.groupBy("doc", "class_id").agg(F.min("pivot").alias("home"), F.max("size").alias("size"))
     placed = numbered(scratch.keep(texts), ["home", "class_id", "doc"])
     shelved = placed.withColumn("shelf", F.ceil(F.col("position") / BLOCK_TEXTS))
     before = F.sum("size").over(Window.partitionBy("shelf").orderBy("position")) - F.col("size")
     sectioned = shelved.withColumn("section", F.floor(before / BLOCK_SHINGLES))
-    return sectioned.select("doc", "class_id", F.min("doc").over(Window.partitionBy("shelf", "section")).alias("block"))
+    block = F.min("doc").over(Window.partitionBy("shelf", "section"))
+    return sectioned.select("doc", "class_id", block.alias("block"), (F.col("position") % BLOCK_TEXTS).alias("seat"))
 
 
-def _block_links(members: DataFrame, texts: DataFrame, likeness: Likeness, scratch: Scratch) -> DataFrame:
-    """Links between classes. A text travels once to each block that it must meet, however many buckets they share."""
-    blocks = scratch.keep(_blocks(members, scratch))
-    placed = scratch.keep(members.join(blocks.drop("class_id"), "doc").select("bucket", "doc", "is_stray", "block"))
-    by_block = placed.groupBy("bucket", F.col("block").alias("other"))
-    present = scratch.keep(by_block.agg(F.bool_or("is_stray").alias("has_strays")))
-    strays_visit = placed.where("is_stray").join(present, "bucket")
-    others_visit = placed.where("not is_stray").join(present.where("has_strays"), "bucket")
-    visits = strays_visit.unionByName(others_visit).select("doc", "other").distinct()
+def _visits(members: DataFrame, unsettled: DataFrame, scratch: Scratch) -> DataFrame:
+    """One row per text and `other` block that it must meet, however many buckets they share.
 
+    That is worked out between parties, the members of one bucket in one block, whose seats are the bits of a mask.
+    """
+    members = scratch.keep(members.join(unsettled, "bucket", "left_semi"))
+    blocks = scratch.keep(_blocks(members, scratch))
+    words = range(math.ceil(BLOCK_TEXTS / 64))
+    parties = members.join(blocks.drop("class_id"), "doc").groupBy("bucket", "block").agg(
+        F.array(*(F.expr(f"bit_or(if(seat div 64 = {n}, shiftleft(1L, seat % 64), 0))") for n in words)).alias("seats"),
+        F.when(F.min("class_id") == F.max("class_id"), F.min("class_id")).alias("only_class"),
+    )
+    has_strays = ~F.col("only_class").eqNullSafe(F.col("largest"))
+    parties = scratch.keep(parties.join(unsettled, "bucket").withColumn("has_strays", has_strays))
+
+    hosts = parties.select("bucket", F.col("block").alias("other"), F.col("has_strays").alias("hosts_strays"))
+    with_strays = parties.where("has_strays").join(hosts, "bucket")
+    without = parties.where("not has_strays").join(hosts.where("hosts_strays"), "bucket")
+    seats = F.array(*(F.bit_or(F.col("seats")[word]) for word in words)).alias("seats")
+    journeys = with_strays.unionByName(without).groupBy("block", "other").agg(seats)
+    return journeys.join(blocks, "block").where("getbit(seats[seat div 64], seat % 64) = 1")
+
+
+def _block_links(visits: DataFrame, texts: DataFrame, likeness: Likeness) -> DataFrame:
     meeting = [F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high")]
-    guests = visits.join(blocks, "doc").join(texts, "doc").select(*meeting, "block", "class_id", "text")
+    guests = visits.join(texts, "doc").select(*meeting, "block", "class_id", "text")
     return guests.groupBy("low", "high").applyInArrow(lambda rows: _meet(rows, likeness), "item_a long, item_b long")
 
 
