@@ -67,17 +67,18 @@ def mix_sources(
     result has their name. An empty table gives no rows.
     """
     spark = docs.sparkSession
-    lot = F.xxhash64(F.lit(seed), named(id_col), F.when(named(id_col).isNull(), row_hash()))
     carried = Carried(
         docs,
         pattern=F.array_sort(F.array_distinct(F.coalesce(sources.cast("array<string>"), F.array()))),
         size=F.greatest(size.cast("long"), F.lit(0)),
-        lot=lot,
+        id=named(id_col),
         tie=row_hash(),
-        drum=F.shiftright(lot, 60 - shuffle_partitions(spark).bit_length()),
     )
+    lot = F.xxhash64(F.lit(seed), "id", F.when(F.col("id").isNull(), F.col("tie")))
+    drum = F.shiftright(lot, 60 - shuffle_partitions(spark).bit_length())
+    rows = carried.rows.withColumns({"lot": lot, "drum": drum})
     with Scratch(spark) as scratch:
-        drums = scratch.keep(carried.rows.groupBy("pattern", "drum").agg(F.sum("size").alias("size")))
+        drums = scratch.keep(rows.groupBy("pattern", "drum").agg(F.sum("size").alias("size")))
         totals = drums.groupBy("pattern").agg(F.sum("size")).collect()
         sizes = {tuple(pattern): total for pattern, total in sorted(totals, key=lambda row: [*map(_rank, row[0])])}
         routes, summary = _plan(sizes, weigh, share, max_epochs, steps_per_epoch)
@@ -85,7 +86,7 @@ def mix_sources(
         offsets = materialize(offsets.join(spark.createDataFrame(routes), "pattern"))
 
     start = F.col("offset") + _size_before(["pattern", "drum"], ["lot", "tie"])
-    placed = carried.rows.join(offsets, ["pattern", "drum"]).withColumn("middle", start + F.shiftright("size", 1))
+    placed = rows.join(offsets, ["pattern", "drum"]).withColumn("middle", start + F.shiftright("size", 1))
     drawn = carried.restore(placed, {"size": F.col("size"), "draws": _draws(max_epochs)})
     return Mix(drawn, spark.createDataFrame(summary))
 

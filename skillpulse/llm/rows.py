@@ -28,8 +28,11 @@ def document_key(id_col: str, text_col: str) -> dict[str, Column]:
 
 
 def row_hash() -> Column:
-    """A hash of all columns, of whatever type, that orders tied rows the same way in every run."""
-    return F.xxhash64(F.struct("*").cast("string"))
+    """A hash of all columns, of whatever type, that orders tied rows the same way in every run.
+
+    It is a generator, because the planner would restate a plain alias for every combination of renamed columns.
+    """
+    return F.explode(F.array(F.xxhash64(F.struct("*").cast("string"))))
 
 
 def bind(value: Column, body: Callable[[Column], Column]) -> Column:
