@@ -76,7 +76,8 @@ def near_duplicate_classes(
         involved = members.select(F.explode(F.array("doc", "pivot")).alias("doc")).distinct()
         texts = scratch.keep(texts.join(involved, "doc", "left_semi").distinct())
 
-        classes = connected_components(_pivot_links(members, texts, likeness))
+        links = _pivot_links(members, texts, likeness).union(_same_id_links(signed, originals, scratch))
+        classes = connected_components(links)
         members = scratch.keep(_with_class(members, classes))
         unsettled = scratch.keep(_unsettled_buckets(members))
         if not unsettled.isEmpty():
@@ -137,6 +138,13 @@ def _pivot_links(members: DataFrame, texts: DataFrame, likeness: Likeness) -> Da
     return pairs.where(alike("text", "other")).select("pivot", "doc").toDF("item_a", "item_b")
 
 
+def _same_id_links(signed: DataFrame, originals: DataFrame, scratch: Scratch) -> DataFrame:
+    """Link each id that has several texts to the earlier holders of those texts."""
+    ambiguous = signed.groupBy("doc").agg(F.count("*").alias("rows")).where("rows > 1")
+    held = signed.join(ambiguous, "doc", "left_semi").select("digest", F.col("doc").alias("item_b"))
+    return held.join(originals, "digest").select(F.col("doc").alias("item_a"), "item_b").where("item_a < item_b")
+
+
 def _with_class(rows: DataFrame, classes: DataFrame) -> DataFrame:
     joined = rows.join(classes.withColumnRenamed("node", "doc"), "doc", "left")
     return joined.withColumn("class_id", F.coalesce("component", "doc")).drop("component")
