@@ -22,6 +22,7 @@ def bucket_pointers(content: np.ndarray, offsets: np.ndarray, depth: int) -> np.
     pointers = np.zeros(len(content), np.int64)
 
     def refine(suffixes: np.ndarray, keys: np.ndarray, reached: int) -> None:
+        # After the first level the keys are nearly in order, which makes the stable sort the faster one.
         order = np.argsort(keys, kind="stable" if reached > _INITIAL_GRAM else None)
         suffixes, begins_part = suffixes[order], run_heads(keys[order])
         buckets, slots = pointers[suffixes], np.arange(len(suffixes))

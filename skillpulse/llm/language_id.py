@@ -65,7 +65,7 @@ def _spectra_in_blocks(texts: pa.Array, longest: int) -> Iterator[list[np.ndarra
         yield [spectrum(text, longest) for text in texts[first : first + _BLOCK_TEXTS].to_pylist()]
 
 
-def _has_letter(text: Column) -> Column:
+def has_letter(text: Column) -> Column:
     return text.rlike(r"\p{L}")
 
 
@@ -101,7 +101,7 @@ class LanguageModel:
         others the model knows no language.
         """
         rows = labelled.select(readable(text_col).alias("text"), named(lang_col).cast("string").alias("lang"))
-        rows = rows.where(F.col("lang").isNotNull() & _has_letter(F.col("text")))
+        rows = rows.where(F.col("lang").isNotNull() & has_letter(F.col("text")))
         rows = rows.withColumn("lot", F.pmod(F.xxhash64("text"), _HASH_RANGE))
         counts = dict(rows.groupBy("lang").agg(F.approx_count_distinct("lot")).collect())
         languages = tuple(sorted(counts))
@@ -142,7 +142,7 @@ class LanguageModel:
         verdict = F.struct(F.lit(UNDETERMINED).alias("lang"), F.lit(0.0).alias("score"))
         if self.languages:
             predict = _predictor(self.languages, self.longest_gram, self.vocabulary, self.weights)
-            verdict = F.when(_has_letter(text), predict(text)).otherwise(verdict)
+            verdict = F.when(has_letter(text), predict(text)).otherwise(verdict)
         carried = Carried(docs, verdict=verdict)
         return carried.restore(carried.rows, {"lang_pred": F.col("verdict.lang"), "score": F.col("verdict.score")})
 

@@ -120,10 +120,9 @@ class _Stream:
         self._in_link &= tag != "a"
         if tag in _BLOCKS or self._open[tag]:
             self.end_block()
-            self._in_link = False
-            for _ in range(len(self.path) if self._open[tag] else 0):
-                if self._leave() == tag:
-                    break
+            self._in_link, staying = False, max(self._open[tag] - 1, 0)
+            while self._open[tag] > staying:
+                self._leave()
 
     def _enter(self, element: Node) -> None:
         self.end_block()
@@ -139,10 +138,8 @@ class _Stream:
             self.path.append(element)
             self._open[element.tag] += 1
 
-    def _leave(self) -> str:
-        tag = self.path.pop().tag
-        self._open[tag] -= 1
-        return tag
+    def _leave(self) -> None:
+        self._open[self.path.pop().tag] -= 1
 
 
 def _element(tag: str, attributes: str, in_article: bool) -> Node:
