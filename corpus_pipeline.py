@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from skillpulse.llm.decontamination import find_contamination
 from skillpulse.llm.jobs import mix_by_source, read_table
-from skillpulse.llm.language_id import UNDETERMINED, LanguageModel
+from skillpulse.llm.language_id import UNDETERMINED, LanguageModel, has_letter
 from skillpulse.llm.line_dedup import remove_boilerplate
 from skillpulse.llm.near_dedup import drop_near_duplicates
 from skillpulse.llm.rows import Carried
@@ -27,10 +27,12 @@ def _carry(docs: DataFrame, *inputs: str) -> Carried:
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop texts that are null, have no letter, or do not mostly speak for one of the labelled languages.
 
-    A missing label is filled with the prediction. If no document has a label, no language is known and all go.
+    A missing label is filled with the prediction. If no document has a label, every text with a letter stays.
     """
-    carried = _carry(docs, "text", "lang")
-    judged = LanguageModel.fit(docs).identify(carried.rows)
+    carried, model = _carry(docs, "text", "lang"), LanguageModel.fit(docs)
+    if not model.languages:
+        return docs.where(has_letter(F.col("text")))
+    judged = model.identify(carried.rows)
     accepted = judged.where((F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= MIN_LANGUAGE_SCORE))
     return carried.restore(accepted, {"lang": F.coalesce("lang", "lang_pred")})
 
