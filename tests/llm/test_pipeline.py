@@ -50,12 +50,10 @@ def test_each_stage_drops_what_it_should_and_keeps_every_column(spark, folder):
     assert all(row[name] == {"is": "mine"} for row in mixed for name in RESULT_NAMES)
 
 
-@pytest.mark.parametrize(
-    "stage, kept", [("line_dedup", [3]), ("near_dedup", [1, 3]), ("decontamination", [1, 2, 3]), ("source_mix", [3])]
-)
-def test_later_stages_take_null_and_empty_texts_too(spark, folder, stage, kept):
-    docs = documents(spark, [(1, None), (2, ""), (3, "two words")])
-    result = dict(corpus_pipeline.STAGES)[stage](spark, docs, folder)
+@pytest.mark.parametrize("place, kept", enumerate([[3], [3], [1, 3], [1, 2, 3], [3]]))
+def test_each_stage_takes_null_and_empty_texts_without_labels(spark, folder, place, kept):
+    _, stage = corpus_pipeline.STAGES[place]
+    result = stage(spark, documents(spark, [(1, None), (2, ""), (3, "two words")]), folder)
     assert sorted(row.doc_id for row in result.collect()) == kept
 
 
