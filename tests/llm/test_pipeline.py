@@ -50,7 +50,7 @@ def test_each_stage_drops_what_it_should_and_keeps_every_column(spark, folder):
     assert all(row[name] == {"is": "mine"} for row in mixed for name in RESULT_NAMES)
 
 
-@pytest.mark.parametrize("place, kept", enumerate([[3], [3], [1, 3], [1, 2, 3], [3]]))
+@pytest.mark.parametrize("place, kept", list(enumerate([[3], [3], [1, 3], [1, 2, 3], [3]])))
 def test_each_stage_takes_null_and_empty_texts_without_labels(spark, folder, place, kept):
     _, stage = corpus_pipeline.STAGES[place]
     result = stage(spark, documents(spark, [(1, None), (2, ""), (3, "two words")]), folder)
