@@ -9,7 +9,7 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from skillpulse.llm.rows import DOCUMENT, Carried, bind, document_key, named
+from skillpulse.llm.rows import DOCUMENT, Carried, bind, document_key, named, with_findings
 from skillpulse.runtime.scratch import Scratch, materialize
 
 # An estimate is trusted only this many standard errors away from the threshold.
@@ -51,7 +51,7 @@ def remove_boilerplate(
         "n_lines": F.coalesce(F.array_size(F.split(text, "\n")), F.lit(0)).cast("long"),
         "n_removed": F.coalesce(F.array_size(removed), F.lit(0)).cast("long"),
     }
-    return carried.restore(carried.rows.join(removals, DOCUMENT, "left"), results)
+    return carried.restore(with_findings(carried.rows, removals), results)
 
 
 def widespread_lines(lines: DataFrame, min_sites: int, sketch_bits: int, scratch: Scratch) -> DataFrame:

@@ -27,6 +27,14 @@ def document_key(id_col: str, text_col: str) -> dict[str, Column]:
     return {"doc": F.coalesce(named(id_col).cast("long"), F.lit(_LAST_ID)), "variant": F.hash(named(text_col))}
 
 
+def with_findings(rows: DataFrame, findings: DataFrame, how: str = "left") -> DataFrame:
+    """Join documents to a table with one small row for many of them.
+
+    Such a table grows with the corpus, so it is never broadcast. Hashing it per partition spares sorting the texts.
+    """
+    return rows.join(findings.hint("shuffle_hash"), DOCUMENT, how)
+
+
 def row_hash() -> Column:
     """A hash of all columns, of whatever type, that orders tied rows the same way in every run.
 
