@@ -5,7 +5,8 @@ of the items of that size, and each hit is verified by the exact weighted Jaccar
 
 Nearly all windows of a corpus can be ruled out unseen. A Bloom filter tells which shingles the benchmark cannot
 contain. They match nothing and get no vote, and a window with too many of them cannot reach the threshold. So the
-texts are scanned once and never shuffled, and only the windows that are left are fingerprinted.
+texts are scanned once and never shuffled, and only the windows that are left are fingerprinted: each once,
+however many documents hold it.
 """
 
 from dataclasses import dataclass
@@ -16,6 +17,7 @@ from pyspark.sql import functions as F
 from skillpulse.llm.rows import DOCUMENT, Carried, document_key, named
 from skillpulse.llm.simhash import HammingIndex, fingerprint
 from skillpulse.runtime.scratch import Scratch, materialize
+from skillpulse.runtime.session import shuffle_partitions
 
 # The Bloom filter has at most 2 ** 20 words of 64 bits, whatever the benchmark's size. A shingle sets bits in one.
 _FILTER_WORD_BITS = 20
@@ -23,7 +25,7 @@ _FILTER_PROBES = 4
 # A Hamming index of up to this many entries, some 40 bytes each, is broadcast. A larger one is joined by a shuffle.
 BROADCAST_ENTRIES = 250_000
 
-_WINDOW = [*DOCUMENT, "start", "known"]
+_WINDOW = ["passage", "known"]
 
 
 @dataclass(frozen=True)
@@ -67,17 +69,20 @@ def find_contamination(
     items = benchmark.select("item_id", F.xxhash64("text").alias("item"), F.col("text").cast("string"))
     with Scratch(docs.sparkSession) as scratch:
         item_shingles = scratch.keep(_shingles(items.select("item", "text").distinct(), overlap.shingle_words))
-        index = _hamming_index(item_shingles, overlap.index, scratch)
-        entries, sizes = index.agg(F.count("*"), F.collect_set("size")).first()
-
-        known = scratch.keep(_possibly_among(_shingles(carried.rows.select(*DOCUMENT, "text"), overlap.shingle_words), item_shingles))
-        starts = _window_starts(known, max(sizes, default=1))
-        probes = _windows(starts, sizes, overlap).select("*", F.inline(overlap.index.keys(F.col("print"))))
-        met = probes.join(F.broadcast(index) if entries <= BROADCAST_ENTRIES else index, ["size", "block", "bits"])
+        sizes = item_shingles.agg(F.collect_set("length")).first()[0] or [1]
+        index = _hamming_index(item_shingles, max(sizes), overlap.index, scratch)
+
+        shingles = _shingles(carried.rows.select(*DOCUMENT, "text"), overlap.shingle_words)
+        starts = _window_starts(scratch.keep(_possibly_among(shingles, item_shingles)), max(sizes))
+        passages = scratch.keep(starts.select("passage", "length", "ahead").dropDuplicates(["passage"]))
+        probes = _windows(passages, sizes, overlap).select("*", F.inline(overlap.index.keys(F.col("print"))))
+        met = probes.join(index, ["size", "block", "bits"])
         near = met.where(overlap.index.is_within(F.col("print"), F.col("item_print")))
-        candidates = scratch.keep(near.select(*_WINDOW, "item", "size").distinct())
+        candidates = near.select(*_WINDOW, "item", "size").distinct()
 
-        matches = _verified(candidates, starts, item_shingles, overlap).join(items.select("item", "item_id"), "item")
+        weights = scratch.keep(item_shingles.groupBy("item", "shingle").agg(F.count("*").alias("weight")))
+        verified = scratch.keep(_verified(candidates, passages, weights, overlap))
+        matches = _best_matches(starts.join(verified, "passage")).join(items.select("item", "item_id"), "item")
         ranked = F.sort_array(F.collect_set(F.struct((-F.col("similarity")).alias("similarity"), "item_id", "start")))
         best_first = F.transform(ranked, lambda leak: leak.withField("similarity", -leak.similarity))
         leaks = materialize(matches.groupBy(*DOCUMENT).agg(best_first.alias("leaks")))
@@ -92,13 +97,14 @@ def _shingles(rows: DataFrame, width: int) -> DataFrame:
     runs = F.arrays_zip(*(F.slice("words", offset + 1, length) for offset in range(width)))
     exploded = worded.select(*key, length.alias("length"), runs.alias("runs"))
     exploded = exploded.select(*key, "length", F.posexplode_outer("runs").alias("start", "run"))
-    return exploded.where(F.col("start").isNotNull()).select(*key, "length", "start", F.xxhash64("run").alias("shingle"))
+    return exploded.dropna(subset="start").select(*key, "length", "start", F.xxhash64("run").alias("shingle"))
 
 
-def _hamming_index(item_shingles: DataFrame, index: HammingIndex, scratch: Scratch) -> DataFrame:
+def _hamming_index(item_shingles: DataFrame, longest: int, index: HammingIndex, scratch: Scratch) -> DataFrame:
     by_item = item_shingles.groupBy("item", F.col("length").alias("size"))
-    prints = scratch.keep(by_item.agg(fingerprint(F.col("shingle"), F.sum).alias("item_print")))
-    return scratch.keep(prints.select("*", F.inline(index.entries(F.col("item_print")))))
+    prints = scratch.keep(by_item.agg(fingerprint(F.col("shingle"), F.sum, longest).alias("item_print")))
+    entries = scratch.keep(prints.select("*", F.inline(index.entries(F.col("item_print")))))
+    return F.broadcast(entries) if entries.count() <= BROADCAST_ENTRIES else entries
 
 
 def _possibly_among(shingles: DataFrame, listed: DataFrame) -> DataFrame:
@@ -111,46 +117,52 @@ def _possibly_among(shingles: DataFrame, listed: DataFrame) -> DataFrame:
 
 
 def _window_starts(known: DataFrame, longest: int) -> DataFrame:
-    """Each known shingle with those `ahead` of it within the longest item's reach, itself included.
+    """Each known shingle with those `ahead` of it within the longest item's reach, and their hash as `passage`.
 
     A window loses nothing by moving up to its first known shingle, so no other start needs to be tried.
     """
     within_reach = Window.partitionBy(*DOCUMENT).orderBy("start").rangeBetween(0, longest - 1)
-    ahead = F.collect_list(F.struct(F.col("start").alias("place"), "shingle")).over(within_reach)
-    return known.distinct().select(*DOCUMENT, "length", "start", ahead.alias("ahead"))
+    members = F.collect_list(F.struct(F.col("start").alias("place"), "shingle")).over(within_reach)
+    ahead = F.transform("members", lambda member: member.withField("place", member.place - F.col("start")))
+    length = F.least("length", F.lit(longest)).alias("length")
+    starts = known.distinct().withColumn("members", members).select(*DOCUMENT, "start", length, ahead.alias("ahead"))
+    return starts.withColumn("passage", F.xxhash64("length", "ahead"))
 
 
-def _windows(starts: DataFrame, sizes: list[int], overlap: Overlap) -> DataFrame:
+def _windows(passages: DataFrame, sizes: list[int], overlap: Overlap) -> DataFrame:
     """The windows of the items' sizes with enough `known` shingles, and their fingerprint as `print`.
 
-    From one start the window grows shingle by shingle, so all its sizes share one running sum of votes.
+    From a passage's start the window grows shingle by shingle, so all its sizes share one running sum of votes.
+    Few passages give many windows, so Spark is not left to gather them in a few tasks.
     """
-    members = starts.select(*DOCUMENT, "length", "start", F.inline("ahead"))
-    growing = Window.partitionBy(*DOCUMENT, "start").orderBy("place")
+    spread = passages.repartition(shuffle_partitions(passages.sparkSession), "passage")
+    growing = Window.partitionBy("passage").orderBy("place")
     so_far = growing.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    grown = members.select(
-        *DOCUMENT,
+    grown = spread.select("passage", "length", F.inline("ahead")).select(
+        "passage",
         "length",
-        "start",
         F.row_number().over(growing).alias("known"),
-        (F.col("place") - F.col("start") + 1).alias("smallest"),
-        F.coalesce(F.lead("place").over(growing) - F.col("start"), F.lit(max(sizes, default=1))).alias("largest"),
-        fingerprint(F.col("shingle"), lambda votes: F.sum(votes).over(so_far)).alias("print"),
+        (F.col("place") + 1).alias("smallest"),
+        F.lead("place", default=max(sizes)).over(growing).alias("largest"),
+        fingerprint(F.col("shingle"), lambda votes: F.sum(votes).over(so_far), max(sizes)).alias("print"),
     )
     largest = F.least("largest", F.ceil(F.col("known") / overlap.threshold).cast("int"))
     sized = grown.where(F.col("smallest") <= largest).withColumn("size", F.explode(F.sequence("smallest", largest)))
     return sized.where(F.col("size").isin(sizes) & overlap.reaches(F.col("known"))).select(*_WINDOW, "size", "print")
 
 
-def _verified(candidates: DataFrame, starts: DataFrame, item_shingles: DataFrame, overlap: Overlap) -> DataFrame:
-    """For each document and `item`, the `similarity` and `start` of its best window, if that reaches the threshold."""
+def _verified(candidates: DataFrame, passages: DataFrame, weights: DataFrame, overlap: Overlap) -> DataFrame:
+    """The candidates' `passage`, `item` and exact `similarity`, if that reaches the threshold."""
     held = F.explode(F.slice("ahead.shingle", 1, F.col("known"))).alias("shingle")
-    pair = [*_WINDOW, "item", "size", "length"]
-    in_windows = candidates.join(starts, [*DOCUMENT, "start"]).select(*pair, held).groupBy(*pair, "shingle").count()
-    in_items = item_shingles.groupBy("item", "shingle").agg(F.count("*").alias("weight"))
+    pair = ["passage", "item", "size", "length"]
+    in_windows = candidates.join(passages, "passage").select(*pair, held).groupBy(*pair, "shingle").count()
     shared = F.sum(F.least("count", "weight")).alias("shared")
-    scored = in_windows.join(in_items, ["item", "shingle"]).groupBy(*pair).agg(shared)
+    scored = in_windows.join(weights, ["item", "shingle"]).groupBy(*pair).agg(shared)
+    similarity = overlap.similarity(F.col("shared")).alias("similarity")
+    return scored.where(overlap.reaches(F.col("shared"))).select("passage", "item", similarity)
+
 
-    score = F.struct(overlap.similarity(F.col("shared")).alias("similarity"), (-F.col("start")).alias("earliness"))
-    best = scored.where(overlap.reaches(F.col("shared"))).groupBy(*DOCUMENT, "item").agg(F.max(score).alias("best"))
+def _best_matches(matches: DataFrame) -> DataFrame:
+    score = F.struct("similarity", (-F.col("start")).alias("earliness"))
+    best = matches.groupBy(*DOCUMENT, "item").agg(F.max(score).alias("best"))
     return best.select(*DOCUMENT, "item", "best.similarity", (-F.col("best.earliness")).alias("start"))

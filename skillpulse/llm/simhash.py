@@ -6,7 +6,8 @@ See Charikar, "Similarity Estimation Techniques from Rounding Algorithms" (2002)
 
 from collections.abc import Callable
 from dataclasses import dataclass
-from itertools import combinations
+from functools import reduce
+from itertools import combinations, product
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -14,15 +15,20 @@ from pyspark.sql import functions as F
 BITS = 64
 
 
-def fingerprint(feature: Column, total: Callable[[Column], Column]) -> Column:
+def fingerprint(feature: Column, total: Callable[[Column], Column], most_rows: int) -> Column:
     """The bits that most of a group's 64-bit feature hashes have. A feature weighs as many rows as it has.
 
-    `total` sums over the group: it is `F.sum` in an aggregation, or a sum over a window.
+    `total` sums over the group: it is `F.sum` in an aggregation, or a sum over a window. Bits that lie far enough
+    apart for their counts not to meet are counted by one sum. Each count is then raised so that its own top bit
+    tells whether it has the majority.
     """
-    parts = [F.shiftleft((total(2 * F.getbit(feature, F.lit(bit)) - 1) > 0).cast("long"), bit) for bit in range(BITS)]
-    while len(parts) > 1:
-        parts = [left.bitwiseOR(right) for left, right in zip(parts[::2], parts[1::2])]
-    return parts[0]
+    width, parts = most_rows.bit_length(), []
+    bias = (2 ** (width - 1) - 1) - F.shiftright(total(F.lit(1)), 1)
+    for half, first in product((0, BITS // 2), range(width)):
+        ones = F.lit(sum(1 << place for place in range(0, BITS // 2 - first, width))).cast("long")
+        counts = total(F.shiftrightunsigned(feature, half + first).bitwiseAND(ones))
+        parts.append(F.shiftleft(F.shiftright(counts + bias * ones, width - 1).bitwiseAND(ones), half + first))
+    return reduce(lambda left, right: left.bitwiseOR(right), parts)
 
 
 @dataclass(frozen=True)

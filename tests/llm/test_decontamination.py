@@ -23,9 +23,16 @@ def best_of_all_windows(text: list[str], item: list[str]) -> float:
     return max((window & wanted).total() / (window | wanted).total() for window in windows)
 
 
-def test_a_fingerprint_has_the_bits_of_the_weighted_majority(spark):
-    features = spark.createDataFrame([(0b0011,), (0b0101,), (-8,), (-8,), (-7,)], "feature long")
-    assert features.agg(fingerprint(F.col("feature"), F.sum)).first()[0] == -7
+@pytest.mark.parametrize("most_rows", [1, 7, 64, 2**31 - 1])
+def test_a_fingerprint_has_the_bits_of_the_weighted_majority(spark, most_rows):
+    draw = random.Random(most_rows)
+    values = [-1, 0, *(draw.getrandbits(64) - 2**63 for _ in range(6))]
+    groups = [draw.choices(values[: 1 + n % 8], k=min(1 + n, most_rows)) for n in range(80)]
+    features = spark.createDataFrame(list(enumerate(groups)), "n long, features array<long>")
+    features = features.select("n", F.explode("features").alias("feature"))
+    for n, found in features.groupBy("n").agg(fingerprint(F.col("feature"), F.sum, most_rows)).collect():
+        counts = [sum(value >> bit & 1 for value in groups[n]) for bit in range(64)]
+        assert found % 2**64 == sum(1 << bit for bit, count in enumerate(counts) if 2 * count > len(groups[n]))
 
 
 def test_the_index_misses_no_fingerprint_within_the_radius(spark):
@@ -62,7 +69,8 @@ def test_leaks_equal_those_of_trying_every_window(spark, monkeypatch, broadcast_
 
 def test_odd_rows(spark):
     item = prose(20, "item")
-    benchmark = spark.createDataFrame([(2, item), (1, item), (1, item), (3, None), (4, "too short"), (None, "")], BENCHMARK)
+    items = [(2, item), (1, item), (1, item), (3, None), (4, "too short"), (None, "")]
+    benchmark = spark.createDataFrame(items, BENCHMARK)
     rows = [
         (None, f"Well: {item.upper().replace(' ', ', ')}!"),
         (1, f"{item} {item}"),
