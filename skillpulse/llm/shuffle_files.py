@@ -1,0 +1,22 @@
+"""Keeping the executors' disks clear during a long chain of written steps."""
+
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import SparkSession
+
+_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+
+@contextmanager
+def short_lived_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Within the block, Spark drops a query's shuffle files when it ends instead of at some later garbage collection.
+
+    A step whose result is written to the shared folder never needs them again, not even if an executor is lost.
+    """
+    earlier = spark.conf.get(_CLEANUP)
+    spark.conf.set(_CLEANUP, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_CLEANUP, earlier)

@@ -24,7 +24,8 @@ from pyspark.sql import functions as F
 from skillpulse.llm.anchors import anchor_runs
 from skillpulse.llm.arrays import flat_bytes, portions, ranges, run_heads
 from skillpulse.llm.bucket_pointers import bucket_pointers
-from skillpulse.llm.rows import DOCUMENT, Carried, bind, document_key, named
+from skillpulse.llm.rows import DOCUMENT, Carried, bind, document_key, named, with_findings
+from skillpulse.llm.shuffle_files import short_lived_shuffles
 from skillpulse.runtime.scratch import Scratch, materialize
 
 # The most bytes of distinct pieces that one anchor may have, and about the size of one suffix array.
@@ -50,7 +51,7 @@ def remove_repeats(docs: DataFrame, min_bytes: int = 100, id_col: str = "doc_id"
     key = document_key(id_col, text_col)
     texts = docs.select(*key.values(), content).toDF(*DOCUMENT, "content")
     gram = (min_bytes + 2) // 3
-    with Scratch(docs.sparkSession) as scratch:
+    with Scratch(docs.sparkSession) as scratch, short_lived_shuffles(docs.sparkSession):
         suspects = _suspect_runs(texts, min_bytes, gram, scratch)
         pieces = _sortable_pieces(_pieces(texts, suspects, min_bytes), min_bytes, gram, scratch)
         grouped = pieces.repartition("anchor").sortWithinPartitions("anchor")
@@ -60,7 +61,7 @@ def remove_repeats(docs: DataFrame, min_bytes: int = 100, id_col: str = "doc_id"
 
     carried = Carried(docs, **key)
     found = F.coalesce("spans", F.array().cast(_SPANS))
-    marked = carried.restore(carried.rows.join(spans, DOCUMENT, "left"), {"spans": found})
+    marked = carried.restore(with_findings(carried.rows, spans), {"spans": found})
     return marked.withColumn("kept", bind(content, lambda whole: _outside(whole, F.col("spans"))))
 
 
@@ -86,17 +87,17 @@ def _suspect_runs(texts: DataFrame, window: int, gram: int, scratch: Scratch) ->
         return scratch.keep(shared.groupBy(*DOCUMENT).agg(F.collect_set(F.struct(*_RUN)).alias("runs")))
 
 
-def _covered(content: Column, start: Column, windows: Column, window: int) -> Column:
-    return F.substring(content, start + 1, windows + window - 1)
+def _covered(content: Column, run: Column, window: int) -> Column:
+    return F.substring(content, run.start + 1, run.windows + window - 1)
 
 
 def _pieces(texts: DataFrame, suspects: DataFrame, window: int) -> DataFrame:
     """One row per suspect run, with the bytes of its windows as `content`."""
 
     def filled(whole: Column) -> Column:
-        return F.transform("runs", lambda run: run.withField("content", _covered(whole, run.start, run.windows, window)))
+        return F.transform("runs", lambda run: run.withField("content", _covered(whole, run, window)))
 
-    return texts.join(suspects, DOCUMENT).select(*DOCUMENT, F.inline(bind(F.col("content"), filled)))
+    return with_findings(texts, suspects, "inner").select(*DOCUMENT, F.inline(bind(F.col("content"), filled)))
 
 
 def _sortable_pieces(pieces: DataFrame, window: int, gram: int, scratch: Scratch) -> DataFrame:
@@ -107,7 +108,8 @@ def _sortable_pieces(pieces: DataFrame, window: int, gram: int, scratch: Scratch
     sortable = []
     while True:
         earliest = F.min(F.struct(*DOCUMENT, "start", "sightings")).alias("earliest")
-        distinct = scratch.keep(pieces.groupBy("anchor", "content").agg(earliest).select("*", "earliest.*").drop("earliest"))
+        combined = pieces.groupBy("anchor", "content").agg(earliest)
+        distinct = scratch.keep(combined.select("anchor", "content", "earliest.*"))
         sizes = distinct.groupBy("anchor").agg(F.sum(F.length("content")).alias("size"))
         crowded = scratch.keep(sizes.where(F.col("size") > SORT_BYTES))
         if gram == window or crowded.isEmpty():
@@ -116,8 +118,8 @@ def _sortable_pieces(pieces: DataFrame, window: int, gram: int, scratch: Scratch
 
         gram = window - (window - gram) // 5
         coarse = distinct.join(crowded, "anchor", "left_semi").withColumnRenamed("start", "origin")
-        start = F.col("start")
-        finer = {"start": F.col("origin") + start, "content": _covered(F.col("content"), start, F.col("windows"), window)}
+        content = _covered(F.col("content"), F.struct("start", "windows"), window)
+        finer = {"start": F.col("origin") + F.col("start"), "content": content}
         pieces = _runs(coarse, window, gram, "origin", "content").withColumns(finer)
 
 
@@ -173,7 +175,8 @@ def _repeated_spans(suspects: DataFrame, firsts: DataFrame, window: int) -> Data
         ends = F.stack(F.lit(2), "start", F.lit(sign), F.col("start") + F.col("windows"), F.lit(-sign))
         return runs.select(*DOCUMENT, ends.alias("place", "change"))
 
-    summed = edges(suspects, 1).union(edges(firsts, -1)).groupBy(*DOCUMENT, "place").agg(F.sum("change").alias("change"))
+    changes = edges(suspects, 1).union(edges(firsts, -1))
+    summed = changes.groupBy(*DOCUMENT, "place").agg(F.sum("change").alias("change"))
     place, opens = F.col("place"), F.col("change") > 0
     along = Window.partitionBy(*DOCUMENT).orderBy("place")
     gap = F.when(opens, place - F.lag(place).over(along)).otherwise(F.lead(place).over(along) - place)
