@@ -157,7 +157,8 @@ def _predictor(languages: tuple[str, ...], longest_gram: int, vocabulary: np.nda
         winners = pa.array(languages).take(outputs.argmax(axis=1))
         return pa.StructArray.from_arrays([winners, scores.round(9)], ["lang", "score"])
 
-    return predict
+    # Without this mark, Spark would score each text twice when the caller filters on the result.
+    return predict.asNondeterministic()
 
 
 def _draw(rows: DataFrame, counts: dict[str, int], quota: int) -> DataFrame:

@@ -75,19 +75,19 @@ def mix_sources(
         tie=row_hash(),
     )
     lot = F.xxhash64(F.lit(seed), "id", F.when(F.col("id").isNull(), F.col("tie")))
-    drum = F.shiftright(lot, 60 - shuffle_partitions(spark).bit_length())
+    drum = F.shiftright(lot, 63 - shuffle_partitions(spark).bit_length())
     rows = carried.rows.withColumns({"lot": lot, "drum": drum})
     with Scratch(spark) as scratch:
         drums = scratch.keep(rows.groupBy("pattern", "drum").agg(F.sum("size").alias("size")))
         totals = drums.groupBy("pattern").agg(F.sum("size")).collect()
         sizes = {tuple(pattern): total for pattern, total in sorted(totals, key=lambda row: [*map(_rank, row[0])])}
         routes, summary = _plan(sizes, weigh, share, max_epochs, steps_per_epoch)
-        offsets = drums.select("pattern", "drum", _size_before(["pattern"], ["drum"]).alias("offset"))
-        offsets = materialize(offsets.join(spark.createDataFrame(routes), "pattern"))
+        offsets = materialize(drums.select("pattern", "drum", _size_before(["pattern"], ["drum"]).alias("offset")))
 
     start = F.col("offset") + _size_before(["pattern", "drum"], ["lot", "tie"])
     placed = rows.join(offsets, ["pattern", "drum"]).withColumn("middle", start + F.shiftright("size", 1))
-    drawn = carried.restore(placed, {"size": F.col("size"), "draws": _draws(max_epochs)})
+    routed = placed.join(spark.createDataFrame(routes), "pattern")
+    drawn = carried.restore(routed, {"size": F.col("size"), "draws": _draws(max_epochs)})
     return Mix(drawn, spark.createDataFrame(summary))
 
 

@@ -53,7 +53,7 @@ def remove_repeats(docs: DataFrame, min_bytes: int = 100, id_col: str = "doc_id"
     gram = (min_bytes + 2) // 3
     with Scratch(docs.sparkSession) as scratch, short_lived_shuffles(docs.sparkSession):
         suspects = _suspect_runs(texts, min_bytes, gram, scratch)
-        pieces = _sortable_pieces(_pieces(texts, suspects, min_bytes), min_bytes, gram, scratch)
+        pieces = _sortable_pieces(scratch.keep(_pieces(texts, suspects, min_bytes)), min_bytes, gram, scratch)
         grouped = pieces.repartition("anchor").sortWithinPartitions("anchor")
         schema = "doc long, variant int, start long, windows long"
         firsts = grouped.mapInArrow(partial(_first_occurrences, window=min_bytes), schema)
