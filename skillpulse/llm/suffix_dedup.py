@@ -25,8 +25,8 @@ from skillpulse.llm.anchors import anchor_runs
 from skillpulse.llm.arrays import flat_bytes, portions, ranges, run_heads
 from skillpulse.llm.bucket_pointers import bucket_pointers
 from skillpulse.llm.rows import DOCUMENT, Carried, bind, document_key, named, with_findings
-from skillpulse.llm.shuffle_files import short_lived_shuffles
 from skillpulse.runtime.scratch import Scratch, materialize
+from skillpulse.runtime.shuffle_files import short_lived_shuffles
 
 # The most bytes of distinct pieces that one anchor may have, and about the size of one suffix array.
 SORT_BYTES = 1 << 18

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from skillpulse.defaults import HOLDOUT_DAY
 from skillpulse.functions.dates import timestamp_literal
 from skillpulse.models.features import skill_sightings
+from skillpulse.models.rule_tiles import SCORE_DECIMALS, best_votes
 from skillpulse.models.store import report_quality
 from skillpulse.operators.graphs import both_directions
 from skillpulse.operators.pairs import split_by_width, twin_items
@@ -21,6 +22,7 @@ from skillpulse.operators.ranking import numbered, top_per_group
 from skillpulse.operators.records import stack
 from skillpulse.operators.skew import HotKeys
 from skillpulse.runtime.session import run_together
+from skillpulse.runtime.shuffle_files import short_lived_shuffles
 from skillpulse.sources.inputs import Folders, Inputs
 from skillpulse.sources.warehouse import Snapshot, Transaction, Warehouse
 
@@ -34,6 +36,10 @@ WIDE_SKILLS = "skill_wide_skills"
 # more jobs had lacked the partner, so that a rare skill's chance companions do not dominate.
 _PRIOR_JOBS = 5
 
+# A task holds up to about this many known skills of jobs, and this many rules, at a time.
+TILE_SKILLS = 100_000
+TILE_RULES = 500_000
+
 
 def fit_recommender(transaction: Transaction, skills: DataFrame, min_rule_jobs: int = 2) -> None:
     """Learn and store the model from stored `(job_id, skill)` rows. A rule needs `min_rule_jobs` jobs behind it."""
@@ -64,6 +70,35 @@ def fit_recommender(transaction: Transaction, skills: DataFrame, min_rule_jobs:
     )
 
 
+def _rule_votes(tables: Snapshot, known: DataFrame, count: int) -> DataFrame:
+    """The summed confidences of each job's rules, for the candidates that can be among its best `count`.
+
+    A common skill has a rule for nearly every other, so a row per job and rule would dwarf the input. Instead, each
+    block of jobs meets each shard of partners in a tile. All rules for a partner are in one shard, so sums are whole.
+    """
+    rules, partners = tables.read(RULES), tables.read(POPULARITY).select("skill", "position")
+    if tables.notes[WIDE_JOBS]["any"]:
+        partners = partners.join(tables.read(WIDE_SKILLS).select("skill", "twin"), "skill", "left")
+    else:
+        partners = partners.withColumn("twin", F.lit(None).cast("string"))
+    blocks = max(known.count() // TILE_SKILLS + 1, tables.spark.sparkContext.defaultParallelism)
+    shards = rules.count() // TILE_RULES + 1
+
+    asking = known.select(F.pmod(F.xxhash64("job_id"), F.lit(blocks)).alias("block"), "job_id", "skill")
+    needed = (
+        asking.select("block", "skill")
+        .distinct()
+        .join(rules.join(partners.withColumnRenamed("skill", "partner"), "partner"), "skill")
+        .withColumn("lot", F.xxhash64("partner"))
+        .withColumn("shard", F.pmod("lot", F.lit(shards)))
+    )
+    asking = asking.withColumn("shard", F.explode(F.sequence(F.lit(0), F.lit(shards - 1).cast("long"))))
+    # Both sides stem from `known`. Naming the columns anew lets Spark tell them apart.
+    asking, needed = (side.toDF(*side.columns).groupBy("block", "shard") for side in (asking, needed))
+    schema = known.select("job_id", "skill", F.lit(0.0).alias("confidence")).schema.toNullable()
+    return asking.cogroup(needed).applyInArrow(lambda jobs, their_rules: best_votes(jobs, their_rules, count), schema)
+
+
 def _wide_job_votes(tables: Snapshot, known: DataFrame, others: DataFrame, count: int) -> DataFrame:
     """What the rules of the wide jobs would add to the `others` candidates and to any skill that could beat them.
 
@@ -93,12 +128,11 @@ def recommend(tables: Snapshot, known: DataFrame, count: int = 5, use_rules: boo
         places.join(tables.read(POPULARITY), "position").select("job_id", "skill", "position"),
     ]
     if use_rules:
-        suggested = known.join(tables.read(RULES), "skill")
-        votes.append(suggested.select("job_id", F.col("partner").alias("skill"), "confidence"))
+        votes.append(_rule_votes(tables, known, count))
         if tables.notes[WIDE_JOBS]["any"]:
             votes.append(_wide_job_votes(tables, known, stack(*votes).select("job_id", "skill"), count))
     candidates = stack(*votes).groupBy("job_id", "skill").agg(
-        F.round(F.sum("confidence"), 9).alias("score"),
+        F.round(F.sum("confidence"), SCORE_DECIMALS).alias("score"),
         F.min("position").alias("popularity"),
         F.count("is_known").alias("known"),
     )
@@ -129,7 +163,7 @@ def skill_recommendations(
     count: int = 5,
 ) -> DataFrame:
     """Learn from the ads first seen before a day, then try to recover one hidden skill of each later ad."""
-    with Warehouse(spark, warehouse_dir).transaction() as transaction:
+    with short_lived_shuffles(spark), Warehouse(spark, warehouse_dir).transaction() as transaction:
         sightings = transaction.stage(skill_sightings(Inputs(spark, data_dir)["job_postings"]).drop("salary"))
         jobs = sightings.groupBy("job_id").agg(
             (F.min("first_seen") < timestamp_literal(holdout_day)).alias("trains"),
