@@ -3,9 +3,11 @@ from contextlib import contextmanager
 from pathlib import Path
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from skillpulse.operators import skew
 from skillpulse.runtime.session import build_session
+from skillpulse.sources.database import Database
 from skillpulse.sources.warehouse import Transaction, Warehouse
 from tests.odd_lake import odd_tables
 from tests.support import Stop, write_lake
@@ -101,6 +103,20 @@ def stopping_at(monkeypatch):
     return stop
 
 
+@pytest.fixture
+def busy_database(spark, monkeypatch) -> Database:
+    """An embedded database whose identity counters another connection holds while tasks write, as a task may."""
+    database, send = Database.embedded(spark), DataFrameWriter.jdbc
+
+    def send_while_held(*arguments):
+        with database.statement(spark) as statement:
+            statement.executeQuery("SELECT MAX(CURRENTVALUE) FROM SYS.SYSSEQUENCES WITH RR").next()
+            send(*arguments)
+
+    monkeypatch.setattr(DataFrameWriter, "jdbc", send_while_held)
+    return database
+
+
 @pytest.fixture
 def warehouse(spark, warehouse_dir) -> Warehouse:
     return Warehouse(spark, warehouse_dir)
