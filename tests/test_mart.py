@@ -7,7 +7,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from skillpulse.plans.daily import daily_run
-from skillpulse.plans.exchange import daily_publish
+from skillpulse.plans.exchange import daily_publish, mart_database_publish
 from skillpulse.plans.interest import ALLTIME_PAIRWISE, ALLTIME_SINGLE
 from skillpulse.plans.job_feed import POSTINGS
 from skillpulse.plans.mart import MART, popularity_mart, popularity_mart_global_fill
@@ -203,3 +203,7 @@ def test_a_stopped_publish_is_completed_and_leaves_no_repeats(spark, three_day_l
             ("popularity_mart", "sql", 3, monday, wednesday, 550 / 3),
         ],
     )
+
+
+def test_the_mart_is_published_while_identity_counters_are_held(spark, three_day_lake, busy_database):
+    assert_rows(mart_database_publish(spark, three_day_lake, database=busy_database, **THREE_DAYS), THREE_DAY_MART)
