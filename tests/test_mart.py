@@ -207,3 +207,9 @@ def test_a_stopped_publish_is_completed_and_leaves_no_repeats(spark, three_day_l
 
 def test_the_mart_is_published_while_identity_counters_are_held(spark, three_day_lake, busy_database):
     assert_rows(mart_database_publish(spark, three_day_lake, database=busy_database, **THREE_DAYS), THREE_DAY_MART)
+
+
+def test_the_day_is_published_while_identity_counters_are_held(spark, three_day_lake, busy_database):
+    summary = daily_publish(spark, three_day_lake, database=busy_database, run_time=at("04-28"))
+    mart = summary.where(summary.table_name == "popularity_mart").select("tag", "row_count", "measure_sum")
+    assert_rows(mart, [("java", 3, 620 / 3), ("sql", 3, 550 / 3)])
